@@ -10,9 +10,25 @@ result as a DataFrame. Jobs that load data write under a new folder below
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from quaystar.plans import reports
-from quaystar.sources.tables import read_stored_tables
+from pyspark.sql import functions as F
+
+from quaystar.functions import cleaning
+from quaystar.functions.cleaning import conform
+from quaystar.functions.schema import (
+    DATE_COLUMNS,
+    DIMENSION_TABLES,
+    FACT_VALUE_NAMES,
+    warehouse_schema,
+)
+from quaystar.operators import facts, lookups
+from quaystar.operators.dimensions import added_members, new_members
+from quaystar.plans import batch, integrity, reports
+from quaystar.session import new_work_location
+from quaystar.sources.tables import read_sheet_rows, read_stored_tables
+from quaystar.sources.events import encode_events, read_events
+from quaystar.sources.warehouse import Warehouse
+from quaystar.streaming import load as streaming_load
+from quaystar.streaming.load import load_stream
 
 
 def _stored(spark: SparkSession, folder: str):
@@ -113,3 +129,214 @@ def efficiency_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.export_summary(_stored(spark, folder))
+
+
+# -- star-schema construction ---------------------------------------------------------
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return conform(read_sheet_rows(spark, folder))
+
+
+def _empty_dimensions(spark: SparkSession) -> dict[str, DataFrame]:
+    return {t: spark.createDataFrame([], warehouse_schema(t)) for t in DIMENSION_TABLES}
+
+
+def _built_dimension(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return new_members(_records(spark, folder), _empty_dimensions(spark), only=[table])[table]
+
+
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_date")
+
+
+def build_dim_ship_owner(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_ship_owner")
+
+
+def build_dim_vessel(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_vessel")
+
+
+def build_dim_port(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_port")
+
+
+def build_dim_berth(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_berth")
+
+
+def build_dim_service(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_service")
+
+
+def build_dim_call(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_call")
+
+
+def build_dim_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    return _built_dimension(spark, folder, "dim_equipment")
+
+
+def parse_event_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.parse_event_dates(read_sheet_rows(spark, folder))
+
+
+def project_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.project_facts(_records(spark, folder))
+
+
+def validate_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook rows whose fact the warehouse refuses, with reasons."""
+    rec = _records(spark, folder)
+    calls = new_members(rec, _empty_dimensions(spark), only=["dim_call"])["dim_call"]
+    checked = facts.with_reasons(rec, calls)
+    return checked.filter(F.size(facts.REASONS) > 0).select("_seq", facts.REASONS)
+
+
+def _fresh_batch_load(spark: SparkSession, folder: str) -> tuple[Warehouse, batch.LoadResult]:
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"))
+    return wh, batch.load_batch(wh, read_sheet_rows(spark, folder))
+
+
+def batch_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Full batch load of the workbook rows into a new, empty warehouse."""
+    _, result = _fresh_batch_load(spark, folder)
+    return batch.load_status(spark, result)
+
+
+def reload_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Forced reload: the stored warehouse is copied into a work warehouse, then dropped and rebuilt."""
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"))
+    for name, df in read_stored_tables(spark, folder).items():
+        wh.write_load(name, df, "restored")
+    result = batch.load_batch(wh, read_sheet_rows(spark, folder), reload=True)
+    return batch.load_status(spark, result)
+
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    _, result = _fresh_batch_load(spark, folder)
+    return batch.load_summary(spark, result)
+
+
+def build_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts of a full batch load, with the natural keys and dates they refer to."""
+    _, result = _fresh_batch_load(spark, folder)
+    cols = ["_seq", "fact_key", "call_key", "imo", "eqp_id", "berth_id", "service_id",
+            "port_name", *DATE_COLUMNS, *FACT_VALUE_NAMES]
+    return result.keyed_facts.select(*cols)
+
+
+def delay_statistics_after_batch_load(spark: SparkSession, folder: str) -> DataFrame:
+    wh, _ = _fresh_batch_load(spark, folder)
+    return reports.delay_statistics(wh.tables())
+
+
+def merge_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Members the workbook rows add to the stored dimensions."""
+    stored = read_stored_tables(spark, folder)
+    added = new_members(_records(spark, folder), stored)
+    return added_members(added)
+
+
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored surrogate keys of every workbook row's members."""
+    return lookups.resolve_record_keys(_records(spark, folder), read_stored_tables(spark, folder))
+
+
+def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.warehouse_integrity(read_stored_tables(spark, folder))
+
+
+# -- streaming load ----------------------------------------------------------------------
+def _stream_into(wh: Warehouse, folder: str, stream_name: str = "events",
+                 after_dimensions=None) -> None:
+    spark = wh.spark
+    events = read_events(spark, {"path": folder, "pathGlobFilter": "ops_events.parquet"})
+    q = load_stream(events, wh, f"{wh.location}/_checkpoint/{stream_name}", stream_name,
+                    after_dimensions=after_dimensions)
+    q.awaitTermination()
+
+
+def _streamed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The stored warehouse extended by the whole event topic."""
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    _stream_into(wh, folder)
+    return wh
+
+
+def _row_counts(wh: Warehouse) -> DataFrame:
+    return reports.table_row_counts(wh.tables()).select("table_name", "row_count")
+
+
+def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts after the whole event topic is streamed into the stored warehouse."""
+    return _row_counts(_streamed_warehouse(spark, folder))
+
+
+def stream_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Members the event stream adds to the stored dimensions."""
+    wh = _streamed_warehouse(spark, folder)
+    return added_members({t: wh.loaded_only(t) for t in DIMENSION_TABLES})
+
+
+def stream_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per accepted event with the members and values of its fact."""
+    wh = _streamed_warehouse(spark, folder)
+    cols = ["partition", "offset", "call_key", "imo", "eqp_id", "berth_id", "service_id",
+            "port_name", *DATE_COLUMNS, *FACT_VALUE_NAMES]
+    return wh.side_table(batch.FACT_SOURCES).select(*cols)
+
+
+def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_load.stream_rejects(_streamed_warehouse(spark, folder))
+
+
+def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming_load.stream_progress(_streamed_warehouse(spark, folder))
+
+
+class _StopOnce:
+    """Stops the first micro-batch after its dimensions are written, as a crash would."""
+
+    def __init__(self) -> None:
+        self.stopped = False
+
+    def __call__(self, batch_id: int) -> None:
+        if not self.stopped:
+            self.stopped = True
+            raise RuntimeError(f"stream stopped during micro-batch {batch_id}")
+
+
+def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the streaming load inside a micro-batch, restart it from its checkpoint, count rows.
+
+    The restarted query replays the interrupted micro-batch; since a
+    micro-batch only replaces its own partitions, the result equals one
+    uninterrupted run.
+    """
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    try:
+        _stream_into(wh, folder, after_dimensions=_StopOnce())
+    except Exception:  # the stop above ends the first run of the query
+        pass
+    _stream_into(wh, folder)
+    return _row_counts(wh)
+
+
+def port_summary_after_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.port_summary(_streamed_warehouse(spark, folder).tables())
+
+
+def monthly_trend_after_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_trend(_streamed_warehouse(spark, folder).tables())
+
+
+def batch_then_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch-load the workbook rows into an empty warehouse, then stream the whole topic into it."""
+    wh, _ = _fresh_batch_load(spark, folder)
+    _stream_into(wh, folder)
+    return _row_counts(wh)
+
+
+def publish_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Every workbook row as a JSON event message (_seq, value)."""
+    return encode_events(_records(spark, folder).drop(*DATE_COLUMNS))

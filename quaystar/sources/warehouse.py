@@ -42,9 +42,17 @@ class Warehouse:
         self.base = dict(base or {})
 
     # -- reading ---------------------------------------------------------
+    def _path_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(conf).exists(p))
+
     def _loaded(self, name: str) -> DataFrame | None:
         if self.location is None:
             return None
+        if not self._path_exists(os.path.join(self.location, name)):
+            return None
         schema = T.StructType(
             warehouse_schema(name).fields + [T.StructField(LOAD_COLUMN, T.StringType(), True)]
         )
@@ -75,6 +83,13 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def loaded_only(self, name: str) -> DataFrame:
+        """Rows of one table written by loads into this location (not the stored base)."""
+        loaded = self._loaded(name)
+        if loaded is None:
+            return self.spark.createDataFrame([], warehouse_schema(name))
+        return loaded.select(*warehouse_schema(name).fieldNames())
+
     def tables(self, exclude_load: str | None = None) -> dict[str, DataFrame]:
         return {n: self.table(n, exclude_load) for n in WAREHOUSE_TABLES}
 
@@ -109,6 +124,32 @@ class Warehouse:
             os.path.join(loc, name, f"{LOAD_COLUMN}={load_id}")
         )
 
+    def drop_all(self) -> None:
+        """Drop every row of the nine tables, stored and loaded, leaving them empty.
+
+        Loaded tables are overwritten by Spark with one empty load; rows
+        stored before (``base``) are no longer read.
+        """
+        for name in WAREHOUSE_TABLES:
+            self.write_table(name, self.spark.createDataFrame([], warehouse_schema(name)), "created")
+        self.base = {}
+
+    def side_path(self, name: str, load_id: str) -> str:
+        return os.path.join(self._require_location(), name, f"{LOAD_COLUMN}={load_id}")
+
+    def write_side_table(self, name: str, df: DataFrame, load_id: str) -> None:
+        """Write a table kept beside the nine (such as refused records) for one load."""
+        df.write.mode("overwrite").parquet(self.side_path(name, load_id))
+
+    def side_table(self, name: str) -> DataFrame | None:
+        """All loads of a side table, with their load column; None when absent."""
+        if self.location is None or not self._path_exists(os.path.join(self.location, name)):
+            return None
+        try:
+            return self.spark.read.parquet(os.path.join(self.location, name))
+        except AnalysisException:
+            return None
+
     def write_table(self, name: str, df: DataFrame, load_id: str) -> None:
         """Replace the whole loaded table with ``df`` as one load (used by a forced reload)."""
         loc = self._require_location()
