@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.functions import cleaning
+from quaystar.functions import cleaning, metrics
 from quaystar.functions.cleaning import conform
 from quaystar.functions.schema import (
     DATE_COLUMNS,
@@ -340,3 +340,20 @@ def batch_then_stream_load(spark: SparkSession, folder: str) -> DataFrame:
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every workbook row as a JSON event message (_seq, value)."""
     return encode_events(_records(spark, folder).drop(*DATE_COLUMNS))
+
+
+def derive_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived operation metrics recomputed from each workbook row's inputs."""
+    return metrics.derive_metrics(_records(spark, folder))
+
+
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute all 24 reports over the stored warehouse and write each as a table.
+
+    Returns one row per report: its name, the folder it was written to and
+    its row count.
+    """
+    tables = read_stored_tables(spark, folder)
+    out_root = new_work_location(spark, "reports")
+    written = reports.write_reports(tables, out_root)
+    return spark.createDataFrame(written, "report string, location string, row_count bigint")

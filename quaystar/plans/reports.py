@@ -17,6 +17,7 @@ planner broadcasts a dimension when its size allows, else sort-merges.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -613,3 +614,36 @@ REPORTS = {
     "efficiency_index": efficiency_index,
     "export_summary": export_summary,
 }
+
+
+def write_reports(t: Tables, folder: str) -> list[tuple[str, str, int]]:
+    """Write every report as a Parquet table ``{folder}/{name}`` for the dashboard.
+
+    The tables are read once into the session cache for the run, since
+    every report scans the fact table again. Returns (name, location, rows).
+    """
+    cached = {name: df.cache() for name, df in t.items()}
+    out = []
+    try:
+        for name, report in REPORTS.items():
+            path = os.path.join(folder, name)
+            report(cached).write.mode("overwrite").parquet(path)
+            rows = t[next(iter(t))].sparkSession.read.parquet(path).count()
+            out.append((name, path, rows))
+    finally:
+        for df in cached.values():
+            df.unpersist()
+    return out
+
+
+REPORT_SQL_FOLDER = os.path.join(os.path.dirname(__file__), "report_sql")
+
+
+def report_sql(name: str) -> str:
+    """Reference SQL (DuckDB dialect) stating what report ``name`` returns, exactly.
+
+    Means are computed in integer hundredths (or ten-thousandths) and
+    rounded half away from zero, since DuckDB averages decimals as doubles.
+    """
+    with open(os.path.join(REPORT_SQL_FOLDER, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()
