@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_ID = "_row_id"
-_PART_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+_ROW_ID = "_range"
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence[str]) -> DataFrame:
@@ -23,40 +22,61 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence
     return df.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *attrs)])
 
 
+def order_number(order: Sequence[str], df: DataFrame) -> Column:
+    """A number that never decreases along ``order``, used to cut the rows into ranges.
+
+    One numeric or date column is used as is; a (partition, offset) pair
+    becomes partition × 2^40 + offset.
+    """
+    if len(order) == 1:
+        c = F.col(order[0])
+        if dict(df.dtypes)[order[0]] == "date":
+            return F.unix_date(c).cast("double")
+        return c.cast("double")
+    if len(order) == 2:
+        return (F.col(order[0]).cast("double") * F.lit(float(1 << 40)) + F.col(order[1]).cast("double"))
+    raise ValueError("order must have one or two columns")
+
+
 def assign_keys(
     df: DataFrame,
     key_col: str,
-    order: Sequence[str | Column],
+    order: Sequence[str],
     start: int = 0,
     partitions: int | None = None,
     materialize: bool = True,
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` into ``key_col``.
 
-    Rows are range-partitioned and sorted on ``order``; each partition is
-    numbered locally and shifted by the row count of the partitions before
-    it. Only those per-partition counts reach the driver, so no step gathers
-    the rows into one task. ``order`` must be unique for the numbering to be
-    stable; with ``materialize`` the ordered rows are checkpointed to the
-    shared checkpoint folder first, so both passes see the same rows.
+    The rows are cut into ranges of ``order`` at approximate quantiles (so
+    the ranges are balanced whatever the distribution); each range is
+    numbered by a window inside one task and shifted by the row count of
+    the ranges before it. Only the cut points and per-range counts reach
+    the driver, never the rows. ``order`` must be unique; the numbering is
+    then the same on every run over the same rows, which makes a replayed
+    load reproduce its keys. With ``materialize`` the input is first
+    checkpointed to the shared checkpoint folder, for inputs that are
+    costly to compute three times (cut points, counts, numbering).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn(_ROW_ID, F.monotonically_increasing_id())
+    order = list(order)
     if materialize:
-        ordered = ordered.checkpoint(eager=True)
-    part = F.shiftright(F.col(_ROW_ID), _PART_BITS)
-    counts = {r["_part"]: r["count"] for r in ordered.groupBy(part.alias("_part")).count().collect()}
+        df = df.checkpoint(eager=True)
+    num = order_number(order, df)
+    probe = df.select(num.alias("_order_number"))
+    cuts = probe.approxQuantile("_order_number", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
+    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
+    bucket = F.size(F.filter(cut_array, lambda b: b <= num))
+    ranged = df.withColumn(_ROW_ID, bucket)
+    counts = {r[_ROW_ID]: r["count"] for r in ranged.groupBy(_ROW_ID).count().collect()}
     offsets, running = [], 0
-    for p in range(max(counts, default=-1) + 1):
+    for b in range(len(cuts) + 1):
         offsets.append(running)
-        running += counts.get(p, 0)
-    if not offsets:
-        return ordered.drop(_ROW_ID).withColumn(key_col, F.lit(None).cast("bigint"))
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
-    position = F.col(_ROW_ID).bitwiseAND(F.lit((1 << _PART_BITS) - 1))
-    return ordered.withColumn(key_col, (F.lit(start).cast("bigint") + offset + position + 1)).drop(_ROW_ID)
+        running += counts.get(b, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.col(_ROW_ID) + 1).cast("int"))
+    position = F.row_number().over(Window.partitionBy(_ROW_ID).orderBy(*order))
+    return ranged.withColumn(key_col, F.lit(start).cast("bigint") + offset + position).drop(_ROW_ID)
 
 
 def max_key(df: DataFrame, key_col: str) -> int:
