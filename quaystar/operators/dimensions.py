@@ -10,6 +10,7 @@ nothing stored.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -121,8 +122,10 @@ def _new_first_members(
 
 
 def _with_keys(df: DataFrame, spec: DimensionSpec, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    keyed = assign_keys(df, spec.surrogate, list(order), start=max_key(stored, spec.surrogate))
-    return keyed.select(*warehouse_schema(spec.table).fieldNames())
+    members = df.checkpoint(eager=True)
+    keyed = assign_keys(members, spec.surrogate, list(order), start=max_key(stored, spec.surrogate),
+                        materialize=False, total=members.count())
+    return keyed.select(*warehouse_schema(spec.table).fieldNames()).checkpoint(eager=True)
 
 
 def _lookup(df: DataFrame, parent: DataFrame, carry: str, parent_natural: str, parent_key: str) -> DataFrame:
@@ -162,8 +165,9 @@ def new_dates(rec: DataFrame, stored: DataFrame) -> DataFrame:
         .filter(F.col("full_date").isNotNull())
         .distinct()
     )
-    new = insert_if_absent(stored, dates, "full_date")
-    keyed = assign_keys(new, "date_key", ["full_date"], start=max_key(stored, "date_key"))
+    new = insert_if_absent(stored, dates, "full_date").checkpoint(eager=True)
+    keyed = assign_keys(new, "date_key", ["full_date"], start=max_key(stored, "date_key"),
+                        materialize=False, total=new.count())
     return keyed.select(
         "date_key", "full_date",
         F.year("full_date").alias("year"),
@@ -171,7 +175,7 @@ def new_dates(rec: DataFrame, stored: DataFrame) -> DataFrame:
         F.dayofmonth("full_date").alias("day"),
         F.weekofyear("full_date").alias("week"),
         F.date_format("full_date", "EEEE").alias("day_name"),
-    )
+    ).checkpoint(eager=True)
 
 
 _PARENTS = {"dim_vessel": "dim_ship_owner", "dim_berth": "dim_port"}
@@ -196,33 +200,52 @@ def new_members(
     for t in list(wanted):
         if t in _PARENTS and _PARENTS[t] not in wanted:
             wanted.append(_PARENTS[t])
-    out: dict[str, DataFrame] = {}
 
     def simple(table: str) -> DataFrame:
         return _new_first_members(rec, SPECS[table], stored[table], order)
 
+    def keyed(table: str) -> DataFrame:
+        return _with_keys(simple(table), SPECS[table], stored[table], order)
+
+    def owners_then_vessels() -> dict[str, DataFrame]:
+        out = {"dim_ship_owner": keyed("dim_ship_owner")}
+        if "dim_vessel" in wanted:
+            owners = stored["dim_ship_owner"].unionByName(out["dim_ship_owner"])
+            vessels = _lookup(simple("dim_vessel"), owners, "_owner_id", "ship_owner_id", "ship_owner_key")
+            out["dim_vessel"] = _with_keys(vessels, SPECS["dim_vessel"], stored["dim_vessel"], order)
+        return out
+
+    def ports_then_berths() -> dict[str, DataFrame]:
+        out = {"dim_port": keyed("dim_port")}
+        if "dim_berth" in wanted:
+            ports = stored["dim_port"].unionByName(out["dim_port"])
+            berths = _lookup(simple("dim_berth"), ports, "_port_name", "port_name", "port_key")
+            out["dim_berth"] = _with_keys(berths, SPECS["dim_berth"], stored["dim_berth"], order)
+        return out
+
+    def calls() -> dict[str, DataFrame]:
+        c = new_calls(rec, stored["dim_call"], order)
+        return {"dim_call": c.select(*warehouse_schema("dim_call").fieldNames()).checkpoint(eager=True)}
+
+    tasks = []
     if "dim_date" in wanted:
-        out["dim_date"] = new_dates(rec, stored["dim_date"])
+        tasks.append(lambda: {"dim_date": new_dates(rec, stored["dim_date"])})
     if "dim_ship_owner" in wanted:
-        out["dim_ship_owner"] = _with_keys(
-            simple("dim_ship_owner"), SPECS["dim_ship_owner"], stored["dim_ship_owner"], order
-        )
-    if "dim_vessel" in wanted:
-        owners = stored["dim_ship_owner"].unionByName(out["dim_ship_owner"])
-        vessels = _lookup(simple("dim_vessel"), owners, "_owner_id", "ship_owner_id", "ship_owner_key")
-        out["dim_vessel"] = _with_keys(vessels, SPECS["dim_vessel"], stored["dim_vessel"], order)
+        tasks.append(owners_then_vessels)
     if "dim_port" in wanted:
-        out["dim_port"] = _with_keys(simple("dim_port"), SPECS["dim_port"], stored["dim_port"], order)
-    if "dim_berth" in wanted:
-        ports = stored["dim_port"].unionByName(out["dim_port"])
-        berths = _lookup(simple("dim_berth"), ports, "_port_name", "port_name", "port_key")
-        out["dim_berth"] = _with_keys(berths, SPECS["dim_berth"], stored["dim_berth"], order)
+        tasks.append(ports_then_berths)
     for table in ("dim_service", "dim_equipment"):
         if table in wanted:
-            out[table] = _with_keys(simple(table), SPECS[table], stored[table], order)
+            tasks.append(lambda table=table: {table: keyed(table)})
     if "dim_call" in wanted:
-        calls = new_calls(rec, stored["dim_call"], order)
-        out["dim_call"] = calls.select(*warehouse_schema("dim_call").fieldNames()).checkpoint(eager=True)
+        tasks.append(calls)
+    # The independent chains run as concurrent Spark jobs; each is small
+    # next to the scan it starts from, so running them side by side keeps
+    # the cluster busy instead of waiting on one small job at a time.
+    out: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=len(tasks) or 1) as pool:
+        for part in pool.map(lambda task: task(), tasks):
+            out.update(part)
     return {t: out[t] for t in DIMENSION_TABLES if t in out}
 
 

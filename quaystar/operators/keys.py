@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_ID = "_range"
+# Largest input numbered in a single task without cutting it into ranges.
+SINGLE_RANGE_ROWS = 200_000
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence[str]) -> DataFrame:
@@ -45,6 +47,7 @@ def assign_keys(
     start: int = 0,
     partitions: int | None = None,
     materialize: bool = True,
+    total: int | None = None,
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` into ``key_col``.
 
@@ -57,12 +60,21 @@ def assign_keys(
     load reproduce its keys. With ``materialize`` the input is first
     checkpointed to the shared checkpoint folder, for inputs that are
     costly to compute three times (cut points, counts, numbering).
+
+    ``total`` is the row count when the caller knows it. At most
+    ``SINGLE_RANGE_ROWS`` rows are numbered as one range in one task, which
+    skips the cut-point and count passes; larger inputs always use ranges.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order)
     if materialize:
         df = df.checkpoint(eager=True)
+    if total is None and materialize:
+        total = df.count()
+    if total is not None and total <= SINGLE_RANGE_ROWS:
+        position = F.row_number().over(Window.orderBy(*order))
+        return df.withColumn(key_col, F.lit(start).cast("bigint") + position)
     num = order_number(order, df)
     probe = df.select(num.alias("_order_number"))
     cuts = probe.approxQuantile("_order_number", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []

@@ -11,6 +11,7 @@ as this load's own partition, so a failed load can simply be run again.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,15 +73,20 @@ def load_records(
     the same load again rewrites the same rows with the same keys.
     """
     spark = rec.sparkSession
+    # The typed records are written once and read by every later step (eight
+    # dimensions and the facts), instead of cleaning the raw cells nine times.
+    records_path = os.path.join(wh.location, STAGING, load_id, "records")
+    rec.write.mode("overwrite").parquet(records_path)
+    rec = spark.read.parquet(records_path)
     stored = wh.tables(exclude_load=load_id)
     added = new_members(rec, stored, order)
-    for t in DIMENSION_TABLES:
-        wh.write_load(t, added[t], load_id)
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+        list(pool.map(lambda t: wh.write_load(t, added[t], load_id), DIMENSION_TABLES))
     if after_dimensions is not None:
         after_dimensions()
     dims = {t: wh.table(t) for t in DIMENSION_TABLES}
 
-    staged_path = os.path.join(wh.location, STAGING, load_id)
+    staged_path = os.path.join(wh.location, STAGING, load_id, "staged")
     obs = Observation(f"load-{load_id}")
     staged = stage_records(rec, dims, keep, extra_reasons).observe(
         obs,
@@ -94,7 +100,8 @@ def load_records(
 
     accepted = staged.filter(F.size(REASONS) == 0).drop(REASONS)
     start = max_key(stored[FACT_TABLE], "fact_key")
-    keyed = assign_keys(accepted, "fact_key", order, start=start, materialize=False)
+    keyed = assign_keys(accepted, "fact_key", order, start=start, materialize=False,
+                        total=int(metrics["facts_loaded"]))
     wh.write_side_table(FACT_SOURCES, keyed, load_id)
     keyed = spark.read.parquet(wh.side_path(FACT_SOURCES, load_id))
     wh.write_load(FACT_TABLE, stored_fact(keyed), load_id)
@@ -102,7 +109,8 @@ def load_records(
     rejects = staged.filter(F.size(REASONS) > 0).select(*keep, REASONS)
     wh.write_side_table(rejects_table, rejects, load_id)
 
-    written = {t: added[t].count() for t in DIMENSION_TABLES}
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+        written = dict(zip(DIMENSION_TABLES, pool.map(lambda t: added[t].count(), DIMENSION_TABLES)))
     written[FACT_TABLE] = int(metrics["facts_loaded"])
     return LoadResult(
         status="loaded",
@@ -116,6 +124,18 @@ def load_records(
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a source read as fewer splits than the cluster has cores.
+
+    A large source already arrives in many splits and is left alone; a few
+    big unsplittable files would otherwise keep the cleaning in few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
                load_id: str = "batch") -> LoadResult:
     """Full batch load of workbook rows (text cells) into ``wh``.
@@ -129,7 +149,7 @@ def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
     wh.create_missing_tables()
     if not reload and wh.has_facts():
         return LoadResult(status="skipped", written={t: 0 for t in WAREHOUSE_TABLES})
-    rec = conform(sheet_rows)
+    rec = conform(spread(sheet_rows))
     return load_records(wh, rec, load_id, keep=BATCH_SOURCE, order=["_seq"])
 
 

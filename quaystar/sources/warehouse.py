@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -108,12 +109,14 @@ class Warehouse:
 
     def create_missing_tables(self) -> list[str]:
         """Create an empty table for each of the nine that does not exist yet."""
-        created = []
-        for name in WAREHOUSE_TABLES:
-            if not self.exists(name):
-                self.write_load(name, self.spark.createDataFrame([], warehouse_schema(name)), "created")
-                created.append(name)
-        return created
+        missing = [name for name in WAREHOUSE_TABLES if not self.exists(name)]
+
+        def create(name: str) -> None:
+            self.write_load(name, self.spark.createDataFrame([], warehouse_schema(name)), "created")
+
+        with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+            list(pool.map(create, missing))
+        return missing
 
     def write_load(self, name: str, df: DataFrame, load_id: str) -> None:
         """Write ``df`` as the partition of load ``load_id``, replacing only that partition."""
@@ -130,8 +133,11 @@ class Warehouse:
         Loaded tables are overwritten by Spark with one empty load; rows
         stored before (``base``) are no longer read.
         """
-        for name in WAREHOUSE_TABLES:
+        def drop(name: str) -> None:
             self.write_table(name, self.spark.createDataFrame([], warehouse_schema(name)), "created")
+
+        with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+            list(pool.map(drop, WAREHOUSE_TABLES))
         self.base = {}
 
     def side_path(self, name: str, load_id: str) -> str:
