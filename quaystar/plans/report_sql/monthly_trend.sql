@@ -6,4 +6,4 @@ SELECT d.year, d.month,
   CAST(SUM(CASE WHEN f.status = 'delayed' THEN 1 ELSE 0 END) AS BIGINT) AS delayed_calls
 FROM fact_port_operations f JOIN dim_date d ON f.arrival_date_key = d.date_key
 GROUP BY d.year, d.month
-ORDER BY d.year DESC, d.month DESC
+ORDER BY d.year DESC NULLS FIRST, d.month DESC NULLS FIRST

@@ -48,20 +48,21 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
-    Read from ``spark.checkpoint.dir``. A local session without it gets a
-    new folder under the system temporary directory (one machine, so that
-    is shared); a cluster session without it is an error.
+    Read from ``spark.checkpoint.dir`` (or the checkpoint folder already set
+    on the context). A local session without either gets a new folder under
+    the system temporary directory (one machine, so that is shared); a
+    cluster session without it is an error.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_CONF} to a shared folder before running jobs that write"
             )
         root = tempfile.mkdtemp(prefix="quaystar-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

@@ -173,3 +173,26 @@ def read_warehouse(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     for name, df in out.items():
         df.createOrReplaceTempView(name)
     return out
+
+
+def write_warehouse_jdbc(tables: Mapping[str, DataFrame], url: str,
+                         properties: Mapping[str, str], batch_size: int = 2000) -> None:
+    """Append dimension and fact rows to a database over JDBC, parents first.
+
+    Rows go in batches of ``batch_size`` per statement from every task;
+    the database's own constraints then apply.
+    """
+    order = [t for t in WAREHOUSE_TABLES if t in tables]
+    props = {**properties, "batchsize": str(batch_size)}
+    for name in order:
+        tables[name].write.jdbc(url, name, mode="append", properties=props)
+
+
+def read_warehouse_jdbc(spark: SparkSession, url: str, properties: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The nine tables read over JDBC, each registered as a temp view of its name."""
+    out = {}
+    for name in WAREHOUSE_TABLES:
+        df = spark.read.jdbc(url, name, properties=dict(properties))
+        df.createOrReplaceTempView(name)
+        out[name] = df
+    return out
