@@ -125,7 +125,9 @@ def _with_keys(df: DataFrame, spec: DimensionSpec, stored: DataFrame, order: Seq
     members = df.checkpoint(eager=True)
     keyed = assign_keys(members, spec.surrogate, list(order), start=max_key(stored, spec.surrogate),
                         materialize=False, total=members.count())
-    return keyed.select(*warehouse_schema(spec.table).fieldNames()).checkpoint(eager=True)
+    # Numbering checkpointed members by a unique order gives the same keys
+    # on every evaluation, so the keyed rows need no second checkpoint.
+    return keyed.select(*warehouse_schema(spec.table).fieldNames())
 
 
 def _lookup(df: DataFrame, parent: DataFrame, carry: str, parent_natural: str, parent_key: str) -> DataFrame:
