@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,10 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # Sets that are 0.8 alike agree in 53 of the 66 symbols on average; under 35 is out of reach.
 LEAST_EQUAL = 35
 BLOCK = 2000
+PARITY_BYTES = 128
+SIGNATURE_BYTES = 2 * SYMBOLS + PARITY_BYTES
+# The ids of a key that are smallest after these bits are flipped are its hubs.
+HUB_MASKS = (0, (1 << 62) - 1, 0x1555555555555555)
 _MULTIPLIERS = np.random.default_rng(20240229).integers(0, 1 << 63, (3, SYMBOLS), dtype=np.uint64) | np.uint64(1)
 
 
@@ -60,6 +65,32 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits for each set: bit k tells whether an odd number of its hashes fall on k.
+
+    A shingle that only one of two sets has flips one bit, so two rows never differ in more bits than
+    the sets do in shingles.
+    """
+    bits = 8 * PARITY_BYTES
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    places = row * bits + (np.concatenate(sets) & np.uint64(bits - 1)).astype(np.int64)
+    odd = (np.bincount(places, minlength=len(sets) * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(len(sets), bits), axis=1)
+
+
+def unpacked(column: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(symbols, parity words) of signatures as stored."""
+    rows = np.frombuffer(b"".join(column), np.uint8).reshape(-1, SIGNATURE_BYTES)
+    return rows[:, :2 * SYMBOLS].copy().view(np.uint16), rows[:, 2 * SYMBOLS:].copy().view(np.uint64)
+
+
+def may_be_alike(a: tuple, b: tuple, percent: int) -> np.ndarray:
+    """Which pairs (symbols, parity words, set sizes) are within the signature distance and can share enough."""
+    most_different = (a[2] + b[2]) * (100 - percent) // (100 + percent)
+    apart = np.bitwise_count(a[1] ^ b[1]).sum(axis=1, dtype=np.int64)
+    return (apart <= most_different) & ((a[0] == b[0]).sum(axis=1) >= LEAST_EQUAL)
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of 16-bit symbols for each set; sets must not be empty."""
     flat = np.concatenate(sets)
@@ -87,11 +118,11 @@ def signed_documents(docs: DataFrame, words: int) -> DataFrame:
             for first, texts in slices(batch.column("text")):
                 sets = shingle_sets(texts, words)
                 filled = [s for s in sets if len(s)]
-                rows = iter(signatures(filled)) if filled else iter(())
+                rows = zip(signatures(filled), parities(filled)) if filled else iter(())
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([b"".join(x.tobytes() for x in next(rows)) if len(s) else None for s in sets], pa.binary()),
                 ], names=["doc_id", "n_shingles", "digest", "signature"])
 
     return _texts(docs).mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary")
@@ -106,25 +137,27 @@ def _keys(classes: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+                symbols, _ = unpacked(batch.column("signature").to_pylist())
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.repeat(batch.column("id").to_numpy(), SYMBOLS)), pa.array(chunk_keys(symbols).ravel())], names=["id", "key"])
 
     return classes.select("id", "signature").mapInArrow(keys, "id long, key long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are alike enough."""
+def _full_sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
+    """(id, shingles) of the documents named in column ``id`` of ``needed``."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 sets = [s.view(np.int64) for s in shingle_sets(texts, words)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    texts = _texts(docs)
-    texts = texts.join(needed, texts.doc_id == F.col("_id"), "left_semi")
-    sets = saved(texts.mapInArrow(full_sets, "id long, shingles array<bigint>").dropDuplicates(["id"]), "sets")
+    texts = _texts(docs).join(needed.select(F.col("id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left_semi")
+    return texts.mapInArrow(full_sets, "id long, shingles array<bigint>").dropDuplicates(["id"])
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are alike enough."""
     found = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
     found = found.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -132,42 +165,55 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 
 
 def _near(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs within the signature distance and with set sizes that allow the similarity."""
-    def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, SYMBOLS) for s in (a, b))
-        return pd.Series((x == y).sum(axis=1) >= LEAST_EQUAL)
+    """The pairs whose signatures allow the similarity."""
+    def close(a: pd.Series, m: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series(may_be_alike((*unpacked(a), m.to_numpy()), (*unpacked(b), n.to_numpy()), percent))
 
-    side = classes.select("id", "n_shingles", "signature")
-    found = pairs.join(side.toDF("a", "_na", "_a"), "a").join(side.toDF("b", "_nb", "_b"), "b")
-    found = found.filter(100 * F.least("_na", "_nb") >= percent * F.greatest("_na", "_nb"))
-    return found.filter(F.pandas_udf(close, "boolean")("_a", "_b")).select("a", "b")
+    side = classes.select("id", "signature", "n_shingles")
+    found = pairs.join(side.toDF("a", "_a", "_na"), "a").join(side.toDF("b", "_b", "_nb"), "b")
+    return found.filter(F.pandas_udf(close, "boolean")("_a", "_na", "_b", "_nb")).select("a", "b")
 
 
-def _across(members: DataFrame) -> DataFrame:
+def _across(members: DataFrame, percent: int) -> DataFrame:
     """(a, b): near signatures that share a key but no label yet.
 
-    Members of a key are dealt to blocks, and each pair of blocks is one small group, so a key
-    that many documents have is compared by many tasks. Rows of ``members``: key, id, label,
-    signature, blocks.
+    Members of a key are dealt to blocks, and each pair of blocks is one group of bounded size, so
+    a key that many documents have is compared by many tasks. Rows of ``members``: key, id,
+    label, signature, n_shingles, blocks.
     """
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        symbols = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, SYMBOLS)
-        ids, labels, block = (rows[c].to_numpy() for c in ("id", "label", "block"))
-        found = []
+    def compared(ids: np.ndarray, labels: np.ndarray, block: np.ndarray, signs: tuple, within: bool) -> set[tuple[int, int]]:
+        found = set()
         # Rows with the most common label need no comparison with each other.
-        common = pd.Series(labels).mode()[0]
-        for i in np.flatnonzero(labels != common):
-            other = (labels != labels[i]) & ((block != block[i]) | (key[1] == key[2]))
-            near = np.flatnonzero(other)
-            near = near[(symbols[near] == symbols[i]).sum(axis=1) >= LEAST_EQUAL]
-            found += [(min(ids[i], x), max(ids[i], x)) for x in ids[near].tolist()]
-        return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+        values, counts = np.unique(labels, return_counts=True)
+        for i in np.flatnonzero(labels != values[counts.argmax()]):
+            near = np.flatnonzero((labels != labels[i]) & (within | (block != block[i])))
+            near = near[may_be_alike(tuple(x[near] for x in signs), tuple(x[i] for x in signs), percent)]
+            found.update((min(int(ids[i]), x), max(int(ids[i]), x)) for x in ids[near].tolist())
+        return found
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in itertools.chain(batches, [None]):
+            rows = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            if rows is None or not len(rows):
+                continue
+            key, i, j, ids, labels, block = (rows[c].to_numpy() for c in ("key", "i", "j", "id", "label", "block"))
+            cuts = np.flatnonzero((np.diff(key) != 0) | (np.diff(i) != 0) | (np.diff(j) != 0)) + 1
+            # The last group may go on in the next batch.
+            cuts = [0, *cuts.tolist(), *([len(rows)] if batch is None else [])]
+            signs = (*unpacked(rows["signature"].to_pylist()), rows["n_shingles"].to_numpy())
+            found = set()
+            for x, y in itertools.pairwise(cuts):
+                if (labels[x:y] != labels[x]).any():
+                    found |= compared(ids[x:y], labels[x:y], block[x:y], tuple(s[x:y] for s in signs), i[x] == j[x])
+            held = rows.slice(cuts[-1])
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     dealt = members.withColumn("block", own).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("key", F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"), "id", "label", "signature", "block")
-    return dealt.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    dealt = dealt.select("key", F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"), "id", "label", "signature", "n_shingles", "block")
+    dealt = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -203,10 +249,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
     Documents are linked when their sets of ``words``-word shingles share at least ``percent`` in
     100 of their union; component_id is the smallest doc_id that links reach, and that document
-    is kept. Equal sets are one class from the start. Classes that share a chunk key are
-    compared with the smallest class of that key first; what this links needs no further
-    comparison, all other pairs of a key are compared by signature, and every link is
-    confirmed on the full sets.
+    is kept. Equal sets are one class from the start. Classes that share a chunk key are first
+    compared with three hubs of that key; what this links needs no further comparison, all other
+    pairs of a key are compared by signature, and every link is confirmed on the full sets.
 
     ``docs`` needs doc_id and text. Texts without words, null ones too, link with nothing. Rows
     that repeat a doc_id must repeat its text. A row without a doc_id is kept and has no
@@ -217,23 +262,23 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
         signed.filter("digest is not null and doc_id is not null").groupBy("digest")
         .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "classes")
     keys = _keys(classes)
-    hubs = saved(keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1"), "hubs")
+    least = [(F.min(F.col("id").bitwiseXOR(F.lit(mask)))).bitwiseXOR(F.lit(mask)) for mask in HUB_MASKS]
+    hubs = saved(keys.groupBy("key").agg(F.array(*least).alias("hubs"), F.count("*").alias("n")).filter("n > 1"), "hubs")
     shared = saved(keys.join(hubs, "key"), "shared")
-    stars = shared.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(_confirmed(saved(_near(stars, classes, percent), "pairs"), docs, words, percent), "links")
-
-    # An id's label is the smallest hub that a link or two lead to.
-    first = saved(links.groupBy("b").agg(F.min("a").alias("to")), "labels")
-    second = first.select(F.col("b").alias("to"), F.col("to").alias("then"))
-    labels = first.join(second, "to", "left").select(F.col("b").alias("id"), F.coalesce("then", "to").alias("label"))
-    labelled = saved(shared.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled")
+    stars = shared.select("id", F.explode("hubs").alias("hub")).filter("id != hub")
+    stars = stars.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+    sets = saved(_full_sets(docs, shared, words), "sets")
+    links = _confirmed(saved(_near(stars, classes, percent), "pairs"), sets, percent)
+    first = saved(connected_components(links), "labels")
+
+    labelled = shared.select("key", "id").join(first, "id", "left")
+    labelled = saved(labelled.select("key", "id", F.coalesce("component", "id").alias("label")), "labelled")
     mixed = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("n")).filter("x != y")
     open_keys = saved(mixed.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open")
-    members = labelled.select("key", "id", "label").join(open_keys, "key").join(classes.select("id", "signature"), "id")
-    rest = saved(_across(members), "pairs")
-    links = links.union(_confirmed(rest, docs, words, percent))
+    members = labelled.join(open_keys, "key").join(classes.select("id", "signature", "n_shingles"), "id")
+    rest = _confirmed(saved(_across(members, percent), "pairs"), sets, percent)
+    linked = saved(connected_components(first.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest)), "components")
 
-    linked = saved(connected_components(links), "components")
     groups = classes.select("digest", "id").join(linked, "id", "left")
     groups = saved(groups.select(F.col("digest").alias("_digest"), F.coalesce("component", "id").alias("_component")), "groups")
     out = signed.join(groups, signed.digest == F.col("_digest"), "left")
