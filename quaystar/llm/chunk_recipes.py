@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.common import SPACES, saved, text_of
+from quaystar.llm.common import SPACES, saved, text_of, without
 
 # After 512 characters a chunk ends behind the next space that follows one of these letters,
 # so equal passages are cut alike wherever they stand; 8192 characters end it in any case.
@@ -63,5 +63,4 @@ def exact_copies(docs: DataFrame, bits: int = 64) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, bits: int = 64) -> DataFrame:
     """The documents that stay, with all their columns."""
-    dropped = exact_copies(docs, bits).filter("not kept").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left_anti")
+    return without(docs, exact_copies(docs, bits).filter("not kept"))

@@ -21,6 +21,22 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
+def as_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``row``, so that no column name of its own can clash with a step's."""
+    return docs.select(F.struct("*").alias("row"))
+
+
+def with_text(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of ``docs`` taken from ``row``, with another text."""
+    return [(text if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns]
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in ``dropped``; those without a doc_id stay."""
+    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return as_rows(docs).join(ids, F.col("row.doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as a table in the shared work folder and read back.
 

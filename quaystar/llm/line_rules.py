@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.common import saved, text_of, words_of
+from quaystar.llm.common import as_rows, saved, text_of, with_text, words_of
 
 # A word position takes 24 bits of a packed key, the hash of its three words the rest.
 POSITION_BITS = 24
@@ -142,13 +142,14 @@ def apply_line_rules(docs: DataFrame, **limits: float) -> DataFrame:
     Takes the limits of ``line_verdicts``. Rows that share a doc_id share its verdict: all
     stay if one of them is kept. Rows without a doc_id stay as they are.
     """
-    verdicts = line_verdicts(docs, **limits).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.max("kept").alias("_kept"), F.flatten(F.collect_set("removed_lines")).alias("_removed"))
-    out = docs.join(verdicts, F.col("doc_id") == F.col("_doc"), "left").filter(F.coalesce("_kept", F.lit(True)))
+    verdicts = line_verdicts(docs, **limits).groupBy(F.col("doc_id").alias("judged_id")).agg(
+        F.max("kept").alias("kept"), F.flatten(F.collect_set("removed_lines")).alias("removed"))
+    out = as_rows(docs).join(verdicts, F.col("row.doc_id") == F.col("judged_id"), "left")
 
     def stays(line: Column) -> Column:
-        return ~F.array_contains("_removed", F.xxhash64(F.trim(F.element_at(normal_lines(line), 1))))
+        return ~F.array_contains("removed", F.xxhash64(F.trim(F.element_at(normal_lines(line), 1))))
 
-    cleaned = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
-    text = F.when(F.size("_removed") > 0, cleaned).otherwise(F.col("text"))
-    return out.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    text = F.col("row.text")
+    cleaned = F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
+    return out.filter(F.coalesce("kept", F.lit(True))).select(
+        *with_text(docs, F.when(F.size("removed") > 0, cleaned).otherwise(text)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaystar.llm.common import SPACES, saved, text_of, words_of
+from quaystar.llm.common import SPACES, as_rows, saved, text_of, with_text, words_of
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -85,11 +85,10 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
 
     All columns of ``docs``. Documents without words are never taken. Takes the options of ``mix_sources``.
     """
-    takes = mix_sources(docs, **options).filter("taken > 0").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.max(F.struct("taken", "size")).alias("_take"))
-    size, taken = F.col("_take.size"), F.col("_take.taken")
-    out = docs.join(takes, F.col("doc_id") == F.col("_doc"))
-    out = out.withColumn("_words", F.explode(F.transform(
-        F.sequence(F.lit(1), F.ceil(taken / size)), lambda i: F.least(size, taken - (i - 1) * size))))
-    text = F.when(F.col("_words") < size, first_words(F.col("text"), F.col("_words").cast("int"))).otherwise(F.col("text"))
-    return out.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    takes = mix_sources(docs, **options).filter("taken > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
+        F.max(F.struct("taken", "size")).alias("take"))
+    size, taken, text = F.col("take.size"), F.col("take.taken"), F.col("row.text")
+    out = as_rows(docs).join(takes, F.col("row.doc_id") == F.col("taken_id"))
+    copies = F.transform(F.sequence(F.lit(1), F.ceil(taken / size)), lambda i: F.least(size, taken - (i - 1) * size))
+    out = out.select("row", "take", F.explode(copies).alias("words"))
+    return out.select(*with_text(docs, F.when(F.col("words") < size, first_words(text, F.col("words").cast("int"))).otherwise(text)))

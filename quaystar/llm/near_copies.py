@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.common import saved
+from quaystar.llm.common import saved, without
 from quaystar.llm.encoding import slices
 
 # A signature has 11 chunks of 6 symbols of 16 bits. If two differ in at most 21 symbols, some chunk
@@ -236,7 +236,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _linked(edges: DataFrame, larger: bool) -> DataFrame:
-    least = edges.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least"))
+    # As a table of its own it leaves the edges of a hub free to be split over tasks in the join.
+    least = saved(edges.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("_least")), "least")
     joined = edges.join(least, F.col("a") == F.col("_a")).withColumn("_least", F.least("a", "_least"))
     if larger:
         return joined.filter("b > a").select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct()
@@ -289,5 +290,4 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents that stay, one of each group, with all their columns."""
-    dropped = near_copies(docs, words, percent).filter("not kept").select(F.col("doc_id").alias("_doc")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left_anti")
+    return without(docs, near_copies(docs, words, percent).filter("not kept"))
