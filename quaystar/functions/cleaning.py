@@ -16,6 +16,8 @@ NULL_MARKERS = ("", "none", "nan", "nat")
 
 # A whole number written with a zero fraction, as spreadsheets store numeric ids.
 _WHOLE_NUMBER_WITH_ZERO_FRACTION = r"^-?[0-9]+\.0+$"
+# A decimal number; a cast alone would also read Java's 7d and 3f.
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A date written as yyyy-MM-dd at the start of the text, not followed by a digit.
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([^0-9]|$)"
 
@@ -46,11 +48,12 @@ def conform_cell(text: Column, kind: str, role: str) -> Column:
         ).otherwise(t)
     if role == "value":
         return t
+    if kind in ("int", "bigint", "double"):
+        t = F.when(t.rlike(_NUMBER), t)
     if kind in ("int", "bigint"):
         return _to_int(t, kind)
     if kind == "double":
-        d = t.try_cast("double")
-        return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+        return t.try_cast("double")
     if kind == "boolean":
         return t.try_cast("boolean")
     if kind == "timestamp":

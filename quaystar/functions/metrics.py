@@ -32,7 +32,9 @@ def per_hour(boxes: Column, hours: Column) -> Column:
 
 def derive_metrics(rec: DataFrame, key: str = "_seq") -> DataFrame:
     """Box total, duration, productivities, anchorage days, call and radio ids per record."""
-    boxes = F.col("TE_TC20") + F.col("TE_TC40") + F.col("TE_DEBA") + F.col("TE_EMBA")
+    # A total or a duration out of the stored type's range is NULL, like any unreadable value.
+    cells = [F.col(c).cast("bigint") for c in ("TE_TC20", "TE_TC40", "TE_DEBA", "TE_EMBA")]
+    boxes = (cells[0] + cells[1] + cells[2] + cells[3]).try_cast("int")
     micros = F.timestamp_diff("MICROSECOND", F.col("Arvl_Dt"), F.col("Dptr_Dt"))
     hours = _stored(F.try_divide(micros.cast("decimal(20,0)"), F.lit(_MICROS_PER_HOUR).cast("decimal(20,0)")))
     owner = F.col("ShipOwnerName")
@@ -40,7 +42,7 @@ def derive_metrics(rec: DataFrame, key: str = "_seq") -> DataFrame:
         key,
         boxes.alias("containers_handled"),
         hours.alias("duration_in_hours"),
-        (hours * F.lit(60)).cast("int").alias("duration_in_minutes"),
+        (hours * F.lit(60)).try_cast("int").alias("duration_in_minutes"),
         per_hour(boxes, F.col("Operation_Time")).alias("vessel_gross_prdvty"),
         per_hour(boxes, F.col("Net_Operation_Time")).alias("vessel_net_prdvty"),
         per_hour(boxes, F.col("Berth_Operation_Time")).alias("berth_prdvty"),

@@ -4,91 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROW_ID = "_range"
-# Largest input numbered in a single task without cutting it into ranges.
-SINGLE_RANGE_ROWS = 200_000
+_PART, _ROW = "_part", "_row"
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence[str]) -> DataFrame:
     """The whole first row (lowest ``order``) of each ``key``, as (key, order..., attrs...).
 
     Written as a minimum over a struct that leads with the order columns, so
-    the work is a hash aggregate with map-side partial aggregation: a key
-    holding a large share of the rows is reduced in every map task instead
-    of being sorted in one.
+    every map task reduces its rows to one per key first: a key holding a
+    large share of the rows never meets as a whole in one task.
     """
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(a) for a in attrs])).alias("_first")
     return df.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *attrs)])
 
 
-def order_number(order: Sequence[str], df: DataFrame) -> Column:
-    """A number that never decreases along ``order``, used to cut the rows into ranges.
-
-    One numeric or date column is used as is; a (partition, offset) pair
-    becomes partition × 2^40 + offset.
-    """
-    if len(order) == 1:
-        c = F.col(order[0])
-        if dict(df.dtypes)[order[0]] == "date":
-            return F.unix_date(c).cast("double")
-        return c.cast("double")
-    if len(order) == 2:
-        return (F.col(order[0]).cast("double") * F.lit(float(1 << 40)) + F.col(order[1]).cast("double"))
-    raise ValueError("order must have one or two columns")
-
-
-def assign_keys(
-    df: DataFrame,
-    key_col: str,
-    order: Sequence[str],
-    start: int = 0,
-    partitions: int | None = None,
-    materialize: bool = True,
-    total: int | None = None,
-) -> DataFrame:
+def assign_keys(df: DataFrame, key_col: str, order: Sequence[str], start: int = 0) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` into ``key_col``.
 
-    The rows are cut into ranges of ``order`` at approximate quantiles (so
-    the ranges are balanced whatever the distribution); each range is
-    numbered by a window inside one task and shifted by the row count of
-    the ranges before it. Only the cut points and per-range counts reach
-    the driver, never the rows. ``order`` must be unique; the numbering is
-    then the same on every run over the same rows, which makes a replayed
-    load reproduce its keys. With ``materialize`` the input is first
-    checkpointed to the shared checkpoint folder, for inputs that are
-    costly to compute three times (cut points, counts, numbering).
-
-    ``total`` is the row count when the caller knows it. At most
-    ``SINGLE_RANGE_ROWS`` rows are numbered as one range in one task, which
-    skips the cut-point and count passes; larger inputs always use ranges.
+    The rows are range-partitioned and sorted, numbered within their partition as they are
+    written to the shared checkpoint folder, and shifted by the sizes of the partitions before
+    theirs. ``order`` must be unique; the numbers then depend on the rows alone, wherever the
+    ranges are cut, so a replayed load gets the same keys.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = list(order)
-    if materialize:
-        df = df.checkpoint(eager=True)
-    if total is None and materialize:
-        total = df.count()
-    if total is not None and total <= SINGLE_RANGE_ROWS:
-        position = F.row_number().over(Window.orderBy(*order))
-        return df.withColumn(key_col, F.lit(start).cast("bigint") + position)
-    num = order_number(order, df)
-    probe = df.select(num.alias("_order_number"))
-    cuts = probe.approxQuantile("_order_number", [i / n for i in range(1, n)], 1.0 / (4 * n)) if n > 1 else []
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    bucket = F.size(F.filter(cut_array, lambda b: b <= num))
-    ranged = df.withColumn(_ROW_ID, bucket)
-    counts = {r[_ROW_ID]: r["count"] for r in ranged.groupBy(_ROW_ID).count().collect()}
-    offsets, running = [], 0
-    for b in range(len(cuts) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (F.col(_ROW_ID) + 1).cast("int"))
-    position = F.row_number().over(Window.partitionBy(_ROW_ID).orderBy(*order))
-    return ranged.withColumn(key_col, F.lit(start).cast("bigint") + offset + position).drop(_ROW_ID)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # monotonically_increasing_id counts a partition's rows from 0 in its lower 33 bits.
+    place = F.monotonically_increasing_id()
+    placed = ranged.select("*", F.shiftright(place, 33).alias(_PART), place.bitwiseAND(F.lit((1 << 33) - 1)).alias(_ROW))
+    placed = placed.checkpoint(eager=True)
+    # One row per partition, so one task can add up their sizes.
+    earlier = Window.orderBy("_sized").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(F.col(_PART).alias("_sized")).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.select("_sized", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    key = F.lit(start + 1).cast("bigint") + F.col("_before") + F.col(_ROW)
+    return placed.join(sizes, F.col(_PART) == F.col("_sized")).select(*df.columns, key.alias(key_col))
 
 
 def max_key(df: DataFrame, key_col: str) -> int:

@@ -100,8 +100,7 @@ def load_records(
 
     accepted = staged.filter(F.size(REASONS) == 0).drop(REASONS)
     start = max_key(stored[FACT_TABLE], "fact_key")
-    keyed = assign_keys(accepted, "fact_key", order, start=start, materialize=False,
-                        total=int(metrics["facts_loaded"]))
+    keyed = assign_keys(accepted, "fact_key", order, start=start)
     wh.write_side_table(FACT_SOURCES, keyed, load_id)
     keyed = spark.read.parquet(wh.side_path(FACT_SOURCES, load_id))
     wh.write_load(FACT_TABLE, stored_fact(keyed), load_id)
@@ -124,32 +123,22 @@ def load_records(
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a source read as fewer splits than the cluster has cores.
-
-    A large source already arrives in many splits and is left alone; a few
-    big unsplittable files would otherwise keep the cleaning in few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
-               load_id: str = "batch") -> LoadResult:
+               load_id: str = "batch", partitions: int | None = None) -> LoadResult:
     """Full batch load of workbook rows (text cells) into ``wh``.
 
     Creates missing tables. Skips, writing nothing, when the warehouse
     already holds any fact, unless ``reload`` is set: then all nine tables
     are dropped, streamed rows included, and rebuilt from the rows alone.
+    ``partitions`` deals the rows out anew before cleaning, for a source that
+    arrives in fewer splits than the cluster has cores.
     """
     if reload:
         wh.drop_all()
     wh.create_missing_tables()
     if not reload and wh.has_facts():
         return LoadResult(status="skipped", written={t: 0 for t in WAREHOUSE_TABLES})
-    rec = conform(spread(sheet_rows))
+    rec = conform(sheet_rows.repartition(partitions) if partitions else sheet_rows)
     return load_records(wh, rec, load_id, keep=BATCH_SOURCE, order=["_seq"])
 
 

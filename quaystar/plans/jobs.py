@@ -9,6 +9,7 @@ result as a DataFrame. Jobs that load data write under a new folder below
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,13 @@ from quaystar.functions.schema import (
 )
 from quaystar.operators import facts, lookups
 from quaystar.operators.dimensions import added_members, new_members
-from quaystar.plans import batch, integrity, reports
+from quaystar.plans import batch, integrity, operations, reports
 from quaystar.session import new_work_location
-from quaystar.sources.tables import read_sheet_rows, read_stored_tables
 from quaystar.sources.events import encode_events, read_events
+from quaystar.sources.events import publish_events as send_events
+from quaystar.sources.tables import read_sheet_rows, read_stored_tables, read_table
 from quaystar.sources.warehouse import Warehouse
+from quaystar.sources.workbooks import workbook_rows
 from quaystar.streaming import load as streaming_load
 from quaystar.streaming.load import load_stream
 
@@ -189,12 +192,15 @@ def validate_facts(spark: SparkSession, folder: str) -> DataFrame:
     rec = _records(spark, folder)
     calls = new_members(rec, _empty_dimensions(spark), only=["dim_call"])["dim_call"]
     checked = facts.with_reasons(rec, calls)
-    return checked.filter(F.size(facts.REASONS) > 0).select("_seq", facts.REASONS)
+    refused = checked.filter(F.size(facts.REASONS) > 0).select("_seq", facts.REASONS)
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"))
+    wh.write_side_table(batch.REJECTS_TABLE, refused, "validation")
+    return wh.side_table(batch.REJECTS_TABLE).select("_seq", facts.REASONS)
 
 
 def _fresh_batch_load(spark: SparkSession, folder: str) -> tuple[Warehouse, batch.LoadResult]:
     wh = Warehouse(spark, new_work_location(spark, "warehouse"))
-    return wh, batch.load_batch(wh, read_sheet_rows(spark, folder))
+    return wh, batch.load_batch(wh, read_sheet_rows(spark, folder), partitions=spark.sparkContext.defaultParallelism)
 
 
 def batch_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +214,8 @@ def reload_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, new_work_location(spark, "warehouse"))
     for name, df in read_stored_tables(spark, folder).items():
         wh.write_load(name, df, "restored")
-    result = batch.load_batch(wh, read_sheet_rows(spark, folder), reload=True)
+    result = batch.load_batch(wh, read_sheet_rows(spark, folder), reload=True,
+                              partitions=spark.sparkContext.defaultParallelism)
     return batch.load_status(spark, result)
 
 
@@ -231,10 +238,11 @@ def delay_statistics_after_batch_load(spark: SparkSession, folder: str) -> DataF
 
 
 def merge_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Members the workbook rows add to the stored dimensions."""
-    stored = read_stored_tables(spark, folder)
-    added = new_members(_records(spark, folder), stored)
-    return added_members(added)
+    """Append the workbook rows' unseen members to the stored dimensions and list them."""
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    for name, members in new_members(_records(spark, folder), wh.tables()).items():
+        wh.write_load(name, members, "merged")
+    return added_members({name: wh.loaded_only(name) for name in DIMENSION_TABLES})
 
 
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,13 +305,15 @@ def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
 class _StopOnce:
     """Stops the first micro-batch after its dimensions are written, as a crash would."""
 
+    message = "stream stopped on purpose during micro-batch"
+
     def __init__(self) -> None:
         self.stopped = False
 
     def __call__(self, batch_id: int) -> None:
         if not self.stopped:
             self.stopped = True
-            raise RuntimeError(f"stream stopped during micro-batch {batch_id}")
+            raise RuntimeError(f"{self.message} {batch_id}")
 
 
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,10 +324,12 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     uninterrupted run.
     """
     wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    stop = _StopOnce()
     try:
-        _stream_into(wh, folder, after_dimensions=_StopOnce())
-    except Exception:  # the stop above ends the first run of the query
-        pass
+        _stream_into(wh, folder, after_dimensions=stop)
+    except StreamingQueryException as error:
+        if not stop.stopped or stop.message not in str(error):
+            raise
     _stream_into(wh, folder)
     return _row_counts(wh)
 
@@ -338,8 +350,10 @@ def batch_then_stream_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every workbook row as a JSON event message (_seq, value)."""
-    return encode_events(_records(spark, folder).drop(*DATE_COLUMNS))
+    """Send every workbook row as a JSON event message to a message folder, and list what was sent."""
+    topic = new_work_location(spark, "topic")
+    send_events(encode_events(_records(spark, folder).drop(*DATE_COLUMNS)), {"path": topic})
+    return spark.read.parquet(topic).select(F.col("offset").alias("_seq"), "value")
 
 
 def derive_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,3 +371,20 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     out_root = new_work_location(spark, "reports")
     written = reports.write_reports(tables, out_root)
     return spark.createDataFrame(written, "report string, location string, row_count bigint")
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the first sheet of every stored workbook file."""
+    return workbook_rows(read_table(spark, folder, "ops_workbooks"))
+
+
+def berth_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.berth_occupancy(_records(spark, folder))
+
+
+def vessel_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.vessel_turnaround(_stored(spark, folder))
+
+
+def duplicate_facts(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.duplicate_facts(_stored(spark, folder)["fact_port_operations"])

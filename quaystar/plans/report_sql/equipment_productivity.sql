@@ -6,4 +6,4 @@ SELECT e.eqp_type, e.eqp_type_custom,
   CAST(SUM(f.containers_handled) AS BIGINT) AS total_containers_handled
 FROM fact_port_operations f LEFT JOIN dim_equipment e ON f.equipment_key = e.equipment_key
 GROUP BY e.equipment_key, e.eqp_id, e.eqp_type, e.eqp_type_custom
-ORDER BY operations DESC, e.eqp_id NULLS LAST
+ORDER BY operations DESC, e.eqp_id NULLS LAST, e.equipment_key NULLS LAST

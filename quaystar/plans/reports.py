@@ -232,13 +232,13 @@ def most_active_vessels(t: Tables) -> DataFrame:
         boxes().alias("containers_handled"),
         exact_mean("operation_time").alias("avg_operation_hours"),
     )
-    top = g.orderBy(F.col("port_calls").desc(), F.col("imo").asc_nulls_last()).limit(10)
+    top = g.orderBy(F.col("port_calls").desc(), F.col("imo").asc_nulls_last(), F.col("vessel_key")).limit(10)
     ranked = top.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("port_calls").desc())).cast("int")
     )
     return _ordered(
         ranked,
-        [F.col("rank"), F.col("imo").asc_nulls_last()],
+        [F.col("rank"), F.col("imo").asc_nulls_last(), F.col("vessel_key")],
         ["rank", "vessel_name", "vessel_class", "port_calls", "containers_handled",
          "avg_operation_hours"],
     )
@@ -254,10 +254,10 @@ def vessel_delays(t: Tables) -> DataFrame:
     g = g.filter(F.col("total_calls") >= 5).withColumn(
         "delay_percentage", percentage(F.col("delayed_calls"), F.col("total_calls"))
     )
-    top = g.orderBy(F.col("delay_percentage").desc_nulls_first(), F.col("imo").asc_nulls_last()).limit(15)
+    order = [F.col("delay_percentage").desc_nulls_first(), F.col("imo").asc_nulls_last(), F.col("vessel_key")]
     return _ordered(
-        top,
-        [F.col("delay_percentage").desc_nulls_first(), F.col("imo").asc_nulls_last()],
+        g.orderBy(*order).limit(15),
+        order,
         ["vessel_name", "total_calls", "delayed_calls", "delay_percentage", "avg_delay_weight"],
     )
 
@@ -306,14 +306,15 @@ def vessel_vs_port_average(t: Tables) -> DataFrame:
         .filter(F.col("calls") >= 3)
     )
     j = pairs.join(port_avg, "port_key").select(
-        "vessel_name", "imo", "port_name", "calls",
+        "vessel_key", "port_key", "vessel_name", "imo", "port_name", "calls",
         F.round(F.col("_pair_mean"), 2).cast("decimal(38,2)").alias("vessel_avg_operation_time"),
         "port_avg_operation_time",
-        F.round(F.col("_pair_mean") - F.col("port_avg_operation_time"), 2)
+        # Both sides at one scale: Spark would round the difference of unlike decimals to 6 places first.
+        F.round(F.col("_pair_mean").cast("decimal(30,18)") - F.col("port_avg_operation_time").cast("decimal(30,18)"), 2)
         .cast("decimal(38,2)").alias("difference"),
     )
     order = [F.col("difference").desc_nulls_first(), F.col("imo").asc_nulls_last(),
-             F.col("port_name").asc_nulls_last()]
+             F.col("port_name").asc_nulls_last(), F.col("vessel_key"), F.col("port_key")]
     return _ordered(
         j.orderBy(*order).limit(20),
         order,
@@ -346,7 +347,7 @@ def efficiency_index(t: Tables) -> DataFrame:
         .cast("decimal(38,2)"),
     )
     order = [F.col("efficiency_index").asc_nulls_last(), F.col("imo").asc_nulls_last(),
-             F.col("port_name").asc_nulls_last()]
+             F.col("port_name").asc_nulls_last(), F.col("vessel_key"), F.col("port_key")]
     top = g.orderBy(*order).limit(20)
     ranked = top.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("efficiency_index").asc_nulls_last())).cast("int")
@@ -399,7 +400,7 @@ def equipment_productivity(t: Tables) -> DataFrame:
     )
     return _ordered(
         g,
-        [F.col("operations").desc_nulls_first(), F.col("eqp_id").asc_nulls_last()],
+        [F.col("operations").desc_nulls_first(), F.col("eqp_id").asc_nulls_last(), F.col("_eqp_key").asc_nulls_last()],
         ["eqp_type", "eqp_type_custom", "equipment_units", "operations",
          "avg_operating_hours", "total_containers_handled"],
     )
@@ -619,20 +620,14 @@ REPORTS = {
 def write_reports(t: Tables, folder: str) -> list[tuple[str, str, int]]:
     """Write every report as a Parquet table ``{folder}/{name}`` for the dashboard.
 
-    The tables are read once into the session cache for the run, since
-    every report scans the fact table again. Returns (name, location, rows).
+    Each report scans only the columns it needs. Returns (name, location, rows).
     """
-    cached = {name: df.cache() for name, df in t.items()}
     out = []
-    try:
-        for name, report in REPORTS.items():
-            path = os.path.join(folder, name)
-            report(cached).write.mode("overwrite").parquet(path)
-            rows = t[next(iter(t))].sparkSession.read.parquet(path).count()
-            out.append((name, path, rows))
-    finally:
-        for df in cached.values():
-            df.unpersist()
+    for name, report in REPORTS.items():
+        path = os.path.join(folder, name)
+        report(t).write.mode("overwrite").parquet(path)
+        rows = t[next(iter(t))].sparkSession.read.parquet(path).count()
+        out.append((name, path, rows))
     return out
 
 

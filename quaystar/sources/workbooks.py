@@ -1,8 +1,8 @@
 """Reading the first sheet of many Excel workbooks into raw operation records.
 
-A workbook cannot be split, so the work is parallel by file: Spark lists
-the files (``binaryFile``) and each task parses its files with the
-standard library (``zipfile`` and XML), one pandas batch per file. The
+A workbook cannot be split, so the work is parallel by file: each task parses
+its files with the standard library (``zipfile`` and XML), row by row, and
+passes them on in batches of bounded size. The
 first row of the first sheet is the header; columns other than the 66
 cells of the record are ignored and a missing one fails the job. Every
 cell comes out as text, as a spreadsheet shows it: shared and inline
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -24,7 +25,6 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quaystar.functions.schema import RAW_NAMES, raw_text_schema
 
@@ -40,11 +40,7 @@ _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 # Rows per file are numbered within the file; files are numbered in path order.
 _ROW_BITS = 32
 
-_PARSED_SCHEMA = T.StructType(
-    [T.StructField("_path", T.StringType()), T.StructField("source_file", T.StringType()),
-     T.StructField("sheet_row", T.IntegerType())]
-    + [T.StructField(n, T.StringType()) for n in RAW_NAMES]
-)
+_BATCH_ROWS = 2000
 
 
 def _column_index(letters: str) -> int:
@@ -76,9 +72,8 @@ def _number_text(raw: str, is_date: bool, date1904: bool) -> str:
     return repr(value)
 
 
-def parse_workbook(path: str, content: bytes) -> pd.DataFrame:
-    """The first sheet of one workbook as text cells: _path, source_file, sheet_row, 66 cells."""
-    name = posixpath.basename(path)
+def parse_workbook(name: str, content: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """(row number, 66 text cells) of every row below the header of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
@@ -102,61 +97,65 @@ def parse_workbook(path: str, content: bytes) -> pd.DataFrame:
             for xf in st.findall("m:cellXfs/m:xf", _NS):
                 fid = int(xf.get("numFmtId", "0"))
                 date_styles.append(fid in _DATE_FORMAT_IDS or (fid in custom and _is_date_format(custom[fid])))
-        sheet = ElementTree.fromstring(z.read(sheet_path))
-
-    rows: list[tuple[int, dict[int, str]]] = []
-    for row in sheet.findall("m:sheetData/m:row", _NS):
-        cells: dict[int, str] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            col = _column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
+        def cell_text(c: ElementTree.Element) -> str | None:
+            kind, v = c.get("t", "n"), c.find("m:v", _NS)
             if kind == "inlineStr":
-                cells[col] = _text(c.find("m:is", _NS))
-            elif v is None or v.text is None:
-                continue
-            elif kind == "s":
-                cells[col] = shared[int(v.text)]
-            elif kind == "b":
-                cells[col] = "True" if v.text.strip() in ("1", "true") else "False"
-            elif kind in ("str", "e", "d"):
-                cells[col] = v.text
-            else:
-                style = int(c.get("s", "0"))
-                is_date = style < len(date_styles) and date_styles[style]
-                cells[col] = _number_text(v.text, is_date, date1904)
-        rows.append((int(row.get("r")), cells))
-    if not rows:
-        return pd.DataFrame(columns=_PARSED_SCHEMA.fieldNames())
-    header = {text: col for col, text in rows[0][1].items()}
-    missing = [n for n in RAW_NAMES if n not in header]
-    if missing:
-        raise ValueError(f"{name}: first sheet lacks columns {missing}")
-    index = [header[n] for n in RAW_NAMES]
-    data = [[path, name, number, *[cells.get(i) for i in index]] for number, cells in rows[1:]]
-    return pd.DataFrame(data, columns=_PARSED_SCHEMA.fieldNames())
-
-
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            yield parse_workbook(path, content)
+                return _text(c.find("m:is", _NS))
+            if v is None or v.text is None:
+                return None
+            if kind == "s":
+                return shared[int(v.text)]
+            if kind == "b":
+                return "True" if v.text.strip() in ("1", "true") else "False"
+            if kind in ("str", "e", "d"):
+                return v.text
+            style = int(c.get("s", "0"))
+            return _number_text(v.text, style < len(date_styles) and date_styles[style], date1904)
+
+        index: list[int] | None = None
+        number = 0
+        with z.open(sheet_path) as sheet:
+            for _, row in ElementTree.iterparse(sheet):
+                if row.tag != f"{{{_NS['m']}}}row":
+                    continue
+                # A row or cell without a reference follows the one before it.
+                number = int(row.get("r", number + 1))
+                cells, col = {}, -1
+                for c in row.findall("m:c", _NS):
+                    ref = c.get("r")
+                    col = _column_index(_CELL_REF.match(ref).group(1)) if ref else col + 1
+                    cells[col] = cell_text(c)
+                row.clear()
+                if index is not None:
+                    yield number, [cells.get(i) for i in index]
+                    continue
+                header = {text: at for at, text in cells.items()}
+                if missing := [n for n in RAW_NAMES if n not in header]:
+                    raise ValueError(f"{name}: first sheet lacks columns {missing}")
+                index = [header[n] for n in RAW_NAMES]
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """Raw records of workbook files: _seq, source_file, sheet_row, 66 text cells.
+
+    ``files`` has file_id (the order of the files), source_file and content. ``_seq`` is the
+    file's id shifted left by 32 bits, plus the row number.
+    """
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_id, name, content in zip(batch["file_id"], batch["source_file"], batch["content"]):
+                rows = parse_workbook(name, content)
+                while part := list(itertools.islice(rows, _BATCH_ROWS)):
+                    yield pd.DataFrame([[(int(file_id) << _ROW_BITS) + n, name, n, *cells] for n, cells in part],
+                                       columns=raw_text_schema().fieldNames())
 
+    return files.select("file_id", "source_file", "content").mapInPandas(parse, raw_text_schema())
 
-def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Raw records of every workbook under ``path``: _seq, source_file, sheet_row, 66 text cells.
 
-    ``_seq`` orders rows by file path, then sheet row: the file's number
-    in path order (numbered over one row per file) shifted left by 32 bits,
-    plus the row number.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
-    parsed = files.mapInPandas(_parse_files, _PARSED_SCHEMA)
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """The rows of every workbook under ``path``, as ``workbook_rows``, with the files in path order."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     # One row per file: the file count bounds this window, not the rows.
-    numbered = files.select(F.col("path").alias("_path")).withColumn(
-        "_file_no", F.row_number().over(Window.orderBy("_path")))
-    out = parsed.join(numbered, "_path").withColumn(
-        "_seq", F.shiftleft(F.col("_file_no").cast("bigint"), _ROW_BITS) + F.col("sheet_row")
-    )
-    return out.select(*raw_text_schema().fieldNames())
+    numbered = files.select(F.col("path").alias("_path")).withColumn("file_id", F.row_number().over(Window.orderBy("_path")))
+    named = files.join(numbered, F.col("path") == F.col("_path"))
+    return workbook_rows(named.select("file_id", F.element_at(F.split("path", "/"), -1).alias("source_file"), "content"))

@@ -5,10 +5,10 @@ from quaystar.operators.keys import assign_keys, first_per_key
 
 def test_assign_keys_dense_ordered_and_stable(spark):
     df = spark.range(0, 5000, 1, 13).select((F.col("id") * 7919 % 100003).alias("_seq"), F.lit("x").alias("v"))
-    a = assign_keys(df, "k", ["_seq"], start=40, materialize=False)
+    a = assign_keys(df, "k", ["_seq"], start=40)
     rows = a.orderBy("_seq").collect()
     assert [r.k for r in rows] == list(range(41, 5041))
-    b = {r._seq: r.k for r in assign_keys(df, "k", ["_seq"], start=40, materialize=False).collect()}
+    b = {r._seq: r.k for r in assign_keys(df, "k", ["_seq"], start=40).collect()}
     assert b == {r._seq: r.k for r in rows}
 
 
