@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_OF_WORD = "</w>"
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 
 
 def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, pa.Array]]:
