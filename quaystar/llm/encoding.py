@@ -23,6 +23,8 @@ def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, pa.
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
+        # The caller's arrays are gone by now; workers live on, so the pool gives their memory back.
+        pa.default_memory_pool().release_unused()
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
