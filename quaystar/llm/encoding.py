@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_OF_WORD = "</w>"
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 
 
 def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[tuple[int, pa.Array]]:
@@ -42,7 +42,7 @@ class TextEncoder:
     its ids are kept. At ``capacity`` pieces the store starts anew, which bounds its memory.
     """
 
-    def __init__(self, path: str, capacity: int = 1_000_000) -> None:
+    def __init__(self, path: str, capacity: int = 500_000) -> None:
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)
         if vocabulary["model"].get("end_of_word_suffix") != END_OF_WORD:
@@ -109,11 +109,11 @@ class TextEncoder:
         apart = pc.replace_substring_regex(lowered, r"([a-z0-9à-öø-ÿ])([.,;:!?*#$%&]+)(\s|$)", r"\1 \2\3")
         pieces = pc.ascii_split_whitespace(apart)
         coded = pieces.flatten().dictionary_encode()
-        known = coded.dictionary.to_pylist()
+        known = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.slots) + len(known) > self.capacity:
             self._clear()
         self._learn([p for p in known if p not in self.slots])
-        slots = np.fromiter((self.slots[p] for p in known), np.int64, len(known))[coded.indices.to_numpy(zero_copy_only=False)]
+        slots = np.fromiter(map(self.slots.__getitem__, known), np.int64, len(known))[coded.indices.to_numpy(zero_copy_only=False)]
         lengths = self.lengths[slots]
         ids = gather(self.flat, self.starts[slots], lengths)
         offsets = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
