@@ -121,8 +121,8 @@ def _new_first_members(
     return insert_if_absent(stored, first, spec.natural)
 
 
-def _with_keys(df: DataFrame, spec: DimensionSpec, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    keyed = assign_keys(df, spec.surrogate, list(order), start=max_key(stored, spec.surrogate))
+def _with_keys(df: DataFrame, spec: DimensionSpec, start: int, order: Sequence[str]) -> DataFrame:
+    keyed = assign_keys(df, spec.surrogate, list(order), start=start)
     return keyed.select(*warehouse_schema(spec.table).fieldNames())
 
 
@@ -156,7 +156,7 @@ def new_calls(rec: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFr
     return kept.select(*warehouse_schema("dim_call").fieldNames(), *order)
 
 
-def new_dates(rec: DataFrame, stored: DataFrame) -> DataFrame:
+def new_dates(rec: DataFrame, stored: DataFrame, start: int) -> DataFrame:
     """New members of dim_date: every date any of the four timestamps shows."""
     dates = (
         rec.select(F.explode(F.array(*[F.col(c) for c in DATE_COLUMNS])).alias("full_date"))
@@ -164,7 +164,7 @@ def new_dates(rec: DataFrame, stored: DataFrame) -> DataFrame:
         .distinct()
     )
     new = insert_if_absent(stored, dates, "full_date")
-    keyed = assign_keys(new, "date_key", ["full_date"], start=max_key(stored, "date_key"))
+    keyed = assign_keys(new, "date_key", ["full_date"], start=start)
     return keyed.select(
         "date_key", "full_date",
         F.year("full_date").alias("year"),
@@ -175,6 +175,28 @@ def new_dates(rec: DataFrame, stored: DataFrame) -> DataFrame:
     ).checkpoint(eager=True)
 
 
+def named_members(rec: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The stored members whose keys the records hold, per dimension; of dim_date, all.
+
+    The distinct keys of the records are the small side, so the planner can send them to where
+    the stored rows are read, and a few records never shuffle a long dimension. What follows
+    looks members up in these few rows. A call is also found by its call id.
+    """
+    def named(table: str) -> DataFrame:
+        members = stored[table]
+        if table == "dim_date":
+            return members.checkpoint(eager=True)
+        found = F.lit(False)
+        for column, cell in SPECS[table].columns[:2 if table == "dim_call" else 1]:
+            keys = rec.select(F.col(cell).alias(f"_{column}")).filter(F.col(cell).isNotNull()).distinct()
+            members = members.join(keys, F.col(column) == F.col(f"_{column}"), "left")
+            found = found | F.col(f"_{column}").isNotNull()
+        return members.filter(found).select(*stored[table].columns).checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+        return dict(zip(DIMENSION_TABLES, pool.map(named, DIMENSION_TABLES)))
+
+
 _PARENTS = {"dim_vessel": "dim_ship_owner", "dim_berth": "dim_port"}
 
 
@@ -183,13 +205,16 @@ def new_members(
     stored: Mapping[str, DataFrame],
     order: Sequence[str] = ("_seq",),
     only: Sequence[str] | None = None,
+    highest: Mapping[str, int] | None = None,
 ) -> dict[str, DataFrame]:
     """Members the records add to each dimension, with new surrogate keys.
 
     ``rec`` is conformed (with its four dates); ``stored`` maps each
     dimension to its current rows. Owners come before vessels and ports
     before berths, so a child finds a parent added by the same records.
-    ``only`` limits the work to some dimensions (and their parents). Each
+    ``only`` limits the work to some dimensions (and their parents).
+    ``highest`` gives each table's largest surrogate key in use, for a
+    caller whose ``stored`` holds only some members. Each
     result is checkpointed, so later steps do not recompute it.
     """
     order = list(order)
@@ -198,18 +223,21 @@ def new_members(
         if t in _PARENTS and _PARENTS[t] not in wanted:
             wanted.append(_PARENTS[t])
 
+    def start(table: str) -> int:
+        return max_key(stored[table], stored[table].columns[0]) if highest is None else highest[table]
+
     def simple(table: str) -> DataFrame:
         return _new_first_members(rec, SPECS[table], stored[table], order)
 
     def keyed(table: str) -> DataFrame:
-        return _with_keys(simple(table), SPECS[table], stored[table], order)
+        return _with_keys(simple(table), SPECS[table], start(table), order)
 
     def owners_then_vessels() -> dict[str, DataFrame]:
         out = {"dim_ship_owner": keyed("dim_ship_owner")}
         if "dim_vessel" in wanted:
             owners = stored["dim_ship_owner"].unionByName(out["dim_ship_owner"])
             vessels = _lookup(simple("dim_vessel"), owners, "_owner_id", "ship_owner_id", "ship_owner_key")
-            out["dim_vessel"] = _with_keys(vessels, SPECS["dim_vessel"], stored["dim_vessel"], order)
+            out["dim_vessel"] = _with_keys(vessels, SPECS["dim_vessel"], start("dim_vessel"), order)
         return out
 
     def ports_then_berths() -> dict[str, DataFrame]:
@@ -217,7 +245,7 @@ def new_members(
         if "dim_berth" in wanted:
             ports = stored["dim_port"].unionByName(out["dim_port"])
             berths = _lookup(simple("dim_berth"), ports, "_port_name", "port_name", "port_key")
-            out["dim_berth"] = _with_keys(berths, SPECS["dim_berth"], stored["dim_berth"], order)
+            out["dim_berth"] = _with_keys(berths, SPECS["dim_berth"], start("dim_berth"), order)
         return out
 
     def calls() -> dict[str, DataFrame]:
@@ -226,7 +254,7 @@ def new_members(
 
     tasks = []
     if "dim_date" in wanted:
-        tasks.append(lambda: {"dim_date": new_dates(rec, stored["dim_date"])})
+        tasks.append(lambda: {"dim_date": new_dates(rec, stored["dim_date"], start("dim_date"))})
     if "dim_ship_owner" in wanted:
         tasks.append(owners_then_vessels)
     if "dim_port" in wanted:

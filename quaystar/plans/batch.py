@@ -11,15 +11,16 @@ as this load's own partition, so a failed load can simply be run again.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.functions.cleaning import conform
 from quaystar.functions.schema import DATE_COLUMNS, DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_TABLES
-from quaystar.operators.dimensions import new_members
+from quaystar.operators.dimensions import named_members, new_members
 from quaystar.operators.facts import (
     REASONS,
     fact_columns,
@@ -28,13 +29,12 @@ from quaystar.operators.facts import (
     stored_fact,
     with_reasons,
 )
-from quaystar.operators.keys import assign_keys, max_key
+from quaystar.operators.keys import assign_keys
 from quaystar.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "fact_rejects"
 # Loaded facts with the source position and natural keys they came from.
 FACT_SOURCES = "fact_sources"
-STAGING = "_staging"
 BATCH_SOURCE = ["_seq", "source_file", "sheet_row"]
 
 
@@ -72,55 +72,55 @@ def load_records(
     The warehouse is read without this load's own partitions, so running
     the same load again rewrites the same rows with the same keys.
     """
-    spark = rec.sparkSession
-    # The typed records are written once and read by every later step (eight
-    # dimensions and the facts), instead of cleaning the raw cells nine times.
-    records_path = os.path.join(wh.location, STAGING, load_id, "records")
-    rec.write.mode("overwrite").parquet(records_path)
-    rec = spark.read.parquet(records_path)
-    stored = wh.tables(exclude_load=load_id)
-    added = new_members(rec, stored, order)
-    with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
-        list(pool.map(lambda t: wh.write_load(t, added[t], load_id), DIMENSION_TABLES))
-    if after_dimensions is not None:
-        after_dimensions()
-    dims = {t: wh.table(t) for t in DIMENSION_TABLES}
-
-    staged_path = os.path.join(wh.location, STAGING, load_id, "staged")
-    obs = Observation(f"load-{load_id}")
-    staged = stage_records(rec, dims, keep, extra_reasons).observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.size(REASONS) == 0).alias("facts_loaded"),
-        F.count_if(F.size(REASONS) > 0).alias("facts_rejected"),
-    )
-    staged.write.mode("overwrite").parquet(staged_path)
-    metrics = obs.get
-    staged = spark.read.parquet(staged_path)
-
-    accepted = staged.filter(F.size(REASONS) == 0).drop(REASONS)
-    start = max_key(stored[FACT_TABLE], "fact_key")
-    keyed = assign_keys(accepted, "fact_key", order, start=start)
-    wh.write_side_table(FACT_SOURCES, keyed, load_id)
-    keyed = spark.read.parquet(wh.side_path(FACT_SOURCES, load_id))
-    wh.write_load(FACT_TABLE, stored_fact(keyed), load_id)
-
-    rejects = staged.filter(F.size(REASONS) > 0).select(*keep, REASONS)
-    wh.write_side_table(rejects_table, rejects, load_id)
-
-    with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
-        written = dict(zip(DIMENSION_TABLES, pool.map(lambda t: added[t].count(), DIMENSION_TABLES)))
-    written[FACT_TABLE] = int(metrics["facts_loaded"])
-    return LoadResult(
-        status="loaded",
-        written=written,
-        rows_read=int(metrics["rows_read"]),
-        facts_loaded=int(metrics["facts_loaded"]),
-        facts_rejected=int(metrics["facts_rejected"]),
-        keyed_facts=keyed,
-        rejects=spark.read.parquet(wh.side_path(rejects_table, load_id)),
-        added=added,
-    )
+    with wh.staging(load_id) as staging:
+        spark = rec.sparkSession
+        # The typed records are written once and read by every later step (eight
+        # dimensions and the facts), instead of cleaning the raw cells nine times.
+        records_path = os.path.join(staging, "records")
+        rec.write.parquet(records_path)
+        rec = spark.read.parquet(records_path)
+        highest = wh.highest_keys(exclude_load=load_id)
+        named = named_members(rec, wh.tables(exclude_load=load_id))
+        added = new_members(rec, named, order, highest=highest)
+        with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+            list(pool.map(lambda t: wh.write_load(t, added[t], load_id), DIMENSION_TABLES))
+        if after_dimensions is not None:
+            after_dimensions()
+        dims = {t: named[t].unionByName(wh.rows_of_load(t, load_id)) for t in DIMENSION_TABLES}
+
+        staged_path = os.path.join(staging, "staged")
+        stage_records(rec, dims, keep, extra_reasons).write.parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        metrics = staged.agg(
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.size(REASONS) == 0).alias("facts_loaded"),
+            F.count_if(F.size(REASONS) > 0).alias("facts_rejected"),
+        ).first()
+
+        accepted = staged.filter(F.size(REASONS) == 0).drop(REASONS, "payload")
+        keyed = assign_keys(accepted, "fact_key", order, start=highest[FACT_TABLE])
+        wh.write_side_table(FACT_SOURCES, keyed, load_id)
+        keyed = spark.read.parquet(wh.side_path(FACT_SOURCES, load_id))
+        wh.write_load(FACT_TABLE, stored_fact(keyed), load_id)
+
+        rejects = staged.filter(F.size(REASONS) > 0).select(*keep, REASONS)
+        wh.write_side_table(rejects_table, rejects, load_id)
+
+        with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
+            written = dict(zip(DIMENSION_TABLES, pool.map(lambda t: added[t].count(), DIMENSION_TABLES)))
+        written[FACT_TABLE] = int(metrics["facts_loaded"])
+        # Surrogate keys are dense, so the numbers of new rows give the keys in use now.
+        wh.log_keys({t: highest[t] + written[t] for t in WAREHOUSE_TABLES if t != "dim_call"}, load_id)
+        return LoadResult(
+            status="loaded",
+            written=written,
+            rows_read=int(metrics["rows_read"]),
+            facts_loaded=int(metrics["facts_loaded"]),
+            facts_rejected=int(metrics["facts_rejected"]),
+            keyed_facts=keyed,
+            rejects=spark.read.parquet(wh.side_path(rejects_table, load_id)),
+            added=added,
+        )
 
 
 def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
@@ -135,6 +135,8 @@ def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
     """
     if reload:
         wh.drop_all()
+        # A merge may have replaced an earlier load of this name.
+        load_id = f"{load_id}-{uuid.uuid4().hex}"
     wh.create_missing_tables()
     if not reload and wh.has_facts():
         return LoadResult(status="skipped", written={t: 0 for t in WAREHOUSE_TABLES})

@@ -256,9 +256,9 @@ def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- streaming load ----------------------------------------------------------------------
 def _stream_into(wh: Warehouse, folder: str, stream_name: str = "events",
-                 after_dimensions=None) -> None:
+                 after_dimensions=None, files: str = "ops_events.parquet") -> None:
     spark = wh.spark
-    events = read_events(spark, {"path": folder, "pathGlobFilter": "ops_events.parquet"})
+    events = read_events(spark, {"path": folder, "pathGlobFilter": files})
     q = load_stream(events, wh, f"{wh.location}/_checkpoint/{stream_name}", stream_name,
                     after_dimensions=after_dimensions)
     q.awaitTermination()
@@ -280,6 +280,25 @@ def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return _row_counts(_streamed_warehouse(spark, folder))
 
 
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic into the stored warehouse, one topic partition at a time, then merge the files of all loads.
+
+    Returns per table its rows and the number of its data files before and after the merge.
+    """
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    events = read_table(spark, folder, "ops_events")
+    topic = new_work_location(spark, "topic")
+    for row in events.select("partition").distinct().orderBy("partition").collect():
+        events.filter(F.col("partition") == row.partition).write.mode("append").parquet(topic)
+        _stream_into(wh, topic, files="*.parquet")
+    before = wh.file_counts()
+    wh.merge_loads()
+    after = wh.file_counts()
+    files = spark.createDataFrame([(t, before[t], after[t]) for t in before],
+                                  "table_name string, files_before bigint, files_after bigint")
+    return _row_counts(wh).join(files, "table_name")
+
+
 def stream_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Members the event stream adds to the stored dimensions."""
     wh = _streamed_warehouse(spark, folder)

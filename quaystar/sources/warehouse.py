@@ -6,21 +6,39 @@ micro-batch writes its own. A load only ever replaces its own partition,
 so replaying a load after a failure rewrites the same rows and never
 touches what other loads wrote. Tables that existed before (``base``) are
 read beside the loaded partitions and are never rewritten.
+
+Many finished loads can be merged into one (``merge_loads``). A small file under
+``_merges`` names the loads that the merged one replaces; the merge counts from the moment that
+file appears, and readers then pass the replaced partitions by. Those stay on disk
+until the folder's owner clears them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quaystar.functions.schema import WAREHOUSE_TABLES, warehouse_schema
+from quaystar.functions.schema import FACT_TABLE, WAREHOUSE_TABLES, warehouse_schema
 
 LOAD_COLUMN = "load_id"
+# The load that holds no rows, only the empty tables.
+CREATED = "created"
+MERGED = "merged-"
+# Per load the largest surrogate key of each table, so that a new load need not read all rows for it.
+KEY_LOG = "highest_keys"
+KEY_LOG_SCHEMA = "table_name string, highest_key bigint"
+
+
+def surrogate_key(name: str) -> str:
+    """The surrogate key column of a warehouse table, its first."""
+    return warehouse_schema(name).fieldNames()[0]
 
 
 class Warehouse:
@@ -40,23 +58,89 @@ class Warehouse:
         self.spark = spark
         self.location = location
         self.base = dict(base or {})
+        self._base_highest: dict[str, int] = {}
 
     # -- reading ---------------------------------------------------------
-    def _path_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(conf).exists(p))
+    def _hadoop_path(self, *parts: str):
+        """(file system, path) of a place below the warehouse folder."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(os.path.join(self._require_location(), *parts))
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+    def _names(self, *parts: str) -> list[str]:
+        """Names of what lies in a folder; none when it is absent."""
+        fs, path = self._hadoop_path(*parts)
+        return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+
+    def _path_exists(self, *parts: str) -> bool:
+        fs, path = self._hadoop_path(*parts)
+        return bool(fs.exists(path))
+
+    def replaced_loads(self) -> set[str]:
+        """Loads whose rows a merged load holds now."""
+        found: set[str] = set()
+        for name in self._names("_merges"):
+            if name.startswith(MERGED):
+                fs, path = self._hadoop_path("_merges", name)
+                stream = fs.open(path)
+                try:
+                    text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                finally:
+                    stream.close()
+                found.update(text.splitlines())
+        return found
+
+    def finished_loads(self, name: str) -> list[str]:
+        """The loads that make up a table: neither replaced by a merge nor left by one that was stopped."""
+        ids = [n.removeprefix(f"{LOAD_COLUMN}=") for n in self._names(name) if n.startswith(f"{LOAD_COLUMN}=")]
+        if not ids:
+            return []
+        merges, replaced = set(self._names("_merges")), self.replaced_loads()
+        return sorted(i for i in ids if i not in replaced and (not i.startswith(MERGED) or i in merges))
+
+    def _read_loads(self, name: str, loads: list[str], schema: T.StructType) -> DataFrame:
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self.side_path(name, i) for i in loads])
 
-    def _loaded(self, name: str) -> DataFrame | None:
-        if self.location is None:
-            return None
-        if not self._path_exists(os.path.join(self.location, name)):
+    def rows_of_load(self, name: str, load_id: str) -> DataFrame:
+        """What one load wrote to a table."""
+        return self._read_loads(name, [load_id], warehouse_schema(name))
+
+    def _loaded(self, name: str, exclude_load: str | None = None) -> DataFrame | None:
+        if self.location is None or not self._path_exists(name):
             return None
-        schema = T.StructType(
-            warehouse_schema(name).fields + [T.StructField(LOAD_COLUMN, T.StringType(), True)]
-        )
-        return self.spark.read.schema(schema).parquet(os.path.join(self.location, name))
+        loads = [i for i in self.finished_loads(name) if i != exclude_load]
+        return self._read_loads(name, loads, warehouse_schema(name))
+
+    def highest_keys(self, exclude_load: str | None = None) -> dict[str, int]:
+        """The largest surrogate key in use per table, 0 for an empty one.
+
+        Comes from the key log; only rows of loads without an entry there are read.
+        """
+        def highest(rows: DataFrame, name: str) -> int:
+            return rows.agg(F.max(surrogate_key(name))).first()[0] or 0
+
+        for name in self.base.keys() - self._base_highest.keys():
+            self._base_highest[name] = highest(self.base[name], name)
+        found = {name: self._base_highest.get(name, 0) for name in WAREHOUSE_TABLES}
+        if self.location is None:
+            return found
+        logged = [i for i in self.finished_loads(KEY_LOG) if i != exclude_load]
+        present = {name: set(self.finished_loads(name)) - {exclude_load} for name in WAREHOUSE_TABLES}
+        logged = [i for i in logged if i in present[FACT_TABLE]]
+        log = self._read_loads(KEY_LOG, logged, T._parse_datatype_string(KEY_LOG_SCHEMA))
+        for row in log.groupBy("table_name").agg(F.max("highest_key").alias("highest_key")).collect():
+            found[row.table_name] = max(found[row.table_name], row.highest_key)
+        for name, loads in present.items():
+            others = sorted(loads - set(logged) - {CREATED})
+            if others:
+                found[name] = max(found[name], highest(self._read_loads(name, others, warehouse_schema(name)), name))
+        return found
+
+    def log_keys(self, highest: Mapping[str, int], load_id: str) -> None:
+        """Keep the largest surrogate keys after a load."""
+        self.write_side_table(KEY_LOG, self.spark.createDataFrame(list(highest.items()), KEY_LOG_SCHEMA).coalesce(1), load_id)
 
     def table(self, name: str, exclude_load: str | None = None) -> DataFrame:
         """All rows of one table, stored and loaded, without the load column.
@@ -68,11 +152,9 @@ class Warehouse:
         parts: list[DataFrame] = []
         if name in self.base:
             parts.append(self.base[name].select(*schema.fieldNames()))
-        loaded = self._loaded(name)
+        loaded = self._loaded(name, exclude_load)
         if loaded is not None:
-            if exclude_load is not None:
-                loaded = loaded.filter(F.col(LOAD_COLUMN) != F.lit(exclude_load))
-            parts.append(loaded.select(*schema.fieldNames()))
+            parts.append(loaded)
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -85,7 +167,7 @@ class Warehouse:
         loaded = self._loaded(name)
         if loaded is None:
             return self.spark.createDataFrame([], warehouse_schema(name))
-        return loaded.select(*warehouse_schema(name).fieldNames())
+        return loaded
 
     def tables(self, exclude_load: str | None = None) -> dict[str, DataFrame]:
         return {n: self.table(n, exclude_load) for n in WAREHOUSE_TABLES}
@@ -103,12 +185,21 @@ class Warehouse:
             raise ValueError("this warehouse has no location to write to")
         return self.location
 
+    @contextmanager
+    def staging(self, load_id: str) -> Iterator[str]:
+        """A new folder for one load's intermediate tables, gone when the load is over."""
+        fs, path = self._hadoop_path("_staging", f"{load_id}-{uuid.uuid4().hex}")
+        try:
+            yield path.toString()
+        finally:
+            fs.delete(path, True)
+
     def create_missing_tables(self) -> list[str]:
         """Create an empty table for each of the nine that does not exist yet."""
         missing = [name for name in WAREHOUSE_TABLES if not self.exists(name)]
 
         def create(name: str) -> None:
-            self.write_load(name, self.spark.createDataFrame([], warehouse_schema(name)), "created")
+            self.write_load(name, self.spark.createDataFrame([], warehouse_schema(name)), CREATED)
 
         with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
             list(pool.map(create, missing))
@@ -130,11 +221,49 @@ class Warehouse:
         stored before (``base``) are no longer read.
         """
         def drop(name: str) -> None:
-            self.write_table(name, self.spark.createDataFrame([], warehouse_schema(name)), "created")
+            self.write_table(name, self.spark.createDataFrame([], warehouse_schema(name)), CREATED)
 
         with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
             list(pool.map(drop, WAREHOUSE_TABLES))
-        self.base = {}
+        self.base, self._base_highest = {}, {}
+
+    def file_counts(self) -> dict[str, int]:
+        """The number of data files that make up each table."""
+        return {name: len(self.table(name).inputFiles()) for name in WAREHOUSE_TABLES}
+
+    def merge_loads(self, file_bytes: int = 256_000_000) -> str | None:
+        """Merge the files of all finished loads, table by table, into files of about ``file_bytes``.
+
+        No row changes. Run it between micro-batches, not beside one. Returns the merged
+        load's id, or None when there is nothing to merge. A merge that was stopped before its
+        end changes nothing.
+        """
+        loads = {name: self.finished_loads(name) for name in WAREHOUSE_TABLES}
+        replaced = sorted(set().union(*loads.values()))
+        if len(replaced) < 2:
+            return None
+        merged = MERGED + uuid.uuid4().hex
+
+        def merge(name: str) -> None:
+            if loads[name]:
+                sizes = [fs.getContentSummary(path).getLength()
+                         for fs, path in (self._hadoop_path(name, f"{LOAD_COLUMN}={i}") for i in loads[name])]
+                rows = self._read_loads(name, loads[name], warehouse_schema(name))
+                self.write_load(name, rows.coalesce(-(-sum(sizes) // file_bytes) or 1), merged)
+
+        with ThreadPoolExecutor(max_workers=len(WAREHOUSE_TABLES)) as pool:
+            list(pool.map(merge, WAREHOUSE_TABLES))
+        self.log_keys(self.highest_keys(), merged)
+        # The list is written under another name first, since a rename shows it whole or not at all.
+        fs, draft = self._hadoop_path("_merges", f"draft-{merged}")
+        stream = fs.create(draft)
+        try:
+            stream.write(bytearray("\n".join(replaced).encode()))
+        finally:
+            stream.close()
+        if not fs.rename(draft, self._hadoop_path("_merges", merged)[1]):
+            raise OSError(f"could not finish the merge {merged}")
+        return merged
 
     def side_path(self, name: str, load_id: str) -> str:
         return os.path.join(self._require_location(), name, f"{LOAD_COLUMN}={load_id}")
@@ -145,7 +274,7 @@ class Warehouse:
 
     def side_table(self, name: str) -> DataFrame | None:
         """All loads of a side table, with their load column; None when absent."""
-        if self.location is None or not self._path_exists(os.path.join(self.location, name)):
+        if self.location is None or not self._path_exists(name):
             return None
         return self.spark.read.parquet(os.path.join(self.location, name))
 

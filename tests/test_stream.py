@@ -4,12 +4,13 @@ import os
 from pyspark.sql import functions as F
 
 from quaystar.functions.cleaning import conform
-from quaystar.functions.schema import DIMENSION_TABLES, FACT_TABLE
+from quaystar.functions.schema import DIMENSION_TABLES, FACT_TABLE, warehouse_schema
+from quaystar.operators.dimensions import named_members
 from quaystar.plans import batch
 from quaystar.sources.events import encode_events, read_events
 from quaystar.sources.warehouse import Warehouse
 from quaystar.streaming.decode import decode_events
-from quaystar.streaming.load import load_stream, stream_progress, stream_rejects
+from quaystar.streaming.load import load_stream, process_micro_batch, stream_progress, stream_rejects
 from tests.conftest import sheet_rows
 
 ROWS = [
@@ -62,6 +63,46 @@ def test_batch_equals_stream_in_micro_batches(spark, scratch):
     assert sum(r.rejects for r in progress) == 1
 
 
+def test_merged_loads_keep_every_row_and_the_stream_goes_on(spark, scratch):
+    topic, ckpt = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    _publish(spark, ROWS, topic, [{1, 2}, {3, 4}])
+    _stream(spark, wh, topic, ckpt)
+    facts = sorted(wh.table(FACT_TABLE).collect(), key=lambda r: r.fact_key)
+    before, names, highest = wh.file_counts(), _natural(wh), wh.highest_keys()
+    assert highest[FACT_TABLE] == max(r.fact_key for r in facts)
+    wh.merge_loads()
+    after = wh.file_counts()
+    assert all(after[t] <= before[t] for t in before) and after[FACT_TABLE] < before[FACT_TABLE]
+    assert sorted(wh.table(FACT_TABLE).collect(), key=lambda r: r.fact_key) == facts
+    assert _natural(wh) == names and wh.highest_keys() == highest
+    assert wh.merge_loads() is None
+    # A replay of a merged micro-batch changes nothing; later messages get new keys.
+    replayed = spark.read.parquet(os.path.join(topic, "batch=000")).select("partition", "offset", "value")
+    process_micro_batch(wh, replayed, 0, "s")
+    assert _natural(wh) == names
+    _publish(spark, [{}] * 4 + ROWS[4:], os.path.join(scratch, "more"), [{5, 6}])
+    later = spark.read.parquet(os.path.join(scratch, "more")).select("partition", "offset", "value")
+    process_micro_batch(wh, later, 7, "s")
+    keys = sorted(r.fact_key for r in wh.table(FACT_TABLE).collect())
+    assert keys == list(range(1, len(facts) + 3))
+    assert not os.listdir(os.path.join(scratch, "wh", "_staging"))
+
+
+def test_named_members_finds_calls_by_key_and_by_id(spark, scratch):
+    path = os.path.join(scratch, "rec")
+    conform(sheet_rows(spark, ROWS)).write.parquet(path)
+    stored = {t: spark.createDataFrame([], warehouse_schema(t)) for t in DIMENSION_TABLES}
+    calls = spark.range(200_000).select(
+        F.col("id").alias("call_key"), F.concat(F.lit("C"), F.col("id") + 1).alias("call_id"),
+        F.lit(True).alias("is_specific_call"), F.lit("Import").alias("call_type"))
+    calls.write.parquet(os.path.join(scratch, "calls"))
+    stored["dim_call"] = spark.read.parquet(os.path.join(scratch, "calls"))
+    found = named_members(spark.read.parquet(path), stored)["dim_call"]
+    # Calls 100 to 104 by key, and those that hold the call ids C101, C103 and C104.
+    assert {r.call_key for r in found.collect()} == {100, 101, 102, 103, 104}
+
+
 def test_replayed_micro_batch_changes_nothing(spark, scratch):
     topic = os.path.join(scratch, "topic")
     _publish(spark, ROWS, topic, [{1, 2, 3}, {4, 5, 6}])
