@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.common import SPACES, saved, text_of, without
+from quaystar.llm.common import SPACES, kept_rows, row_key, saved, text_of
 
 # After 512 characters a chunk ends behind the next space that follows one of these letters,
 # so equal passages are cut alike wherever they stand; 8192 characters end it in any case.
@@ -36,31 +36,34 @@ def recipes(docs: DataFrame, bits: int = 64) -> DataFrame:
 
 
 def exact_copies(docs: DataFrame, bits: int = 64) -> DataFrame:
-    """One row per document: the document that stays for its text, the number of equal texts, and kept.
+    """One row per document: the doc_id that stays for its text, the number of equal texts, and kept.
 
     Texts are equal when they are identical after each run of white space becomes one space. The
     chunk store moves each different chunk once and shows whether an identifier stands for two
     different chunks. Documents are then compared by their short recipes; only those that use
     such a disputed identifier are compared by the digest of their whole text as well.
 
-    ``docs`` needs doc_id and text. A null text is empty, and all empty texts are equal. Rows that
-    repeat a doc_id with the same text share its verdict. A row without a doc_id is kept. An empty
-    table gives an empty result. ``bits`` is the length of the identifiers.
+    ``docs`` needs doc_id and text. A null text is empty, and all empty texts are equal. Exactly one
+    row of each text is kept, also where rows repeat a doc_id; one without a doc_id only stays if
+    all rows of its text have none. An empty table gives an empty result. ``bits`` is the length of
+    the identifiers.
     """
     disputed = (chunk_store(docs, bits).groupBy("chunk_id").agg(F.count("*").alias("n")).filter("n > 1")
                 .agg(F.collect_list("chunk_id").alias("ids")))
     listed = recipes(docs, bits).withColumn(
         "_whole", F.when(F.arrays_overlap("recipe", disputed.scalar()), F.col("text_sha256")).otherwise(F.lit("")))
-    listed = saved(listed, "recipes")
-    groups = (listed.groupBy("recipe", "_whole").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    listed = saved(listed.withColumn("_row", F.monotonically_increasing_id()), "recipes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    groups = (listed.groupBy("recipe", "_whole").agg(first.alias("_keep"), F.count("*").alias("group_size"))
               .filter("group_size > 1"))
     groups = saved(groups, "copies").withColumnsRenamed({"recipe": "_recipe", "_whole": "_digest"})
     out = listed.join(groups, (F.col("recipe") == F.col("_recipe")) & (F.col("_whole") == F.col("_digest")), "left")
-    keep = F.coalesce("keep_id", "doc_id")
-    return out.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                      F.coalesce(F.col("doc_id") == keep, F.lit(True)).alias("kept"), "text_sha256")
+    return out.select("doc_id", F.coalesce("_keep.doc_id", "doc_id").alias("keep_id"),
+                      F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                      F.coalesce(F.col("_row") == F.col("_keep._row"), F.lit(True)).alias("kept"), "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, bits: int = 64) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return without(docs, exact_copies(docs, bits).filter("not kept"))
+    """One document of each text, with all its columns."""
+    verdicts = exact_copies(docs, bits).select(row_key(F.col("text_sha256")).alias("row_key"), "kept")
+    return kept_rows(docs, row_key(F.sha2(normal_text(text_of("text")), 256)), verdicts)

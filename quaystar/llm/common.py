@@ -31,10 +31,22 @@ def with_text(docs: DataFrame, text: Column) -> list[Column]:
     return [(text if name == "text" else F.col("row").getField(name)).alias(name) for name in docs.columns]
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in ``dropped``; those without a doc_id stay."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return as_rows(docs).join(ids, F.col("row.doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
+def row_key(digest: Column) -> Column:
+    """What tells rows apart: the doc_id, if there is one, and the digest of the text."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), digest)
+
+
+def kept_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay by ``verdicts``, which has a row_key and kept for each of them.
+
+    Rows with the same key are alike, so where only one of them stays, it may be any.
+    """
+    judged = verdicts.groupBy("row_key").agg(F.count("*").alias("n"), F.count_if("kept").alias("n_kept"))
+    judged = saved(judged.filter("n_kept < n"), "dropped")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    whole = rows.join(judged, "row_key", "left_anti").select("row")
+    single = rows.join(judged.filter("n_kept > 0"), "row_key", "left_semi").groupBy("row_key").agg(F.first("row").alias("row"))
+    return whole.union(single.select("row")).select("row.*")
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:

@@ -10,10 +10,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaystar.llm.common import saved, without
+from quaystar.llm.common import kept_rows, row_key, saved, text_of
 from quaystar.llm.encoding import slices
 
 # A signature has 11 chunks of 6 symbols of 16 bits. If two differ in at most 21 symbols, some chunk
@@ -112,7 +112,7 @@ def chunk_keys(symbols: np.ndarray) -> np.ndarray:
 
 
 def signed_documents(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, signature): digest is equal for equal shingle sets, null for empty ones."""
+    """(doc_id, row_key, n_shingles, digest, signature): digest is equal for equal shingle sets, null for empty ones."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch.column("text")):
@@ -120,16 +120,21 @@ def signed_documents(docs: DataFrame, words: int) -> DataFrame:
                 filled = [s for s in sets if len(s)]
                 rows = zip(signatures(filled), parities(filled)) if filled else iter(())
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column("doc_id").slice(first, len(texts)), batch.column("row_key").slice(first, len(texts)),
+                    pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                     pa.array([b"".join(x.tobytes() for x in next(rows)) if len(s) else None for s in sets], pa.binary()),
-                ], names=["doc_id", "n_shingles", "digest", "signature"])
+                ], names=["doc_id", "row_key", "n_shingles", "digest", "signature"])
 
-    return _texts(docs).mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature binary")
+    return _texts(docs).mapInArrow(sign, "doc_id long, row_key string, n_shingles long, digest binary, signature binary")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("row_key"), F.col("text").cast("string").alias("text"))
+
+
+def _text_key() -> Column:
+    return row_key(F.sha2(text_of("text"), 256))
 
 
 def _keys(classes: DataFrame) -> DataFrame:
@@ -144,15 +149,15 @@ def _keys(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature").mapInArrow(keys, "id long, key long")
 
 
-def _full_sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of the documents named in column ``id`` of ``needed``."""
+def _full_sets(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """(id, shingles) of the classes, each from the text of its first document."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 sets = [s.view(np.int64) for s in shingle_sets(texts, words)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(texts)), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
-    texts = _texts(docs).join(needed.select(F.col("id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left_semi")
+    texts = _texts(docs).join(classes.select("id", F.col("first.row_key").alias("row_key")), "row_key").select("id", "text")
     return texts.mapInArrow(full_sets, "id long, shingles array<bigint>").dropDuplicates(["id"])
 
 
@@ -254,21 +259,27 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     compared with three hubs of that key; what this links needs no further comparison, all other
     pairs of a key are compared by signature, and every link is confirmed on the full sets.
 
-    ``docs`` needs doc_id and text. Texts without words, null ones too, link with nothing. Rows
-    that repeat a doc_id must repeat its text. A row without a doc_id is kept and has no
-    component. An empty table gives an empty result.
+    ``docs`` needs doc_id and text. Texts without words, null ones too, link with nothing. Exactly
+    one row of each group is kept, also where rows repeat a doc_id, with the same text or another;
+    one without a doc_id only stays if the whole group has none. An empty table gives an empty result.
     """
-    signed = saved(signed_documents(docs, words), "signatures")
-    classes = saved(
-        signed.filter("digest is not null and doc_id is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "classes")
+    return _judged(docs, words, percent).drop("row_key")
+
+
+def _judged(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``near_copies`` with their row_key."""
+    signed = saved(signed_documents(docs, words).withColumn("_row", F.monotonically_increasing_id()), "signatures")
+    first_row = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "_row"))
+    classes = signed.filter("digest is not null").groupBy("digest").agg(
+        first_row.alias("first"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
+    classes = saved(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
     keys = _keys(classes)
     least = [(F.min(F.col("id").bitwiseXOR(F.lit(mask)))).bitwiseXOR(F.lit(mask)) for mask in HUB_MASKS]
     hubs = saved(keys.groupBy("key").agg(F.array(*least).alias("hubs"), F.count("*").alias("n")).filter("n > 1"), "hubs")
     shared = saved(keys.join(hubs, "key"), "shared")
     stars = shared.select("id", F.explode("hubs").alias("hub")).filter("id != hub")
     stars = stars.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    sets = saved(_full_sets(docs, shared, words), "sets")
+    sets = saved(_full_sets(docs, classes.join(shared, "id", "left_semi"), words), "sets")
     links = _confirmed(saved(_near(stars, classes, percent), "pairs"), sets, percent)
     first = saved(connected_components(links), "labels")
 
@@ -280,14 +291,16 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     rest = _confirmed(saved(_across(members, percent), "pairs"), sets, percent)
     linked = saved(connected_components(first.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest)), "components")
 
-    groups = classes.select("digest", "id").join(linked, "id", "left")
-    groups = saved(groups.select(F.col("digest").alias("_digest"), F.coalesce("component", "id").alias("_component")), "groups")
+    groups = classes.join(linked, "id", "left").select("digest", "first", F.coalesce("component", "id").alias("component"))
+    # As a table of its own it leaves a large group free to be split over tasks in the join.
+    keepers = saved(groups.groupBy(F.col("component").alias("_component")).agg(F.min("first").alias("_keep")), "keepers")
+    groups = groups.join(keepers, F.col("component") == F.col("_component"))
+    groups = saved(groups.select(F.col("digest").alias("_digest"), "_keep"), "groups")
     out = signed.join(groups, signed.digest == F.col("_digest"), "left")
-    component = F.coalesce("_component", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"),
-                      F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    return out.select("doc_id", "row_key", "n_shingles", F.coalesce("_keep.doc_id", "doc_id").alias("component_id"),
+                      F.coalesce(F.col("_row") == F.col("_keep._row"), F.lit(True)).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents that stay, one of each group, with all their columns."""
-    return without(docs, near_copies(docs, words, percent).filter("not kept"))
+    return kept_rows(docs, _text_key(), _judged(docs, words, percent))

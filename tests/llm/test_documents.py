@@ -114,13 +114,14 @@ def test_exact_copies_match_plain_grouping(docs, rows, bits):
     groups = {}
     for doc_id, text, *_ in rows:
         groups.setdefault(re.sub("[\x20\x09-\x0D]+", " ", text or ""), []).append(doc_id)
-    want = {}
+    want = []
     for text, ids in groups.items():
         keep = min((i for i in ids if i is not None), default=None)
-        want |= {i: (keep, len(ids), i is None or i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids}
-    got = exact_copies(docs, bits).collect()
-    assert len(got) == len(rows)
-    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got} == want
+        # Of rows that repeat the doc_id that stays, one is kept.
+        first = ids.index(keep)
+        want += [(i, keep, len(ids), k == first, hashlib.sha256(text.encode()).hexdigest()) for k, i in enumerate(ids)]
+    got = [(r.doc_id, r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_copies(docs, bits).collect()]
+    assert Counter(got) == Counter(want)
 
 
 def test_near_copies_match_all_pairs(docs, rows):
@@ -135,8 +136,21 @@ def test_near_copies_match_all_pairs(docs, rows):
             for b, y in known.items():
                 if x and y and 100 * len(x & y) >= 80 * len(x | y):
                     component[a] = component[b] = min(component[a], component[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies(docs).collect() if r.doc_id is not None}
-    assert got == {i: (len(s), component[i], component[i] == i) for i, s in known.items()}
+    got = Counter((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_copies(docs).collect() if r.doc_id is not None)
+    want = Counter((i, len(s), component[i], component[i] == i) for i, s in known.items())
+    # The row that repeats a doc_id is a copy of the first one.
+    again = rows[25][0]
+    want[again, len(known[again]), component[again], False] += 1
+    assert got == want
+
+
+@pytest.mark.parametrize("drop", [drop_exact_copies, drop_near_copies])
+def test_one_row_of_each_text_stays(spark, drop):
+    """Rows ingested twice, a doc_id that two texts share, and copies without a doc_id."""
+    a, b, c, d = (prose(i, 80) for i in range(50, 54))
+    made = [(1, a), (1, a), (1, a), (2, b), (3, b), (3, c), (None, a), (None, d), (None, d)]
+    kept = drop(spark.createDataFrame(made, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (2, b), (3, c), (None, d)])
 
 
 def test_near_copies_of_a_large_group_with_bridges(spark):
