@@ -85,29 +85,31 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lines(measured: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+def frequent_lines(measured: DataFrame, min_documents: int, min_share: float, enough_documents: int) -> DataFrame:
     """(host, line, n_documents) of the lines over the limits.
 
-    Equal texts count as one document, so a document that is copied many times does
-    not turn its own lines into boilerplate. The first grouping spreads a line that
+    Equal texts count as one document, in the host's size too, so a document that is copied many
+    times neither turns its own lines into boilerplate nor hides that of others. The first grouping spreads a line that
     most documents have over all tasks; the second only adds up partial counts.
     """
     once = (measured.select("host", "text_key", F.explode("lines.line").alias("line"))
             .groupBy("host", "line", "text_key").agg(F.lit(1).alias("one")))
     counts = once.groupBy("host", "line").agg(F.count("*").alias("n_documents"))
     counts = counts.filter(F.col("n_documents") >= min_documents)
-    hosts = measured.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("_size"))
+    texts = measured.select(F.col("host").alias("_host"), "text_key").distinct()
+    hosts = texts.groupBy("_host").agg(F.count("*").alias("_size"))
     return (counts.join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-            .filter(F.col("n_documents") >= min_share * F.col("_size"))
+            .filter(F.col("n_documents") >= F.least(min_share * F.col("_size"), F.lit(enough_documents)))
             .select("host", "line", "n_documents"))
 
 
 def line_verdicts(docs: DataFrame, min_documents: int = 20, min_share: float = 0.1,
-                  min_left: float = 0.5, min_words: int = 50) -> DataFrame:
+                  min_left: float = 0.5, min_words: int = 50, enough_documents: int = 40) -> DataFrame:
     """One row per document: its measures, the lines its host repeats too often, and the verdict.
 
     A line is removed when at least ``min_documents`` different texts of its host and at
-    least ``min_share`` of the host's documents have it. A document is depleted, and not
+    least ``min_share`` of all its different texts have it; ``enough_documents`` texts are enough on
+    a host of any size. A document is depleted, and not
     kept, when under ``min_words`` words or under ``min_left`` of its words are left.
     Documents that fail the base rules (under 50 words, or over half of the words in
     repeated three-word windows) are not kept either.
@@ -117,7 +119,7 @@ def line_verdicts(docs: DataFrame, min_documents: int = 20, min_share: float = 0
     table gives an empty result.
     """
     measured = saved(measure_documents(docs), "lines")
-    frequent = frequent_lines(measured, min_documents, min_share).select(
+    frequent = frequent_lines(measured, min_documents, min_share, enough_documents).select(
         F.col("host").alias("_host"), F.col("line").alias("_line"))
     found = measured.select("row_key", "host", F.explode("lines.line").alias("line"))
     found = (found.join(frequent, (found.line == F.col("_line")) & found.host.eqNullSafe(F.col("_host")), "left_semi")

@@ -83,6 +83,17 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     assert 40 not in kept and len(kept) == 61
 
 
+def test_copies_and_large_hosts_do_not_hide_repeated_lines(spark):
+    notice = "All rights reserved by the people of this page"
+    own = [prose(i, 70).replace("\n", " ") for i in range(600)]
+    made = [(i, f"{own[i]}\n{notice}", "copied") for i in range(30)] + [(1000 + i, own[30], "copied") for i in range(400)]
+    made += [(2000 + i, f"{own[i]}\n{notice}" if i < 45 else own[i], "large") for i in range(600)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    kept = apply_line_rules(docs).collect()
+    assert {"copied", "large"} == {r.source for r in kept}
+    assert not [r.doc_id for r in kept if notice in r.text]
+
+
 def test_mix_reaches_each_target_exactly(docs, rows):
     got = mix_sources(docs).collect()
     assert len(got) == len(rows)
