@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quaystar.llm.common import SPACES, as_rows, saved, text_of, with_text, words_of
+from quaystar.llm.common import SPACES, row_key, saved, text_of, with_text, words_of
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -42,7 +42,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
                 most: float = 2.0, seed: int = 17, ranges: int = 1024) -> DataFrame:
     """One row per document: how many of its words the mix takes, repeats counted.
 
-    Each document gets a random key from its id and the seed. Within a source, the documents in
+    Each document gets a random key from its id, or its text if it has none, and the seed. Within a source, the documents in
     key order are taken until the budget is exact: whole epochs first, then a last epoch that
     ends inside one document. Keys are cut into ``ranges`` even ranges, so a source with most of
     the rows is sorted by many tasks, and sums over ranges give each range's starting point.
@@ -51,9 +51,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     rows that share a doc_id are taken in a fixed order, and an empty table gives an empty result.
     Columns: doc_id, source, size, source_size, target, taken.
     """
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    sized = saved(docs.select(
-        "doc_id", "source", F.size(words_of(text_of("text"))).cast("long").alias("size"),
+    return _takes(docs, weights, share, most, seed, ranges).drop("row_key")
+
+
+def _source_key() -> Column:
+    """Equal for rows that agree in doc_id, text and source."""
+    return F.concat_ws(":", row_key(F.sha2(text_of("text"), 256)), F.col("source"))
+
+
+def _takes(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
+           most: float = 2.0, seed: int = 17, ranges: int = 1024) -> DataFrame:
+    """The rows of ``mix_sources`` with their row_key."""
+    keyed = docs.select("doc_id", "source", "text", _source_key().alias("row_key"))
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "row_key")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    sized = saved(keyed.select(
+        "doc_id", "source", "row_key", F.size(words_of(text_of("text"))).cast("long").alias("size"),
         key.alias("_key"), F.pmod(F.shiftright(key, 40), F.lit(ranges)).cast("int").alias("_range"),
     ), "sizes")
     by_range = sized.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
@@ -64,14 +76,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
     starts = starts.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
         F.col("source").alias("_source"), F.col("_range").alias("_at"), "_start", "source_size", "target")
-    within = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size", "row_key").rowsBetween(Window.unboundedPreceding, -1)
     df = sized.withColumn("_before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     df = df.join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_at")))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
     rest = budget - epochs * F.col("source_size") - F.col("_start") - F.col("_before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return df.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return df.select("doc_id", "row_key", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -85,10 +97,14 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
 
     All columns of ``docs``. Documents without words are never taken. Takes the options of ``mix_sources``.
     """
-    takes = mix_sources(docs, **options).filter("taken > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max(F.struct("taken", "size")).alias("take"))
+    takes = _takes(docs, **options).groupBy("row_key").agg(
+        F.sum("taken").alias("taken"), F.max("size").alias("size"), F.count("*").alias("n"))
+    takes = saved(takes.filter("taken > 0").select("row_key", F.struct("taken", "size").alias("take"), "n"), "takes")
+    rows = docs.select(F.struct("*").alias("row"), _source_key().alias("row_key"))
+    # Rows with the same key are alike, so one of them stands for what is taken of all.
+    repeated = rows.join(takes.filter("n > 1"), "row_key").groupBy("row_key").agg(F.first("row").alias("row"), F.first("take").alias("take"))
+    out = rows.join(takes.filter("n = 1"), "row_key").select("row", "take").union(repeated.select("row", "take"))
     size, taken, text = F.col("take.size"), F.col("take.taken"), F.col("row.text")
-    out = as_rows(docs).join(takes, F.col("row.doc_id") == F.col("taken_id"))
     copies = F.transform(F.sequence(F.lit(1), F.ceil(taken / size)), lambda i: F.least(size, taken - (i - 1) * size))
     out = out.select("row", "take", F.explode(copies).alias("words"))
     return out.select(*with_text(docs, F.when(F.col("words") < size, first_words(text, F.col("words").cast("int"))).otherwise(text)))

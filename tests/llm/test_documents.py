@@ -120,6 +120,20 @@ def test_mixed_texts_have_the_taken_words(spark):
     assert texts == {i: n for i, n in taken.items() if n}
 
 
+def test_mix_takes_rows_without_an_id_and_repeated_rows(spark):
+    made = [(None if i % 3 == 0 else i // 2, prose(i, 30 + i), f"s{i % 2}") for i in range(24)]
+    made += [made[0], made[1], made[1]]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    want, got = Counter(), Counter()
+    for row in mix_sources(docs).collect():
+        want[row.source, row.doc_id] += row.taken
+    for row in mixed_documents(docs).collect():
+        got[row.source, row.doc_id] += len(WORD.findall(row.text))
+    assert got == +want and got["s0", None] > 0
+    packed = pack_documents(mixed_documents(docs), vocabulary())
+    assert packed.filter("doc_id is null").count() > 0
+
+
 @pytest.mark.parametrize("bits", [64, 3])
 def test_exact_copies_match_plain_grouping(docs, rows, bits):
     groups = {}
