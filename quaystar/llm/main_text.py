@@ -28,6 +28,10 @@ FURNITURE_NAMES = {
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Whole names that mark the container of the page's content.
+CONTENT_NAMES = {"main", "content", "article", "post", "entry", "story", "main-content", "article-body", "article-content", "post-body",
+                 "post-content", "entry-content", "story-body"}
+TABLE_PARTS = {"tbody", "thead", "tfoot", "tr"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -40,17 +44,27 @@ def is_furniture(tag: str, attributes: str) -> bool:
                for found in NAMES.findall(attributes) for part in NAME_PARTS.findall("".join(found)))
 
 
+def content_rank(tag: str, attributes: str) -> int:
+    """3 for an article, 2 for the page's main element, 1 for a container named as content, else 0."""
+    if tag in ("article", "main"):
+        return 3 if tag == "article" else 2
+    if not attributes or tag in ("html", "body"):
+        return 0
+    return int(any(name.lower() in CONTENT_NAMES for found in NAMES.findall(attributes) for name in "".join(found).split()))
+
+
 def main_text(page: str) -> str:
     """The page's article as one line per block of text.
 
     Every block of text gives points for its length and its commas to its container, half of them
-    to the next one and so on, less the share of its text that is links. The container with the
-    most points is kept whole, with those of its siblings that have at least a fifth of its
-    points; menus, headers, footers, sidebars, forms, notices, adverts and comments are left
+    to the next one and so on, less the share of its text that is links. From the container with
+    the most points the article, main element or content container around it is taken, if there
+    is one. It is kept whole, with the text that stands directly beside it and those of its
+    sibling containers that have at least a fifth of its points; menus, headers, footers, sidebars, forms, notices, adverts and comments are left
     out everywhere. Unclosed and stray tags are tolerated.
     """
     # Containers by number: tag, parent, and whether it or one around it is furniture.
-    tags, parents, left_out, points = ["html"], [-1], [False], [0.0]
+    tags, parents, left_out, points, ranks = ["html"], [-1], [False], [0.0], [0]
     at, blocks, parts = 0, [], []
     linked, in_link, block_out = 0, False, ""
 
@@ -59,7 +73,7 @@ def main_text(page: str) -> str:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text and not left_out[at] and not block_out:
-                blocks.append((at, text))
+                blocks.append((at, text, 2 * linked > len(text)))
                 worth = (1 + text.count(",") + min(len(text) / 100, 10)) * max(0.0, 1 - linked / max(1, len(text)))
                 node = at
                 while node >= 0 and worth > 0.01:
@@ -99,6 +113,7 @@ def main_text(page: str) -> str:
                 parents.append(at)
                 left_out.append(left_out[at] or is_furniture(tag, found[3]))
                 points.append(0.0)
+                ranks.append(content_rank(tag, found[3]))
                 at = len(tags) - 1
             else:
                 node = at
@@ -110,10 +125,18 @@ def main_text(page: str) -> str:
     if not blocks:
         return ""
     best = max(range(len(tags)), key=points.__getitem__)
-    kept = [n == best or (parents[n] == parents[best] and n > 0 and points[n] >= 0.2 * points[best]) for n in range(len(tags))]
+    while tags[best] in TABLE_PARTS:
+        best = parents[best]
+    node = top = best
+    while node >= 0:
+        if ranks[node] and ranks[node] >= ranks[top]:
+            top = node
+        node = parents[node]
+    beside = parents[top]
+    kept = [n == top or (parents[n] == beside and n > 0 and points[n] >= 0.2 * points[top]) for n in range(len(tags))]
     for n in range(1, len(tags)):
         kept[n] = kept[n] or kept[parents[n]]
-    return "\n".join(text for node, text in blocks if kept[node])
+    return "\n".join(text for node, text, links in blocks if kept[node] or (node == beside and not links))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

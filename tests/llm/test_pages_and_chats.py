@@ -22,6 +22,21 @@ def test_main_text_keeps_the_article_only():
     assert main_text("<p>a < b</p><p") == "a < b\n<p"
 
 
+def test_main_text_keeps_what_stands_around_the_longest_part():
+    title, intro, item = "A title of the page", "Some words, and more, " + "of it " * 30, "item " * 20
+    parts = {
+        "list": f"<ul>{f'<li>{item}</li>' * 10}</ul>", "quote": f"<blockquote>{f'<p>{item}</p>' * 10}</blockquote>",
+        "table": f"<table><tbody>{f'<tr><td>{item}</td></tr>' * 10}</tbody></table>",
+        "sections": f"<section><p>Short.</p></section><section>{f'<p>{item}</p>' * 10}</section>",
+    }
+    for kind, part in parts.items():
+        lines = [title, intro.strip(), *["Short."] * (kind == "sections"), *[item.strip()] * 10, "The end."]
+        for around in ("article", "main", "div class='post-content'"):
+            page = f"<body><nav>Menu</nav><{around}><h1>{title}</h1><p>{intro}</p>{part}<p>The end.</p></{around.split()[0]}><footer>Us</footer>"
+            assert main_text(page).split("\n") == lines, (kind, around)
+    assert main_text(f"<div><h1>{title}</h1>{parts['list']}<p><a href=/>Next page</a></p></div>").split("\n") == [title, *[item.strip()] * 10]
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "<div>" * 3000 + "deep, " * 30_000, None)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
