@@ -27,21 +27,39 @@ FURNITURE_NAMES = {
     "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo", "related", "search", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Whole names that mark the container of the page's content.
 CONTENT_NAMES = {"main", "content", "article", "post", "entry", "story", "main-content", "article-body", "article-content", "post-body",
                  "post-content", "entry-content", "story-body"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TABLE_PARTS = {"tbody", "thead", "tfoot", "tr"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
+def is_furniture(tag: str, attributes: str, in_content: bool = False) -> bool:
+    """Whether an element is page furniture by its tag or by a word in its class, role or id.
+
+    Ids of headings and, within the content, of sections are made from their titles, so they tell
+    nothing; other ids within the content count as whole names only.
+    """
     if tag in FURNITURE:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    return any(part.lower() in FURNITURE_NAMES
-               for found in NAMES.findall(attributes) for part in NAME_PARTS.findall("".join(found)))
+    for found in NAMES.finditer(attributes):
+        name = found[2] or found[3] or found[4] or ""
+        if found[1].lower() == "id" and (in_content or tag in HEADINGS):
+            if tag not in HEADINGS and tag != "section" and name.lower() in FURNITURE_NAMES:
+                return True
+        elif any(part.lower() in FURNITURE_NAMES for part in NAME_PARTS.findall(name)):
+            return True
+    return False
+
+
+def has_furniture_id(attributes: str) -> bool:
+    """Whether a word of the id names furniture, which within the content needs links as support."""
+    return any(part.lower() in FURNITURE_NAMES for found in NAMES.finditer(attributes) if found[1].lower() == "id"
+               for part in NAME_PARTS.findall(found[2] or found[3] or found[4] or ""))
 
 
 def content_rank(tag: str, attributes: str) -> int:
@@ -50,7 +68,17 @@ def content_rank(tag: str, attributes: str) -> int:
         return 3 if tag == "article" else 2
     if not attributes or tag in ("html", "body"):
         return 0
-    return int(any(name.lower() in CONTENT_NAMES for found in NAMES.findall(attributes) for name in "".join(found).split()))
+    return int(any(name.lower() in CONTENT_NAMES for found in NAMES.findall(attributes) for name in "".join(found[1:]).split()))
+
+
+def mostly_links(blocks: list[tuple[int, str, int]], parents: list[int]) -> set[int]:
+    """The containers with over half of their text in links."""
+    excess = [0] * len(parents)
+    for node, text, links in blocks:
+        excess[node] += 2 * links - len(text)
+    for node in range(len(parents) - 1, 0, -1):
+        excess[parents[node]] += excess[node]
+    return {node for node, more in enumerate(excess) if more > 0}
 
 
 def main_text(page: str) -> str:
@@ -65,6 +93,8 @@ def main_text(page: str) -> str:
     """
     # Containers by number: tag, parent, and whether it or one around it is furniture.
     tags, parents, left_out, points, ranks = ["html"], [-1], [False], [0.0], [0]
+    # Whether a container is in the content, and those there whose id has a word for furniture.
+    in_content, doubtful = [False], set()
     at, blocks, parts = 0, [], []
     linked, in_link, block_out = 0, False, ""
 
@@ -73,7 +103,7 @@ def main_text(page: str) -> str:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text and not left_out[at] and not block_out:
-                blocks.append((at, text, 2 * linked > len(text)))
+                blocks.append((at, text, min(linked, len(text))))
                 worth = (1 + text.count(",") + min(len(text) / 100, 10)) * max(0.0, 1 - linked / max(1, len(text)))
                 node = at
                 while node >= 0 and worth > 0.01:
@@ -104,16 +134,19 @@ def main_text(page: str) -> str:
             parts.append(" ")
         elif tag in BLOCKS:
             end_block()
-            block_out = tag if not found[1] and is_furniture(tag, found[3]) else ""
+            block_out = tag if not found[1] and is_furniture(tag, found[3], in_content[at]) else ""
         elif tag in CONTAINERS:
             end_block()
             block_out = ""
             if not found[1]:
                 tags.append(tag)
                 parents.append(at)
-                left_out.append(left_out[at] or is_furniture(tag, found[3]))
+                left_out.append(left_out[at] or is_furniture(tag, found[3], in_content[at]))
                 points.append(0.0)
                 ranks.append(content_rank(tag, found[3]))
+                if in_content[at] and found[3] and has_furniture_id(found[3]):
+                    doubtful.add(len(tags) - 1)
+                in_content.append(in_content[at] or ranks[-1] > 0)
                 at = len(tags) - 1
             else:
                 node = at
@@ -134,9 +167,10 @@ def main_text(page: str) -> str:
         node = parents[node]
     beside = parents[top]
     kept = [n == top or (parents[n] == beside and n > 0 and points[n] >= 0.2 * points[top]) for n in range(len(tags))]
+    dropped = mostly_links(blocks, parents) & doubtful if doubtful else doubtful
     for n in range(1, len(tags)):
-        kept[n] = kept[n] or kept[parents[n]]
-    return "\n".join(text for node, text, links in blocks if kept[node] or (node == beside and not links))
+        kept[n] = (kept[n] or kept[parents[n]]) and n not in dropped
+    return "\n".join(text for node, text, links in blocks if kept[node] or (node == beside and 2 * links <= len(text)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def test_main_text_keeps_what_stands_around_the_longest_part():
     assert main_text(f"<div><h1>{title}</h1>{parts['list']}<p><a href=/>Next page</a></p></div>").split("\n") == [title, *[item.strip()] * 10]
 
 
+def test_ids_made_from_titles_are_no_furniture():
+    page = """<article><h1>Title</h1><p>First, second, third.</p><h2 id="related-work">Related work</h2><p>Others.</p>
+    <section id="search-methods"><h2 id=search>Search</h2><p>We looked.</p></section><div id="social-history"><p>Long ago.</p></div>
+    <div id="related-links"><a href=/a>One more page</a></div><div id="comments"><p>Nice!</p></div><div class="share-box">Share</div></article>"""
+    assert main_text(page).split("\n") == ["Title", "First, second, third.", "Related work", "Others.", "Search", "We looked.", "Long ago."]
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "<div>" * 3000 + "deep, " * 30_000, None)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
