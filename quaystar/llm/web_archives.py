@@ -21,7 +21,7 @@ MEMBER = b"\x1f\x8b\x08"
 ARCHIVE_BYTES = 64_000_000
 WINDOW = 65_536
 RECORD_SCHEMA = ("archive string, place long, record_type string, page_id long, refers_to long, url string, "
-                 "payload binary, payload_digest string, problem string")
+                 "payload binary, payload_digest string, problem string, http_head binary")
 DIGEST_HEADER, PAGE_HEADER, REFERS_HEADER = "WARC-Payload-Digest", "X-Page-Id", "X-Refers-To-Page-Id"
 
 
@@ -64,6 +64,24 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
     return VERSION + "".join(f"{k}: {v}\r\n" for k, v in headers.items()).encode() + b"\r\n" + body + b"\r\n\r\n"
 
 
+def split_http(headers: dict[str, str], body: bytes) -> tuple[bytes | None, bytes]:
+    """(HTTP head, payload) of a record's block; the head is None if the block is no HTTP message."""
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return None, body
+    head, end, payload = body.partition(b"\r\n\r\n")
+    return head + end, payload
+
+
+def digest_fits(payload: bytes, label: str) -> bool:
+    """Whether a digest such as ``sha1:...``, in base 32 or hexadecimal, is that of the payload. Unknown kinds pass."""
+    kind, _, value = label.rpartition(":")
+    kind = kind.lower().replace("-", "") or "sha1"
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(kind, payload).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
 def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     """(headers, body, end) of the record at ``start``; ValueError if any check fails."""
     head = data.find(b"\r\n\r\n", start)
@@ -77,8 +95,8 @@ def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     end = head + 4 + int(headers["content-length"]) + 4
     if data[end - 4:end] != b"\r\n\r\n":
         raise ValueError("wrong content length")
-    digest = headers.get(DIGEST_HEADER.lower(), "").removeprefix("sha1:")
-    if digest and headers.get("warc-type") != "revisit" and digest_of(body) != digest:
+    digest = headers.get(DIGEST_HEADER.lower(), "")
+    if digest and headers.get("warc-type") != "revisit" and not digest_fits(split_http(headers, body)[1], digest):
         raise ValueError("wrong payload digest")
     return headers, body, end
 
@@ -156,9 +174,12 @@ def write_archives(pages: DataFrame, location: str, min_bytes: int = 0, archive_
     files.write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(location)
 
 
-def read_archives(spark: SparkSession, location: str) -> DataFrame:
+def read_archives(spark: SparkSession, location: str, pattern: str = "*.{txt,warc,warc.gz}") -> DataFrame:
     """Every record of the archives in a folder, and every damaged stretch with record_type ``gap``.
 
+    Archives are the files whose names fit ``pattern``: those of ``write_archives`` end in .txt. The
+    payload of an HTTP record is what follows its HTTP headers, which are in ``http_head``.
+
     A gap's ``place`` is its first byte in the archive, its payload the bytes in quarantine and
     ``problem`` the check that failed. A task holds one archive at a time.
     """
@@ -171,20 +192,21 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
                 for place, headers, body, problem in salvage(batch.column("content")[row].as_py()):
                     headers = headers or {"warc-type": "gap"}
                     get = lambda name: headers.get(name.lower())
+                    http_head, payload = split_http(headers, body)
                     rows.append((path, place, get("WARC-Type"), number(get(PAGE_HEADER)), number(get(REFERS_HEADER)), get("WARC-Target-URI"),
-                                 body, (get(DIGEST_HEADER) or "").removeprefix("sha1:") or None, problem or None))
+                                 payload, (get(DIGEST_HEADER) or "").removeprefix("sha1:") or None, problem or None, http_head))
                     if len(rows) == 1000:
                         yield _batch(rows, names)
                         rows = []
                 if rows:
                     yield _batch(rows, names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(location)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(location)
     return files.select("path", "content").mapInArrow(records, RECORD_SCHEMA)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.string(), pa.string()]
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.string(), pa.string(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
 

@@ -64,6 +64,25 @@ def test_archives_read_back(spark, scratch):
         None: (4, digest("same"), "response", None)}
 
 
+def crawled(i, digest=None):
+    """A made-up crawl record: an HTTP response, whose digest covers what follows the HTTP headers."""
+    page = f"<p>page {i}</p>".encode() * 20
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page
+    digest = digest or base64.b32encode(hashlib.sha1(page).digest()).decode()
+    head = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a/{i}\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+            f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n")
+    return head.encode() + block + b"\r\n\r\n", page
+
+
+def test_crawl_archives_are_read(spark, scratch):
+    for name, pack in (("a.warc", bytes), ("b.warc.gz", member)):
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(b"".join(pack(crawled(i)[0]) for i in range(3)))
+    got = read_archives(spark, scratch).collect()
+    assert sorted((r.record_type, r.url, bytes(r.payload)) for r in got) == sorted(("response", f"http://a/{i}", crawled(i)[1]) for i in (0, 1, 2) * 2)
+    assert all(bytes(r.http_head).startswith(b"HTTP/1.1 200") for r in got)
+
+
 def test_salvage_recovers_records_around_damage():
     """The damage is made for the test: a flipped byte, lost bytes and noise between records."""
     def record(i):
