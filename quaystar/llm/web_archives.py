@@ -20,8 +20,10 @@ VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 ARCHIVE_BYTES = 64_000_000
 WINDOW = 65_536
+CUT = "cut gzip member"
 RECORD_SCHEMA = ("archive string, place long, record_type string, page_id long, refers_to long, url string, "
                  "payload binary, payload_digest string, problem string, http_head binary")
+BLOCK_DIGEST_HEADER = "warc-block-digest"
 DIGEST_HEADER, PAGE_HEADER, REFERS_HEADER = "WARC-Payload-Digest", "X-Page-Id", "X-Refers-To-Page-Id"
 
 
@@ -39,15 +41,25 @@ def archive_of(members: list[bytes]) -> bytes:
     return b"".join(members) + member(b"")[:-1]
 
 
-def read_member(data: bytes, start: int) -> tuple[bytes, int]:
-    """(content, end) of the gzip member at ``start``; ValueError or zlib.error if it is damaged."""
+def read_member(data: bytes, start: int) -> tuple[bytes, int, str]:
+    """(content, end, problem) of the gzip member at ``start``; a damaged one as far as it can be unpacked."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
     while not unpacker.eof:
         if at >= len(data):
-            raise ValueError("cut gzip member")
-        parts.append(unpacker.decompress(data[at:at + WINDOW]))
+            return b"".join(parts), len(data), CUT
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at:at + WINDOW]))
+        except zlib.error as error:
+            # Byte by byte, the content before the error comes out too.
+            while True:
+                try:
+                    parts.append(before.decompress(data[at:at + 1]))
+                except zlib.error:
+                    return b"".join(parts), at, str(error)
+                at += 1
         at += WINDOW
-    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
+    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data), ""
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -101,40 +113,76 @@ def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     return headers, body, end
 
 
+def member_records(text: bytes, damage: str) -> Iterator[tuple[dict[str, str] | None, bytes, str]]:
+    """(headers, body, problem) of the records in a member's content, and of the stretches between with headers None.
+
+    Where the member's own check failed, a record must prove itself by a digest.
+    """
+    at = good = 0
+    problem = ""
+    while at < len(text):
+        try:
+            headers, body, end = parse_record(text, at)
+            if damage not in ("", CUT):
+                block = headers.get(BLOCK_DIGEST_HEADER, "")
+                own = headers.get(DIGEST_HEADER.lower()) and headers.get("warc-type") != "revisit"
+                if not (digest_fits(body, block) if block else own):
+                    raise ValueError(damage)
+        except ValueError as error:
+            problem = problem or str(error)
+            following = VERSION_LINE.search(text, at + 1)
+            at = following.start() if following else len(text)
+            continue
+        if good < at:
+            yield None, text[good:at], problem
+        yield headers, body, damage
+        at = good = end
+        problem = ""
+    if good < len(text):
+        yield None, text[good:], problem
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, dict[str, str] | None, bytes, str]]:
     """(place, headers, body, problem) of every record that can be read, and of every gap.
 
     At a failed check (of the gzip checksum, the record's head, its length or its digest) the reader
     looks for the next gzip member or version line that passes them all. The bytes between are one
     gap, with headers None and the bytes in quarantine as body. Padding zeros are no gap.
+
+    In a gzip member of several records, the search goes on in the unpacked content: its sound records
+    are kept, with the member's problem if it has one, and a gap there has the unpacked bytes as body
+    and the member's place.
     """
     at = good = 0
     problem = ""
     while at < len(data):
-        found = None
+        found, damage = None, ""
         try:
             if data.startswith(MEMBER, at):
-                plain, end = read_member(data, at)
-                found, place = [], 0
-                while place < len(plain):
-                    headers, body, place = parse_record(plain, place)
-                    found.append((headers, body))
+                plain, end, damage = read_member(data, at)
+                found = list(member_records(plain, damage))
+                # A lone record is not sound if its member is damaged.
+                if (damage and len(found) < 2) or (found and all(headers is None for headers, _, _ in found)):
+                    raise ValueError(damage or found[0][2])
             elif VERSION_LINE.match(data, at):
                 headers, body, end = parse_record(data, at)
-                found = [(headers, body)]
+                found = [(headers, body, "")]
             else:
                 problem = problem or "no record"
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             problem = problem or str(error)
-        if found is None:
-            starts = [x for x in (data.find(MEMBER, at + 1), data.find(b"WARC/1.", at + 1)) if x > 0]
+            found, damage = None, ""
+        if found is not None:
+            if data[good:at].strip(b"\0"):
+                yield good, None, data[good:at], problem
+            yield from ((at, *record) for record in found)
+            good, problem = end, damage
+        if found is None or damage:
+            # Unpacking may have run past the damage into the next member.
+            starts = [x for x in (data.find(MEMBER, at + 1), data.find(b"WARC/1.", end if damage else at + 1)) if x > 0]
             at = min(starts, default=len(data))
-            continue
-        if data[good:at].strip(b"\0"):
-            yield good, None, data[good:at], problem
-        yield from ((at, headers, body, "") for headers, body in found)
-        at = good = end
-        problem = ""
+        else:
+            at = end
     if data[good:].strip(b"\0"):
         yield good, None, data[good:], problem
 

@@ -102,6 +102,25 @@ def test_salvage_recovers_records_around_damage():
     assert [h is not None for _, h, _, _ in salvage(archive_of([member(record(1))]) + b"\0")] == [True]
 
 
+def test_salvage_goes_on_inside_a_member_of_many_records():
+    """The damage is made for the test: a wrong digest, a flipped checksum and a cut end."""
+    records = [crawled(i)[0] for i in range(6)]
+    wrong = crawled(2, digest="A" * 32)[0]
+    after = member(crawled(9)[0])
+    urls = lambda found: [int(h["warc-target-uri"][9:]) for _, h, _, _ in found if h]
+
+    found = list(salvage(member(b"".join([*records[:2], wrong, *records[3:]])) + after))
+    assert urls(found) == [0, 1, 3, 4, 5, 9]
+    assert [(body, problem) for _, h, body, problem in found if h is None] == [(wrong, "wrong payload digest")]
+
+    whole = member(b"".join(records))
+    flipped = whole[:-8] + bytes([whole[-8] ^ 255]) + whole[-7:]
+    assert urls(salvage(flipped + after)) == [0, 1, 2, 3, 4, 5, 9]
+    for cut in (whole[:-12], whole[:-12] + after):
+        assert urls(salvage(cut))[:5] == [0, 1, 2, 3, 4]
+    assert urls(salvage(whole[:-12] + after))[-1] == 9
+
+
 # A made-up chat log: streamed pieces, an edit, a regenerated answer, a deleted message and a repeated event.
 LOG = [
     (1, 1, 1, "delta", "user", "Hi"), (1, 2, 1, "delta", None, " there"), (1, 2, 1, "delta", None, " there"),
