@@ -149,7 +149,10 @@ def workbook_rows(files: DataFrame) -> DataFrame:
                     yield pd.DataFrame([[(int(file_id) << _ROW_BITS) + n, name, n, *cells] for n, cells in part],
                                        columns=raw_text_schema().fieldNames())
 
-    return files.select("file_id", "source_file", "content").mapInPandas(parse, raw_text_schema())
+    # A number of its own keeps Spark from merging the partitions again, small as the files are.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = files.select("file_id", "source_file", "content").repartition(tasks, "file_id")
+    return spread.mapInPandas(parse, raw_text_schema())
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:

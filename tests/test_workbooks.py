@@ -1,9 +1,11 @@
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from quaystar.functions.cleaning import conform
 from quaystar.functions.schema import RAW_NAMES
-from quaystar.sources.workbooks import read_workbooks
+from quaystar.sources.workbooks import read_workbooks, workbook_rows
 from tests.conftest import BASE_RECORD
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -94,3 +96,11 @@ def test_reads_first_sheet_cells_as_text(spark, scratch):
     typed = conform(df).orderBy("_seq").collect()
     assert typed[0].TE_TC20 == 12 and typed[0].IsSpecificCall is True
     assert len({r._seq for r in rows}) == 3
+
+
+def test_workbooks_of_one_partition_are_parsed_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "book.xlsx"
+    write_xlsx(path, RAW_NAMES, [[("i", BASE_RECORD[n]) for n in RAW_NAMES]] * 2)
+    files = spark.createDataFrame([(i, f"{i}.xlsx", path.read_bytes()) for i in range(12)], "file_id long, source_file string, content binary")
+    rows = workbook_rows(files.coalesce(1)).select("source_file", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 24 and len({r.task for r in rows}) > 3
