@@ -16,6 +16,7 @@ from quaystar.llm.main_text import extract_pages
 from quaystar.llm.mixing import mix_sources
 from quaystar.llm.near_copies import near_copies
 from quaystar.llm.packing import pack_documents
+from quaystar.llm.repeated_passages import drop_repeated_passages, passage_report
 from quaystar.llm.token_counts import count_tokens
 from quaystar.llm.token_files import read_token_files, write_token_files
 from quaystar.llm.web_archives import archive_index, read_archives, write_archives
@@ -64,6 +65,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"), vocabulary())
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that came before."""
+    return passage_report(drop_repeated_passages(read_table(spark, folder, "documents")))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(read_table(spark, folder, "pages"))
