@@ -13,9 +13,9 @@ from quaystar.llm.common import saved, text_of
 from quaystar.llm.encoding import slices
 
 # Suffixes are hashed for so many places at once, which bounds the memory for long texts.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 # Positions in a block, in the lower bits of packed hashes.
-POSITION_BITS = 21
+POSITION_BITS = 19
 # A place is a start in its text (31 bits), a short checksum of the text (26) and the number of suffixes (6).
 CHECK_BITS, COUNT_BITS = 26, 6
 COUNT_MASK = (1 << COUNT_BITS) - 1

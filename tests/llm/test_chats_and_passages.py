@@ -159,7 +159,7 @@ def cut_plainly(rows: list[tuple], depth: int) -> dict[int, tuple]:
     return out
 
 
-@pytest.mark.parametrize("depth, anchor, block", [(12, 5, 64), (12, 5, 1 << 20), (100, 40, 1 << 20)])
+@pytest.mark.parametrize("depth, anchor, block", [(12, 5, 64), (12, 5, 1 << 18), (100, 40, 1 << 18)])
 def test_strings_that_came_before_are_cut(spark, monkeypatch, depth, anchor, block):
     monkeypatch.setattr(repeated_passages, "BLOCK", block)
     monkeypatch.setattr(repeated_passages, "_hashers", {})
