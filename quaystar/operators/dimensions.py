@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaystar.functions.schema import DATE_COLUMNS, DIMENSION_TABLES, warehouse_schema
-from quaystar.operators.keys import assign_keys, first_per_key, insert_if_absent, max_key
+from quaystar.operators.keys import Keep, assign_keys, checkpointed, first_per_key, insert_if_absent, max_key
 
 
 @dataclass(frozen=True)
@@ -121,8 +121,8 @@ def _new_first_members(
     return insert_if_absent(stored, first, spec.natural)
 
 
-def _with_keys(df: DataFrame, spec: DimensionSpec, start: int, order: Sequence[str]) -> DataFrame:
-    keyed = assign_keys(df, spec.surrogate, list(order), start=start)
+def _with_keys(df: DataFrame, spec: DimensionSpec, start: int, order: Sequence[str], keep: Keep) -> DataFrame:
+    keyed = assign_keys(df, spec.surrogate, list(order), start=start, keep=keep)
     return keyed.select(*warehouse_schema(spec.table).fieldNames())
 
 
@@ -156,7 +156,7 @@ def new_calls(rec: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFr
     return kept.select(*warehouse_schema("dim_call").fieldNames(), *order)
 
 
-def new_dates(rec: DataFrame, stored: DataFrame, start: int) -> DataFrame:
+def new_dates(rec: DataFrame, stored: DataFrame, start: int, keep: Keep = checkpointed) -> DataFrame:
     """New members of dim_date: every date any of the four timestamps shows."""
     dates = (
         rec.select(F.explode(F.array(*[F.col(c) for c in DATE_COLUMNS])).alias("full_date"))
@@ -164,18 +164,18 @@ def new_dates(rec: DataFrame, stored: DataFrame, start: int) -> DataFrame:
         .distinct()
     )
     new = insert_if_absent(stored, dates, "full_date")
-    keyed = assign_keys(new, "date_key", ["full_date"], start=start)
-    return keyed.select(
+    keyed = assign_keys(new, "date_key", ["full_date"], start=start, keep=keep)
+    return keep(keyed.select(
         "date_key", "full_date",
         F.year("full_date").alias("year"),
         F.month("full_date").alias("month"),
         F.dayofmonth("full_date").alias("day"),
         F.weekofyear("full_date").alias("week"),
         F.date_format("full_date", "EEEE").alias("day_name"),
-    ).checkpoint(eager=True)
+    ))
 
 
-def named_members(rec: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def named_members(rec: DataFrame, stored: Mapping[str, DataFrame], keep: Keep = checkpointed) -> dict[str, DataFrame]:
     """The stored members whose keys the records hold, per dimension; of dim_date, all.
 
     The distinct keys of the records are the small side, so the planner can send them to where
@@ -185,13 +185,13 @@ def named_members(rec: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str,
     def named(table: str) -> DataFrame:
         members = stored[table]
         if table == "dim_date":
-            return members.checkpoint(eager=True)
+            return keep(members)
         found = F.lit(False)
         for column, cell in SPECS[table].columns[:2 if table == "dim_call" else 1]:
             keys = rec.select(F.col(cell).alias(f"_{column}")).filter(F.col(cell).isNotNull()).distinct()
             members = members.join(keys, F.col(column) == F.col(f"_{column}"), "left")
             found = found | F.col(f"_{column}").isNotNull()
-        return members.filter(found).select(*stored[table].columns).checkpoint(eager=True)
+        return keep(members.filter(found).select(*stored[table].columns))
 
     with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
         return dict(zip(DIMENSION_TABLES, pool.map(named, DIMENSION_TABLES)))
@@ -206,6 +206,7 @@ def new_members(
     order: Sequence[str] = ("_seq",),
     only: Sequence[str] | None = None,
     highest: Mapping[str, int] | None = None,
+    keep: Keep = checkpointed,
 ) -> dict[str, DataFrame]:
     """Members the records add to each dimension, with new surrogate keys.
 
@@ -214,8 +215,8 @@ def new_members(
     before berths, so a child finds a parent added by the same records.
     ``only`` limits the work to some dimensions (and their parents).
     ``highest`` gives each table's largest surrogate key in use, for a
-    caller whose ``stored`` holds only some members. Each
-    result is checkpointed, so later steps do not recompute it.
+    caller whose ``stored`` holds only some members. ``keep`` writes each
+    result once, so later steps do not recompute it.
     """
     order = list(order)
     wanted = list(DIMENSION_TABLES if only is None else only)
@@ -230,14 +231,14 @@ def new_members(
         return _new_first_members(rec, SPECS[table], stored[table], order)
 
     def keyed(table: str) -> DataFrame:
-        return _with_keys(simple(table), SPECS[table], start(table), order)
+        return _with_keys(simple(table), SPECS[table], start(table), order, keep)
 
     def owners_then_vessels() -> dict[str, DataFrame]:
         out = {"dim_ship_owner": keyed("dim_ship_owner")}
         if "dim_vessel" in wanted:
             owners = stored["dim_ship_owner"].unionByName(out["dim_ship_owner"])
             vessels = _lookup(simple("dim_vessel"), owners, "_owner_id", "ship_owner_id", "ship_owner_key")
-            out["dim_vessel"] = _with_keys(vessels, SPECS["dim_vessel"], start("dim_vessel"), order)
+            out["dim_vessel"] = _with_keys(vessels, SPECS["dim_vessel"], start("dim_vessel"), order, keep)
         return out
 
     def ports_then_berths() -> dict[str, DataFrame]:
@@ -245,16 +246,16 @@ def new_members(
         if "dim_berth" in wanted:
             ports = stored["dim_port"].unionByName(out["dim_port"])
             berths = _lookup(simple("dim_berth"), ports, "_port_name", "port_name", "port_key")
-            out["dim_berth"] = _with_keys(berths, SPECS["dim_berth"], start("dim_berth"), order)
+            out["dim_berth"] = _with_keys(berths, SPECS["dim_berth"], start("dim_berth"), order, keep)
         return out
 
     def calls() -> dict[str, DataFrame]:
         c = new_calls(rec, stored["dim_call"], order)
-        return {"dim_call": c.select(*warehouse_schema("dim_call").fieldNames()).checkpoint(eager=True)}
+        return {"dim_call": keep(c.select(*warehouse_schema("dim_call").fieldNames()))}
 
     tasks = []
     if "dim_date" in wanted:
-        tasks.append(lambda: {"dim_date": new_dates(rec, stored["dim_date"], start("dim_date"))})
+        tasks.append(lambda: {"dim_date": new_dates(rec, stored["dim_date"], start("dim_date"), keep)})
     if "dim_ship_owner" in wanted:
         tasks.append(owners_then_vessels)
     if "dim_port" in wanted:

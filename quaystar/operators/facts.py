@@ -88,30 +88,20 @@ _DATE_KEYS = ("arrival_date_key", "departure_date_key", "first_movement_date_key
 
 
 def resolve_fact_keys(rec: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each record's surrogate keys and the natural keys they stand for.
+    """Add each record's surrogate keys, NULL where no member has its natural key.
 
     Adds equipment_key, vessel_key, berth_key, service_key, port_key and the
-    four date keys, plus ``ref_imo``, ``ref_eqp_id``, ``ref_berth_id``,
-    ``ref_service_id`` and ``ref_port_name``: the record's key when a member
-    has exactly that key, else NULL. Dimensions are small beside the facts,
+    four date keys. Dimensions are small beside the facts,
     so the planner broadcasts them when their size allows.
     """
     out = rec
     for cell, table, natural, key in _LOOKUPS:
-        j = dims[table].select(
-            F.col(natural).alias(f"_{key}_nk"), F.col(key), F.col(natural).alias(f"ref_{natural}")
-        )
-        out = out.join(j, F.col(cell) == F.col(f"_{key}_nk"), "left").drop(f"_{key}_nk")
+        out = resolve_keys(out, dims[table], cell, natural, key, key)
     for date_col, key in zip(DATE_COLUMNS, _DATE_KEYS):
         out = resolve_keys(out, dims["dim_date"], date_col, "full_date", "date_key", key)
     return out
 
 
-def referenced_keys() -> list[Column]:
-    """The natural keys a resolved fact refers to, under their warehouse names."""
-    return [F.col(f"ref_{natural}").alias(natural) for _, _, natural, _ in _LOOKUPS]
-
-
 def fact_columns() -> list[Column]:
     """Warehouse fact columns (without fact_key) of a resolved record."""
     keys = [F.col("Call_Key").cast("bigint").alias("call_key")] + [

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _PART, _ROW = "_part", "_row"
@@ -21,25 +21,43 @@ def first_per_key(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence
     return df.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in (*order, *attrs)])
 
 
-def assign_keys(df: DataFrame, key_col: str, order: Sequence[str], start: int = 0) -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in ``order`` into ``key_col``.
+# Writes a result once where every executor can read it, and reads it back.
+Keep = Callable[[DataFrame], DataFrame]
 
-    The rows are range-partitioned and sorted, numbered within their partition as they are
-    written to the shared checkpoint folder, and shifted by the sizes of the partitions before
-    theirs. ``order`` must be unique; the numbers then depend on the rows alone, wherever the
-    ranges are cut, so a replayed load gets the same keys.
-    """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, where it stays as long as the cluster keeps it."""
+    return df.checkpoint(eager=True)
+
+
+def place_rows(df: DataFrame, order: Sequence[str], last: Column | None = None) -> DataFrame:
+    """Add each row's place: its range of ``order`` and its number there. Rows for which ``last`` is true follow the others."""
+    after = [] if last is None else [last]
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*after, *order)
     # monotonically_increasing_id counts a partition's rows from 0 in its lower 33 bits.
     place = F.monotonically_increasing_id()
-    placed = ranged.select("*", F.shiftright(place, 33).alias(_PART), place.bitwiseAND(F.lit((1 << 33) - 1)).alias(_ROW))
-    placed = placed.checkpoint(eager=True)
+    return ranged.select("*", F.shiftright(place, 33).alias(_PART), place.bitwiseAND(F.lit((1 << 33) - 1)).alias(_ROW))
+
+
+def number_rows(placed: DataFrame, key_col: str, start: int = 0) -> DataFrame:
+    """Number written rows of ``place_rows``, less those that were to follow the others, by shifting each range by the sizes before it."""
     # One row per partition, so one task can add up their sizes.
     earlier = Window.orderBy("_sized").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy(F.col(_PART).alias("_sized")).agg(F.count(F.lit(1)).alias("_size"))
     sizes = sizes.select("_sized", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     key = F.lit(start + 1).cast("bigint") + F.col("_before") + F.col(_ROW)
-    return placed.join(sizes, F.col(_PART) == F.col("_sized")).select(*df.columns, key.alias(key_col))
+    return placed.join(sizes, F.col(_PART) == F.col("_sized")).withColumn(key_col, key).drop(_PART, _ROW, "_sized", "_before")
+
+
+def assign_keys(df: DataFrame, key_col: str, order: Sequence[str], start: int = 0, keep: Keep = checkpointed) -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in ``order`` into ``key_col``.
+
+    The rows are range-partitioned and sorted, numbered within their partition as ``keep``
+    writes them, and shifted by the sizes of the partitions before
+    theirs. ``order`` must be unique; the numbers then depend on the rows alone, wherever the
+    ranges are cut, so a replayed load gets the same keys.
+    """
+    return number_rows(keep(place_rows(df, order)), key_col, start)
 
 
 def max_key(df: DataFrame, key_col: str) -> int:

@@ -3,15 +3,16 @@
 Order of work: conform the records; add new members to the eight
 dimensions (owners before vessels, ports before berths) and write them;
 resolve every record's keys against the written dimensions and validate
-it; stage the result once; then number and write the accepted facts and
-quarantine the refused records with their reasons. Each table is written
-as this load's own partition, so a failed load can simply be run again.
+it; stage the result once, in source order; then quarantine the refused records with their
+reasons, and number and write the accepted facts. Each table is written
+as this load's own partition, the facts last, so a failed load can simply be run again.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -19,21 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.functions.cleaning import conform
-from quaystar.functions.schema import DATE_COLUMNS, DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_TABLES
+from quaystar.functions.schema import DATE_COLUMNS, DIMENSION_TABLES, FACT_TABLE, FACT_VALUE_NAMES, WAREHOUSE_TABLES
 from quaystar.operators.dimensions import named_members, new_members
 from quaystar.operators.facts import (
     REASONS,
     fact_columns,
-    referenced_keys,
     resolve_fact_keys,
     stored_fact,
     with_reasons,
 )
-from quaystar.operators.keys import assign_keys
+from quaystar.operators.keys import number_rows, place_rows
+from quaystar.operators.lookups import DATE_KEYS, RECORD_LOOKUPS
 from quaystar.sources.warehouse import Warehouse
 
 REJECTS_TABLE = "fact_rejects"
-# Loaded facts with the source position and natural keys they came from.
+# The keys of loaded facts with the source positions they came from.
 FACT_SOURCES = "fact_sources"
 BATCH_SOURCE = ["_seq", "source_file", "sheet_row"]
 
@@ -45,16 +46,14 @@ class LoadResult:
     rows_read: int = 0
     facts_loaded: int = 0
     facts_rejected: int = 0
-    keyed_facts: DataFrame | None = None
     rejects: DataFrame | None = None
-    added: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def stage_records(rec: DataFrame, dims: dict[str, DataFrame], keep: list[str],
                   extra_reasons=()) -> DataFrame:
     """Every record with its resolved keys, stored fact values and refusal reasons."""
     resolved = with_reasons(resolve_fact_keys(rec, dims), dims["dim_call"], extra_reasons)
-    return resolved.select(*keep, REASONS, *referenced_keys(), *DATE_COLUMNS, *fact_columns())
+    return resolved.select(*keep, REASONS, *fact_columns())
 
 
 def load_records(
@@ -65,46 +64,49 @@ def load_records(
     order: list[str],
     extra_reasons=(),
     rejects_table: str = REJECTS_TABLE,
-    after_dimensions=None,
+    after_dimensions: Callable[[], None] | None = None,
+    after_facts: Callable[[str], None] | None = None,
 ) -> LoadResult:
     """Load conformed records into ``wh`` as load ``load_id``.
 
     The warehouse is read without this load's own partitions, so running
     the same load again rewrites the same rows with the same keys.
+    ``after_facts`` is called with the load's id before the load counts as finished.
     """
     with wh.staging(load_id) as staging:
         spark = rec.sparkSession
+
+        def keep_staged(df: DataFrame) -> DataFrame:
+            path = os.path.join(staging, uuid.uuid4().hex)
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
         # The typed records are written once and read by every later step (eight
         # dimensions and the facts), instead of cleaning the raw cells nine times.
-        records_path = os.path.join(staging, "records")
-        rec.write.parquet(records_path)
-        rec = spark.read.parquet(records_path)
+        rec = keep_staged(rec)
         highest = wh.highest_keys(exclude_load=load_id)
-        named = named_members(rec, wh.tables(exclude_load=load_id))
-        added = new_members(rec, named, order, highest=highest)
+        named = named_members(rec, wh.tables(exclude_load=load_id), keep_staged)
+        added = new_members(rec, named, order, highest=highest, keep=keep_staged)
         with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
             list(pool.map(lambda t: wh.write_load(t, added[t], load_id), DIMENSION_TABLES))
         if after_dimensions is not None:
             after_dimensions()
-        dims = {t: named[t].unionByName(wh.rows_of_load(t, load_id)) for t in DIMENSION_TABLES}
+        added = {t: wh.rows_of_load(t, load_id) for t in DIMENSION_TABLES}
+        dims = {t: named[t].unionByName(added[t]) for t in DIMENSION_TABLES}
 
-        staged_path = os.path.join(staging, "staged")
-        stage_records(rec, dims, keep, extra_reasons).write.parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        refused = F.size(REASONS) > 0
+        staged = keep_staged(place_rows(stage_records(rec, dims, keep, extra_reasons), order, last=refused))
         metrics = staged.agg(
             F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.size(REASONS) == 0).alias("facts_loaded"),
-            F.count_if(F.size(REASONS) > 0).alias("facts_rejected"),
+            F.count_if(~refused).alias("facts_loaded"),
+            F.count_if(refused).alias("facts_rejected"),
         ).first()
-
-        accepted = staged.filter(F.size(REASONS) == 0).drop(REASONS, "payload")
-        keyed = assign_keys(accepted, "fact_key", order, start=highest[FACT_TABLE])
-        wh.write_side_table(FACT_SOURCES, keyed, load_id)
-        keyed = spark.read.parquet(wh.side_path(FACT_SOURCES, load_id))
+        wh.write_side_table(rejects_table, staged.filter(refused).select(*keep, REASONS), load_id)
+        keyed = number_rows(staged.filter(~refused).drop(REASONS), "fact_key", highest[FACT_TABLE])
+        wh.write_side_table(FACT_SOURCES, keyed.select("fact_key", *[c for c in keep if c != "payload"]), load_id)
         wh.write_load(FACT_TABLE, stored_fact(keyed), load_id)
-
-        rejects = staged.filter(F.size(REASONS) > 0).select(*keep, REASONS)
-        wh.write_side_table(rejects_table, rejects, load_id)
+        if after_facts is not None:
+            after_facts(load_id)
 
         with ThreadPoolExecutor(max_workers=len(DIMENSION_TABLES)) as pool:
             written = dict(zip(DIMENSION_TABLES, pool.map(lambda t: added[t].count(), DIMENSION_TABLES)))
@@ -117,14 +119,26 @@ def load_records(
             rows_read=int(metrics["rows_read"]),
             facts_loaded=int(metrics["facts_loaded"]),
             facts_rejected=int(metrics["facts_rejected"]),
-            keyed_facts=keyed,
             rejects=spark.read.parquet(wh.side_path(rejects_table, load_id)),
-            added=added,
         )
 
 
+def described_facts(wh: Warehouse, source: list[str]) -> DataFrame:
+    """Every loaded fact with the source position it came from, its natural keys, its dates and its values."""
+    facts = wh.loaded_only(FACT_TABLE).join(wh.side_table(FACT_SOURCES).select("fact_key", *source), "fact_key")
+    names = []
+    for _, table, natural, key in RECORD_LOOKUPS:
+        if key in facts.columns:
+            facts = facts.join(wh.table(table).select(F.col(key), F.col(natural)), key, "left")
+            names.append(natural)
+    dates = wh.table("dim_date")
+    for name, key in zip(DATE_COLUMNS, DATE_KEYS):
+        facts = facts.join(dates.select(F.col("date_key").alias(key), F.col("full_date").alias(name)), key, "left")
+    return facts.select(*source, "fact_key", "call_key", *names, *DATE_COLUMNS, *FACT_VALUE_NAMES)
+
+
 def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
-               load_id: str = "batch", partitions: int | None = None) -> LoadResult:
+               partitions: int | None = None) -> LoadResult:
     """Full batch load of workbook rows (text cells) into ``wh``.
 
     Creates missing tables. Skips, writing nothing, when the warehouse
@@ -133,12 +147,13 @@ def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
     ``partitions`` deals the rows out anew before cleaning, for a source that
     arrives in fewer splits than the cluster has cores.
     """
+    load_id = wh.next_load_id("batch")
     if reload:
         wh.drop_all()
-        # A merge may have replaced an earlier load of this name.
-        load_id = f"{load_id}-{uuid.uuid4().hex}"
+        load_id = f"batch-{uuid.uuid4().hex}"
     wh.create_missing_tables()
-    if not reload and wh.has_facts():
+    # Facts that a stopped attempt of this load left are written anew.
+    if not reload and wh.has_facts(exclude_load=load_id):
         return LoadResult(status="skipped", written={t: 0 for t in WAREHOUSE_TABLES})
     rec = conform(sheet_rows.repartition(partitions) if partitions else sheet_rows)
     return load_records(wh, rec, load_id, keep=BATCH_SOURCE, order=["_seq"])

@@ -18,7 +18,6 @@ from quaystar.functions.cleaning import conform
 from quaystar.functions.schema import (
     DATE_COLUMNS,
     DIMENSION_TABLES,
-    FACT_VALUE_NAMES,
     warehouse_schema,
 )
 from quaystar.operators import facts, lookups
@@ -27,10 +26,11 @@ from quaystar.plans import batch, integrity, operations, reports
 from quaystar.session import new_work_location
 from quaystar.sources.events import encode_events, read_events
 from quaystar.sources.events import publish_events as send_events
-from quaystar.sources.tables import read_sheet_rows, read_stored_tables, read_table
+from quaystar.sources.tables import read_sheet_rows, read_stored_tables, read_table, table_path
 from quaystar.sources.warehouse import Warehouse
 from quaystar.sources.workbooks import workbook_rows
 from quaystar.streaming import load as streaming_load
+from quaystar.streaming import monitor
 from quaystar.streaming.load import load_stream
 
 
@@ -226,10 +226,8 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of a full batch load, with the natural keys and dates they refer to."""
-    _, result = _fresh_batch_load(spark, folder)
-    cols = ["_seq", "fact_key", "call_key", "imo", "eqp_id", "berth_id", "service_id",
-            "port_name", *DATE_COLUMNS, *FACT_VALUE_NAMES]
-    return result.keyed_facts.select(*cols)
+    wh, _ = _fresh_batch_load(spark, folder)
+    return batch.described_facts(wh, ["_seq"])
 
 
 def delay_statistics_after_batch_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,19 +253,17 @@ def warehouse_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- streaming load ----------------------------------------------------------------------
-def _stream_into(wh: Warehouse, folder: str, stream_name: str = "events",
-                 after_dimensions=None, files: str = "ops_events.parquet") -> None:
-    spark = wh.spark
-    events = read_events(spark, {"path": folder, "pathGlobFilter": files})
-    q = load_stream(events, wh, f"{wh.location}/_checkpoint/{stream_name}", stream_name,
-                    after_dimensions=after_dimensions)
+def _stream_into(wh: Warehouse, topic: str, stream_name: str = "events", after_dimensions=None, after_facts=None) -> None:
+    """Load all messages of a topic, which is a message file or a folder of them, that were not loaded before."""
+    q = load_stream(read_events(wh.spark, {"path": topic}), wh, f"{wh.location}/_checkpoint/{stream_name}", stream_name,
+                    after_dimensions=after_dimensions, after_facts=after_facts)
     q.awaitTermination()
 
 
 def _streamed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The stored warehouse extended by the whole event topic."""
     wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
-    _stream_into(wh, folder)
+    _stream_into(wh, table_path(folder, "ops_events"))
     return wh
 
 
@@ -290,7 +286,7 @@ def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     topic = new_work_location(spark, "topic")
     for row in events.select("partition").distinct().orderBy("partition").collect():
         events.filter(F.col("partition") == row.partition).write.mode("append").parquet(topic)
-        _stream_into(wh, topic, files="*.parquet")
+        _stream_into(wh, topic)
     before = wh.file_counts()
     wh.merge_loads()
     after = wh.file_counts()
@@ -308,9 +304,7 @@ def stream_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_facts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per accepted event with the members and values of its fact."""
     wh = _streamed_warehouse(spark, folder)
-    cols = ["partition", "offset", "call_key", "imo", "eqp_id", "berth_id", "service_id",
-            "port_name", *DATE_COLUMNS, *FACT_VALUE_NAMES]
-    return wh.side_table(batch.FACT_SOURCES).select(*cols)
+    return batch.described_facts(wh, ["partition", "offset"]).drop("fact_key")
 
 
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,16 +337,31 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     uninterrupted run.
     """
     wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
-    stop = _StopOnce()
+    stop, topic = _StopOnce(), table_path(folder, "ops_events")
     try:
-        _stream_into(wh, folder, after_dimensions=stop)
+        _stream_into(wh, topic, after_dimensions=stop)
     except StreamingQueryException as error:
         if not stop.stopped or stop.message not in str(error):
             raise
-    _stream_into(wh, folder)
+    _stream_into(wh, topic)
     return _row_counts(wh)
 
 
+def live_port_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly figures per port, kept up to date while the event topic is streamed into the stored warehouse."""
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    _stream_into(wh, table_path(folder, "ops_events"), after_facts=lambda load_id: monitor.update_port_hours(wh, load_id))
+    return monitor.port_hours(wh)
+
+
+def resent_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the event topic that were sent again, each with the first one of its payload."""
+    location = new_work_location(spark, "resends")
+    for query in monitor.watch_resends(read_events(spark, {"path": table_path(folder, "ops_events")}), location):
+        query.awaitTermination()
+    return monitor.resent_events(spark, location)
+
+
 def port_summary_after_stream(spark: SparkSession, folder: str) -> DataFrame:
     return reports.port_summary(_streamed_warehouse(spark, folder).tables())
 
@@ -364,7 +373,7 @@ def monthly_trend_after_stream(spark: SparkSession, folder: str) -> DataFrame:
 def batch_then_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Batch-load the workbook rows into an empty warehouse, then stream the whole topic into it."""
     wh, _ = _fresh_batch_load(spark, folder)
-    _stream_into(wh, folder)
+    _stream_into(wh, table_path(folder, "ops_events"))
     return _row_counts(wh)
 
 

@@ -7,6 +7,9 @@ so replaying a load after a failure rewrites the same rows and never
 touches what other loads wrote. Tables that existed before (``base``) are
 read beside the loaded partitions and are never rewritten.
 
+A load is finished once its highest keys are logged, which is the last thing it writes. Its id is
+never used again (``next_load_id``); a load that was stopped before its end runs again under the same id.
+
 Many finished loads can be merged into one (``merge_loads``). A small file under
 ``_merges`` names the loads that the merged one replaces; the merge counts from the moment that
 file appears, and readers then pass the replaced partitions by. Those stay on disk
@@ -98,6 +101,17 @@ class Warehouse:
         merges, replaced = set(self._names("_merges")), self.replaced_loads()
         return sorted(i for i in ids if i not in replaced and (not i.startswith(MERGED) or i in merges))
 
+    def logged_loads(self) -> set[str]:
+        """Loads that ran to their end: their highest keys were logged whole."""
+        fs, path = self._hadoop_path(KEY_LOG, f"{LOAD_COLUMN}=*", "_SUCCESS")
+        found = fs.globStatus(path) or []
+        return {s.getPath().getParent().getName().removeprefix(f"{LOAD_COLUMN}=") for s in found}
+
+    def next_load_id(self, purpose: str) -> str:
+        """An id that no finished load has had. A load that was stopped gets its own id again."""
+        used = sum(i.startswith(f"{purpose}-") for i in self.logged_loads() | self.replaced_loads())
+        return f"{purpose}-{used:06d}"
+
     def _read_loads(self, name: str, loads: list[str], schema: T.StructType) -> DataFrame:
         if not loads:
             return self.spark.createDataFrame([], schema)
@@ -126,7 +140,7 @@ class Warehouse:
         found = {name: self._base_highest.get(name, 0) for name in WAREHOUSE_TABLES}
         if self.location is None:
             return found
-        logged = [i for i in self.finished_loads(KEY_LOG) if i != exclude_load]
+        logged = sorted(self.logged_loads() - self.replaced_loads() - {exclude_load})
         present = {name: set(self.finished_loads(name)) - {exclude_load} for name in WAREHOUSE_TABLES}
         logged = [i for i in logged if i in present[FACT_TABLE]]
         log = self._read_loads(KEY_LOG, logged, T._parse_datatype_string(KEY_LOG_SCHEMA))
@@ -175,9 +189,9 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return name in self.base or self._loaded(name) is not None
 
-    def has_facts(self) -> bool:
+    def has_facts(self, exclude_load: str | None = None) -> bool:
         """True when the fact table holds any row, stored or loaded."""
-        return not self.table("fact_port_operations").isEmpty()
+        return not self.table(FACT_TABLE, exclude_load).isEmpty()
 
     # -- writing ---------------------------------------------------------
     def _require_location(self) -> str:
@@ -217,9 +231,13 @@ class Warehouse:
     def drop_all(self) -> None:
         """Drop every row of the nine tables, stored and loaded, leaving them empty.
 
-        Loaded tables are overwritten by Spark with one empty load; rows
-        stored before (``base``) are no longer read.
+        Loaded tables are overwritten by Spark with one empty load, and so are the tables
+        kept beside them, such as rejects; rows stored before (``base``) are no longer read.
         """
+        beside = [n for n in self._names() if n not in WAREHOUSE_TABLES and not n.startswith("_") and self._names(n)]
+        for name in beside:
+            empty = self.spark.createDataFrame([], self.side_table(name).schema)
+            empty.write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(os.path.join(self.location, name))
         def drop(name: str) -> None:
             self.write_table(name, self.spark.createDataFrame([], warehouse_schema(name)), CREATED)
 
@@ -236,9 +254,16 @@ class Warehouse:
 
         No row changes. Run it between micro-batches, not beside one. Returns the merged
         load's id, or None when there is nothing to merge. A merge that was stopped before its
-        end changes nothing.
+        end changes nothing. Loads whose fact files have half that size on average are left as they are, so a
+        fact is only written again while the files that hold it are small.
         """
-        loads = {name: self.finished_loads(name) for name in WAREHOUSE_TABLES}
+        def is_large(load_id: str) -> bool:
+            fs, path = self._hadoop_path(FACT_TABLE, f"{LOAD_COLUMN}={load_id}")
+            files = [s.getLen() for s in fs.listStatus(path) if s.getPath().getName().endswith(".parquet")]
+            return bool(files) and sum(files) >= len(files) * file_bytes / 2
+
+        large = {i for i in self.finished_loads(FACT_TABLE) if is_large(i)}
+        loads = {name: [i for i in self.finished_loads(name) if i not in large] for name in WAREHOUSE_TABLES}
         replaced = sorted(set().union(*loads.values()))
         if len(replaced) < 2:
             return None
@@ -273,8 +298,8 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.side_path(name, load_id))
 
     def side_table(self, name: str) -> DataFrame | None:
-        """All loads of a side table, with their load column; None when absent."""
-        if self.location is None or not self._path_exists(name):
+        """All loads of a side table, with their load column; None when absent or never loaded."""
+        if self.location is None or not any(n.startswith(LOAD_COLUMN) for n in self._names(name)):
             return None
         return self.spark.read.parquet(os.path.join(self.location, name))
 

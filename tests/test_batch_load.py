@@ -1,10 +1,11 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quaystar.functions.schema import DIMENSION_TABLES, FACT_TABLE
 from quaystar.plans import batch, integrity, reports
-from quaystar.sources.warehouse import Warehouse
+from quaystar.sources.warehouse import Warehouse, read_warehouse
 from tests.conftest import sheet_rows
 
 
@@ -111,3 +112,56 @@ def test_sheet_load_laws(spark, scratch, data_dir):
     assert keys == list(range(1, len(keys) + 1))
     for t in DIMENSION_TABLES:
         assert wh.table(t).count() == result.written[t]
+
+
+def test_a_load_after_a_merge_is_visible(spark, scratch):
+    wh, refused = _load(spark, scratch, [{"Call_Key": None}])
+    assert refused.facts_loaded == 0
+    wh.merge_loads()
+    result = batch.load_batch(wh, sheet_rows(spark, [{}, {"Call_Key": "101", "Call_ID": "C101"}]))
+    assert (result.status, result.facts_loaded, wh.table(FACT_TABLE).count()) == ("loaded", 2, 2)
+    assert _violations(wh) == []
+
+
+@pytest.mark.parametrize("stopped_at", [batch.REJECTS_TABLE, batch.FACT_SOURCES, FACT_TABLE, "highest_keys"])
+def test_a_load_that_was_stopped_can_run_again(spark, scratch, monkeypatch, stopped_at):
+    rows = [{}, {"Call_Key": None}, {"Call_Key": "101", "Call_ID": "C101"}]
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+
+    def stop_before(write):
+        def stopping(self, name, *rest):
+            if name == stopped_at and rest[-1] != "created":
+                raise RuntimeError("stopped")
+            return write(self, name, *rest)
+        return stopping
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "write_load", stop_before(Warehouse.write_load))
+        patch.setattr(Warehouse, "write_side_table", stop_before(Warehouse.write_side_table))
+        with pytest.raises(RuntimeError):
+            batch.load_batch(wh, sheet_rows(spark, rows))
+    assert batch.load_batch(wh, sheet_rows(spark, rows)).status == "loaded"
+    assert sorted(r.fact_key for r in wh.table(FACT_TABLE).collect()) == [1, 2]
+    assert wh.side_table(batch.REJECTS_TABLE).count() == 1 and _violations(wh) == []
+    assert not os.listdir(os.path.join(scratch, "wh", "_staging"))
+
+
+def test_large_files_are_not_merged_again(spark, scratch):
+    wh, _ = _load(spark, scratch, [{}])
+    assert wh.merge_loads(file_bytes=1) is None
+    assert wh.merge_loads() is not None
+
+
+def test_summary_counts_what_a_load_did(spark, scratch):
+    rows = [{}, {"IMO": "9000002", "BerthID": None}, {"Call_Key": "TBD", "port_name": "PORT B"}]
+    _, result = _load(spark, scratch, rows)
+    assert {r.metric: r.value for r in batch.load_summary(spark, result).collect()} == {
+        "rows_read": 3, "dim_date": 2, "dim_ship_owner": 1, "dim_vessel": 2, "dim_port": 2, "dim_berth": 1, "dim_service": 1,
+        "dim_call": 1, "dim_equipment": 1, "facts_loaded": 2, "facts_rejected": 1}
+
+
+def test_a_stored_warehouse_is_read_as_views(spark, scratch):
+    wh, _ = _load(spark, scratch, [{}, {"port_name": "PORT B"}])
+    read_warehouse(spark, wh.location)
+    rows = spark.sql("select port_name, count(*) n from fact_port_operations join dim_port using (port_key) group by 1 order by 1").collect()
+    assert [tuple(r) for r in rows] == [("PORT A", 1), ("PORT B", 1)]

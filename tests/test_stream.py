@@ -1,5 +1,6 @@
 import json
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from quaystar.plans import batch
 from quaystar.sources.events import encode_events, read_events
 from quaystar.sources.warehouse import Warehouse
 from quaystar.streaming.decode import decode_events
+from quaystar.streaming import monitor
 from quaystar.streaming.load import load_stream, process_micro_batch, stream_progress, stream_rejects
 from tests.conftest import sheet_rows
 
@@ -79,7 +81,8 @@ def test_merged_loads_keep_every_row_and_the_stream_goes_on(spark, scratch):
     assert wh.merge_loads() is None
     # A replay of a merged micro-batch changes nothing; later messages get new keys.
     replayed = spark.read.parquet(os.path.join(topic, "batch=000")).select("partition", "offset", "value")
-    process_micro_batch(wh, replayed, 0, "s")
+    loaded_as = min(i for i in wh.replaced_loads() if i.startswith("s-"))
+    process_micro_batch(wh, replayed, 0, loaded_as.removesuffix("-0000000000"))
     assert _natural(wh) == names
     _publish(spark, [{}] * 4 + ROWS[4:], os.path.join(scratch, "more"), [{5, 6}])
     later = spark.read.parquet(os.path.join(scratch, "more")).select("partition", "offset", "value")
@@ -161,3 +164,81 @@ def test_published_events_decode_to_the_same_values(spark, scratch):
     a = rec.select(F.col("_seq").alias("k"), *cols).orderBy("k").collect()
     b = decoded.select(F.col("offset").alias("k"), *cols).orderBy("k").collect()
     assert a == b
+
+
+def test_merge_reload_and_a_new_stream_of_the_same_name(spark, scratch):
+    """Nothing of the new load is taken for something that was merged or dropped before."""
+    topic, wh = os.path.join(scratch, "topic"), Warehouse(spark, os.path.join(scratch, "wh"))
+    _publish(spark, ROWS, topic, [{1, 2, 3}, {4, 5, 6}])
+    _stream(spark, wh, topic, os.path.join(scratch, "first"))
+    facts = wh.table(FACT_TABLE).count()
+    wh.merge_loads()
+    assert batch.load_batch(wh, sheet_rows(spark, [{}]), reload=True).facts_loaded == 1
+    # Of the side tables, only what the reload wrote is left.
+    assert stream_rejects(wh).count() == 0 and wh.side_table(batch.FACT_SOURCES).count() == 1
+    _stream(spark, wh, topic, os.path.join(scratch, "second"))
+    assert wh.table(FACT_TABLE).count() == facts + 1
+    assert not os.listdir(os.path.join(scratch, "wh", "_staging"))
+
+
+def _messages(rows):
+    made = [("port_operations", p, o, datetime(2024, 3, 1, 8, m, tzinfo=timezone.utc), v) for p, o, m, v in rows]
+    return made, "topic string, partition int, offset bigint, timestamp timestamp, value string"
+
+
+def test_port_hours_do_not_depend_on_the_micro_batches(spark, scratch):
+    event = lambda call, port, hours, **more: json.dumps({"Call_Key": call, "Call_ID": f"C{call}", "port_name": port, "Operation_Time": hours,
+                                                          "Containers_Handled": 10, "status": "delayed"} | more)
+    rows = [(0, 1, 0, event(1, "A", 1.0)), (0, 2, 59, event(1, "A", 2.0)), (0, 3, 5, event(2, "A", 2.0, status="Delayed")), (0, 4, 61 % 60, event(3, "B", None)),
+            (0, 5, 30, event(4, None, 1)), (0, 6, 31, "{oops"), (0, 7, 32, event(1, "A", 1.0))]
+    seen = []
+    for split in ([range(7)], [[0, 2], [1, 3, 4], [5, 6]]):
+        folder = os.path.join(scratch, f"split{len(split)}")
+        for i, part in enumerate(split):
+            spark.createDataFrame(*_messages([rows[k] for k in part])).coalesce(1).write.parquet(os.path.join(folder, "topic", f"batch={i}"))
+        wh = Warehouse(spark, os.path.join(folder, "wh"))
+        state = {"stopped": False}
+
+        def update(load_id, wh=wh, state=state):
+            monitor.update_port_hours(wh, load_id)
+            if not state["stopped"]:
+                state["stopped"] = True
+                raise RuntimeError("stop after the first update")
+
+        for _ in range(2):
+            try:
+                events = read_events(spark, {"path": os.path.join(folder, "topic"), "maxFilesPerTrigger": "1"})
+                load_stream(events, wh, os.path.join(folder, "ckpt"), after_facts=update).awaitTermination()
+            except Exception as error:
+                assert "stop after the first update" in str(error)
+        seen.append(sorted((r.port_name, r.operations, r.calls, r.containers, r.delayed_operations, str(r.avg_operation_hours)) for r in monitor.port_hours(wh).collect()))
+    assert seen[0] == seen[1] == [("A", 4, 2, 40, 3, "1.50"), ("B", 1, 1, 10, 1, "None")]
+
+
+def test_resends_name_the_first_message_in_any_order(spark, scratch):
+    one, two = '{"Call_Key": 1}', '{"Call_Key":1}'
+    rows = [(0, 5, 9, one), (1, 0, 7, one), (0, 6, 9, two), (0, 7, 10, "[1]"), (0, 8, 11, "[1]"), (0, 1, 8, one), (2, 0, 7, "{}"), (1, 1, 7, "{}")]
+    for order in (range(8), reversed(range(8))):
+        folder = os.path.join(scratch, f"order{type(order).__name__}")
+        for i, k in enumerate(order):
+            if i % 3 == 0:
+                part = []
+            part.append(rows[k])
+            if i % 3 == 2 or i == 7:
+                spark.createDataFrame(*_messages(part)).coalesce(1).write.parquet(os.path.join(folder, "topic", f"batch={i}"))
+        for query in monitor.watch_resends(read_events(spark, {"path": os.path.join(folder, "topic"), "maxFilesPerTrigger": "1"}), folder):
+            query.awaitTermination()
+        found = {tuple(r) for r in monitor.resent_events(spark, folder).collect()}
+        assert found == {(0, 5, 1, 0, 1), (0, 1, 1, 0, 1), (2, 0, 1, 1, None)}
+
+
+def test_a_topic_may_be_one_file_or_a_folder(spark, scratch):
+    rows = _messages([(0, i, i, "{}") for i in range(6)])
+    spark.createDataFrame(*rows).repartition(3).write.parquet(os.path.join(scratch, "many.parquet"))
+    spark.createDataFrame(*rows).coalesce(1).write.parquet(os.path.join(scratch, "one"))
+    file = next(f for f in os.listdir(os.path.join(scratch, "one")) if f.endswith(".parquet"))
+    for name in ("many.parquet", f"one/{file}"):
+        out = os.path.join(scratch, "out", name)
+        stream = read_events(spark, {"path": os.path.join(scratch, name)}).writeStream.format("parquet")
+        stream.option("checkpointLocation", f"{out}-checkpoint").trigger(availableNow=True).start(out).awaitTermination()
+        assert spark.read.parquet(out).count() == 6
