@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART, _ROW = "_part", "_row"
+PART, ROW = "_part", "_row"
 
 
 def first_per_key(df: DataFrame, key: str, order: Sequence[str], attrs: Sequence[str]) -> DataFrame:
@@ -36,17 +36,17 @@ def place_rows(df: DataFrame, order: Sequence[str], last: Column | None = None)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*after, *order)
     # monotonically_increasing_id counts a partition's rows from 0 in its lower 33 bits.
     place = F.monotonically_increasing_id()
-    return ranged.select("*", F.shiftright(place, 33).alias(_PART), place.bitwiseAND(F.lit((1 << 33) - 1)).alias(_ROW))
+    return ranged.select("*", F.shiftright(place, 33).alias(PART), place.bitwiseAND(F.lit((1 << 33) - 1)).alias(ROW))
 
 
 def number_rows(placed: DataFrame, key_col: str, start: int = 0) -> DataFrame:
     """Number written rows of ``place_rows``, less those that were to follow the others, by shifting each range by the sizes before it."""
     # One row per partition, so one task can add up their sizes.
     earlier = Window.orderBy("_sized").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy(F.col(_PART).alias("_sized")).agg(F.count(F.lit(1)).alias("_size"))
+    sizes = placed.groupBy(F.col(PART).alias("_sized")).agg(F.count(F.lit(1)).alias("_size"))
     sizes = sizes.select("_sized", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    key = F.lit(start + 1).cast("bigint") + F.col("_before") + F.col(_ROW)
-    return placed.join(sizes, F.col(_PART) == F.col("_sized")).withColumn(key_col, key).drop(_PART, _ROW, "_sized", "_before")
+    key = F.lit(start + 1).cast("bigint") + F.col("_before") + F.col(ROW)
+    return placed.join(sizes, F.col(PART) == F.col("_sized")).withColumn(key_col, key).drop(PART, ROW, "_sized", "_before")
 
 
 def assign_keys(df: DataFrame, key_col: str, order: Sequence[str], start: int = 0, keep: Keep = checkpointed) -> DataFrame:

@@ -22,7 +22,7 @@ from quaystar.functions.schema import (
 )
 from quaystar.operators import facts, lookups
 from quaystar.operators.dimensions import added_members, new_members
-from quaystar.plans import batch, integrity, operations, reports
+from quaystar.plans import batch, integrity, operations, reports, voyages
 from quaystar.session import new_work_location
 from quaystar.sources.events import encode_events, read_events
 from quaystar.sources.events import publish_events as send_events
@@ -416,3 +416,34 @@ def vessel_turnaround(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_facts(spark: SparkSession, folder: str) -> DataFrame:
     return operations.duplicate_facts(_stored(spark, folder)["fact_port_operations"])
+
+
+def delay_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.delay_outliers(_stored(spark, folder))
+
+
+def vessel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's periods of equal attributes; a table of all calls with the attributes then valid is written on the way."""
+    records = _records(spark, folder)
+    location = new_work_location(spark, "vessel-history")
+    written = {}
+    for name, make in (("periods", lambda: voyages.vessel_periods(records)), ("calls", lambda: voyages.calls_with_vessels(records, written["periods"]))):
+        make().write.parquet(f"{location}/{name}")
+        written[name] = spark.read.parquet(f"{location}/{name}")
+    return voyages.vessel_history(written["periods"], written["calls"])
+
+
+def vessel_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return voyages.vessel_routes(_records(spark, folder))
+
+
+def port_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    return voyages.port_congestion(_records(spark, folder))
+
+
+def berth_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return voyages.berth_conflicts(_records(spark, folder))
+
+
+def same_vessel_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return voyages.same_vessel_candidates(_records(spark, folder))

@@ -1,13 +1,11 @@
-"""Occupied berths, call turnaround and facts that were loaded twice."""
+"""Occupied berths, call turnaround, unusual delays and facts that were loaded twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _micros(c: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), c)
+from quaystar.functions.periods import counted_once, month_parts
 
 
 def berth_occupancy(records: DataFrame) -> DataFrame:
@@ -17,20 +15,11 @@ def berth_occupancy(records: DataFrame) -> DataFrame:
     ends; within a berth's month, each one adds only the time after the latest departure before
     it, so overlapping and repeated stays count once.
     """
-    stays = records.filter((F.col("Dptr_Dt") > F.col("Arvl_Dt")) & F.col("BerthID").isNotNull())
-    first, last = F.trunc(F.col("Arvl_Dt").cast("date"), "month"), F.trunc(F.col("Dptr_Dt").cast("date"), "month")
-    stays = stays.select(F.col("BerthID").alias("berth_id"), "Call_Key", "Arvl_Dt", "Dptr_Dt",
-                         F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
-    opens = _micros(F.col("month").cast("timestamp_ntz"))
-    closes = _micros(F.add_months("month", 1).cast("timestamp_ntz"))
-    parts = stays.select("berth_id", "month", "Call_Key", (closes - opens).alias("whole"),
-                         F.greatest(_micros(F.col("Arvl_Dt")), opens).alias("start"),
-                         F.least(_micros(F.col("Dptr_Dt")), closes).alias("end")).filter("end > start")
+    stays = records.filter((F.col("Dptr_Dt") > F.col("Arvl_Dt")) & F.col("BerthID").isNotNull()).withColumn("berth_id", F.col("BerthID"))
+    parts = month_parts(stays, "Arvl_Dt", "Dptr_Dt", ["berth_id", "Call_Key"])
     calls = parts.groupBy(F.col("berth_id").alias("_berth"), F.col("month").alias("_month")).agg(F.count_distinct("Call_Key").alias("calls"))
-    before = Window.partitionBy("berth_id", "month").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    alone = parts.select("berth_id", "month", "whole", "start", "end").distinct()
-    alone = alone.withColumn("start", F.greatest("start", F.coalesce(F.max("end").over(before), F.col("start"))))
-    covered = alone.groupBy("berth_id", "month", "whole").agg(F.sum(F.greatest(F.lit(0), F.col("end") - F.col("start"))).alias("micros"))
+    covered = counted_once(parts.drop("Call_Key"), ["berth_id", "month"])
+    covered = covered.groupBy("berth_id", "month", "whole").agg(F.sum(F.col("end") - F.col("start")).alias("micros"))
     covered = covered.join(calls, (F.col("berth_id") == F.col("_berth")) & (F.col("month") == F.col("_month")))
     # Whole-number arithmetic rounds the exact quotient once, half away from zero.
     hundredths = lambda top, bottom: F.expr(f"cast(({top} * 2 + {bottom}) div ({bottom} * 2) as decimal(36,0)) * 0.01bd").cast("decimal(38,2)")
@@ -69,3 +58,22 @@ def duplicate_facts(facts: DataFrame) -> DataFrame:
     for c in values:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     return facts.join(groups, same).filter("fact_key > original_fact_key").select("fact_key", "original_fact_key")
+
+
+def delay_outliers(tables: dict[str, DataFrame]) -> DataFrame:
+    """Facts whose delay weight is further from the median of their berth than 3 times 1.4826 times the median distance.
+
+    Each median is an exact aggregate of how often each weight occurs, counted in every map task first, so a busy berth
+    needs no task of its own. The two medians of each berth then go to its facts.
+    """
+    median = lambda c, scale: F.percentile(c, 0.5).cast(f"decimal(38,{scale})")
+    berths = tables["dim_berth"].select("berth_key", "berth_id")
+    facts = tables["fact_port_operations"].filter("delay_weight is not null").select("fact_key", "berth_key", "delay_weight").join(berths, "berth_key")
+    medians = facts.groupBy(F.col("berth_key").alias("_berth")).agg(median("delay_weight", 5).alias("berth_median"))
+    facts = facts.join(medians, F.col("berth_key") == F.col("_berth")).drop("_berth")
+    distance = F.abs(F.col("delay_weight") - F.col("berth_median"))
+    spreads = facts.groupBy(F.col("berth_key").alias("_berth")).agg(median(distance, 6).alias("berth_spread"))
+    facts = facts.join(spreads, F.col("berth_key") == F.col("_berth"))
+    limit = F.col("berth_spread") * F.lit("4.4478").cast("decimal(5,4)")
+    return facts.filter(distance.cast("decimal(20,10)") > limit.cast("decimal(20,10)")).select(
+        "fact_key", "berth_id", "delay_weight", "berth_median", "berth_spread")
