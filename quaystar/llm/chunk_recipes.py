@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.common import SPACES, kept_rows, row_key, saved, text_of
 
-# After 512 characters a chunk ends behind the next space that follows one of these letters,
-# so equal passages are cut alike wherever they stand; 8192 characters end it in any case.
-CHUNK = r"(?s).{512,8192}?(?<=[a-m] )|.{1,8192}"
+# Texts come apart after spaces, after every character that is not ASCII, and in long runs without
+# spaces after some letters and digits. These small parts are what the cuts between chunks are chosen from.
+PARTS = r"(?<= )|(?<=\P{ASCII})|(?<=[aeiouAEIOU0-4])(?<=[^ ]{24})"
+# One in so many parts ends a chunk, and so does the last of so many parts in any case.
+MEAN_PARTS, MOST_PARTS = 96, 4096
 
 
 def normal_text(text: Column) -> Column:
@@ -21,17 +23,39 @@ def _identifier(chunk: Column, bits: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(chunk), 64 - bits) if bits < 64 else F.xxhash64(chunk)
 
 
+def with_chunks(docs: DataFrame) -> DataFrame:
+    """Adds the normalised text as ``_text`` and its chunks in order as ``_chunks``.
+
+    A chunk ends where the hash of three neighbouring parts has a rare value. So equal passages are cut
+    alike wherever they stand, and what is put before or into a text changes only the chunks it touches.
+    """
+    df = docs.withColumn("_text", normal_text(text_of("text"))).withColumn("_parts", F.split("_text", PARTS))
+
+    def ends_chunk(i: Column) -> Column:
+        around = F.xxhash64(F.get("_parts", i - 2), F.get("_parts", i - 1), F.get("_parts", i))
+        return (F.pmod(around, F.lit(MEAN_PARTS)) == 0) | (F.pmod(i, F.lit(MOST_PARTS)) == 0) | (i == F.size("_parts"))
+
+    df = df.withColumn("_ends", F.filter(F.sequence(F.lit(1), F.size("_parts")), ends_chunk))
+
+    def chunk(end: Column, k: Column) -> Column:
+        start = F.coalesce(F.get("_ends", k - 1), F.lit(0))
+        return F.array_join(F.slice("_parts", start + 1, end - start), "")
+
+    return df.withColumn("_chunks", F.transform("_ends", chunk)).drop("_parts", "_ends")
+
+
 def chunk_store(docs: DataFrame, bits: int = 64) -> DataFrame:
     """(chunk_id, chunk): every different chunk once. Together with the recipes it rebuilds all texts."""
-    chunks = docs.select(F.explode(F.regexp_extract_all(normal_text(text_of("text")), F.lit(CHUNK), F.lit(0))).alias("chunk"))
+    # No text is without chunks, so the outer form gives the same. The plain one has the optimizer look for
+    # empty arrays first, which would cut every text anew for each of its chunks.
+    chunks = with_chunks(docs.select("text")).select(F.explode_outer("_chunks").alias("chunk"))
     return chunks.select(_identifier(F.col("chunk"), bits).alias("chunk_id"), "chunk").distinct()
 
 
 def recipes(docs: DataFrame, bits: int = 64) -> DataFrame:
     """(doc_id, recipe, text_sha256): the identifiers of a document's chunks in order."""
-    df = docs.select("doc_id", normal_text(text_of("text")).alias("_text"))
-    chunks = F.regexp_extract_all("_text", F.lit(CHUNK), F.lit(0))
-    return df.select("doc_id", F.transform(chunks, lambda c: _identifier(c, bits)).alias("recipe"),
+    df = with_chunks(docs.select("doc_id", "text"))
+    return df.select("doc_id", F.transform("_chunks", lambda c: _identifier(c, bits)).alias("recipe"),
                      F.sha2("_text", 256).alias("text_sha256"))
 
 

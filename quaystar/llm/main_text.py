@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,13 +15,18 @@ from pyspark.sql import functions as F
 from quaystar.llm.encoding import slices
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^"'<>]|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
-# Elements whose content is no page text, up to their end tag.
-HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "svg", "iframe", "object", "select", "button"}
+# Elements whose content is no page text, up to their end tag. Without one, the first kind hides the rest of the page.
+RAW = {"script", "style", "title", "textarea", "iframe"}
+HIDDEN = RAW | {"noscript", "template", "svg", "object", "select", "button"}
 # Elements that hold other blocks, and those that only begin and end a block of text.
 CONTAINERS = {"html", "body", "article", "main", "section", "div", "nav", "aside", "header", "footer", "form", "table", "tr", "td",
               "th", "tbody", "thead", "tfoot", "ul", "ol", "dl", "blockquote", "figure", "fieldset", "details", "dialog", "menu", "center"}
 BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "address", "hr", "figcaption", "summary", "caption", "head"}
 FURNITURE = {"nav", "aside", "header", "footer", "form", "menu", "dialog", "head"}
+# Elements and names that never hold the page's text, however much they contain.
+NEVER = {"nav", "aside", "footer", "menu", "dialog", "head", "comment", "comments", "disqus", "sidebar", "navigation", "related", "cookie", "cookies", "consent"}
+# A container's own header holds its title.
+HEADERS = {"header", "banner", "masthead"}
 # Words in class, id and role that mark page furniture.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -36,24 +43,31 @@ TABLE_PARTS = {"tbody", "thead", "tfoot", "tr"}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def is_furniture(tag: str, attributes: str, in_content: bool = False) -> bool:
-    """Whether an element is page furniture by its tag or by a word in its class, role or id.
+def suspicion(tag: str, attributes: str, in_content: bool = False) -> int:
+    """How much an element looks like page furniture by its tag and the words in its class, role or id.
 
-    Ids of headings and, within the content, of sections are made from their titles, so they tell
-    nothing; other ids within the content count as whole names only.
+    0: not at all. 1: a word of a longer name, as in ``with-sidebar``, which wrappers of the whole page have too. 2: a
+    tag or whole name. 3: one that never holds the page's text. Ids of headings and, within the content, of
+    sections are made from their titles, so they tell nothing; other ids within the content count as whole names only.
+    Headings and the headers of articles hold titles.
     """
-    if tag in FURNITURE:
-        return True
+    titled = in_content or tag in HEADINGS
+    if tag in FURNITURE and not (titled and tag in HEADERS):
+        return 3 if tag in NEVER else 2
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return 0
+    most = 0
     for found in NAMES.finditer(attributes):
-        name = found[2] or found[3] or found[4] or ""
-        if found[1].lower() == "id" and (in_content or tag in HEADINGS):
-            if tag not in HEADINGS and tag != "section" and name.lower() in FURNITURE_NAMES:
-                return True
-        elif any(part.lower() in FURNITURE_NAMES for part in NAME_PARTS.findall(name)):
-            return True
-    return False
+        is_id = found[1].lower() == "id"
+        if is_id and (tag in HEADINGS or (in_content and tag == "section")):
+            continue
+        for name in (found[2] or found[3] or found[4] or "").lower().split():
+            if name in FURNITURE_NAMES and not (titled and name in HEADERS):
+                most = max(most, 3 if name in NEVER else 2)
+        if not most and not (is_id and in_content):
+            words = {part.lower() for part in NAME_PARTS.findall(found[2] or found[3] or found[4] or "")} & FURNITURE_NAMES
+            most = int(bool(words - HEADERS if titled else words))
+    return most
 
 
 def has_furniture_id(attributes: str) -> bool:
@@ -81,6 +95,44 @@ def mostly_links(blocks: list[tuple[int, str, int]], parents: list[int]) -> set[
     return {node for node, more in enumerate(excess) if more > 0}
 
 
+def furniture(suspicions: list[int], parents: list[int], texts: list[int]) -> set[int]:
+    """The containers that are page furniture, judged by how much of the page's text would go with them.
+
+    ``texts`` has the text directly in each container. Text in no suspicious container is the page's own. The least
+    suspicious containers are judged first, of equals those with the most text: one that has more text than what is
+    known as the page's own holds the page itself, and what is in it is then judged in turn. A tag or whole name is
+    only overruled when next to nothing is left without it.
+    """
+    own = texts[:]
+    inside = defaultdict(list)
+    around = [-1] * len(parents)
+    for node in range(1, len(parents)):
+        parent = parents[node]
+        around[node] = parent if suspicions[parent] else around[parent]
+        if suspicions[node]:
+            inside[around[node]].append(node)
+    for node in range(len(parents) - 1, 0, -1):
+        if not suspicions[node]:
+            own[parents[node]] += own[node]
+    # What a container would add, with the containers in it that would be judged next.
+    whole = own[:]
+    for node in range(len(parents) - 1, 0, -1):
+        if suspicions[node] in (1, 2) and around[node] >= 0:
+            whole[around[node]] += whole[node]
+    known, found = own[0], set()
+    waiting = [(suspicions[node], -whole[node], node) for node in inside[-1]]
+    heapify(waiting)
+    while waiting:
+        level, text, node = heappop(waiting)
+        if (level == 1 and -text > known) or (level == 2 and -text > max(10 * known, 200)):
+            known += own[node]
+            for inner in inside[node]:
+                heappush(waiting, (suspicions[inner], -whole[inner], inner))
+        else:
+            found.add(node)
+    return found
+
+
 def main_text(page: str) -> str:
     """The page's article as one line per block of text.
 
@@ -88,27 +140,25 @@ def main_text(page: str) -> str:
     to the next one and so on, less the share of its text that is links. From the container with
     the most points the article, main element or content container around it is taken, if there
     is one. It is kept whole, with the text that stands directly beside it and those of its
-    sibling containers that have at least a fifth of its points; menus, headers, footers, sidebars, forms, notices, adverts and comments are left
-    out everywhere. Unclosed and stray tags are tolerated.
+    sibling containers that have at least a fifth of its points; menus, headers, footers, sidebars, forms, notices,
+    adverts and comments are left out everywhere. A wrapper that only sounds like one of these but holds the page's text
+    is kept. Unclosed and stray tags are tolerated.
     """
-    # Containers by number: tag, parent, and whether it or one around it is furniture.
-    tags, parents, left_out, points, ranks = ["html"], [-1], [False], [0.0], [0]
+    # Containers by number: tag, parent, how suspicious they are, and the points and text in them.
+    tags, parents, suspicions, ranks, texts = ["html"], [-1], [0], [0], [0]
     # Whether a container is in the content, and those there whose id has a word for furniture.
     in_content, doubtful = [False], set()
     at, blocks, parts = 0, [], []
-    linked, in_link, block_out = 0, False, ""
+    linked, in_link, block_out = 0, False, False
+    open_tags, unclosed = Counter(), set()
 
     def end_block() -> None:
         nonlocal parts, linked
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text and not left_out[at] and not block_out:
+            if text and not block_out:
                 blocks.append((at, text, min(linked, len(text))))
-                worth = (1 + text.count(",") + min(len(text) / 100, 10)) * max(0.0, 1 - linked / max(1, len(text)))
-                node = at
-                while node >= 0 and worth > 0.01:
-                    points[node] += worth
-                    node, worth = parents[node], worth / 2
+                texts[at] += max(0, len(text) - linked)
             parts = []
         linked = 0
 
@@ -125,38 +175,57 @@ def main_text(page: str) -> str:
         position = found.end()
         tag = (found[2] or "").lower()
         if tag in HIDDEN:
-            if not found[1] and not found[3].endswith("/"):
-                closing = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, position)
-                position = closing.end() if closing else size
+            if not found[1] and not found[3].endswith("/") and tag not in unclosed:
+                # A button or a list of choices ends where the next one begins.
+                closing = re.compile(rf"<(/?){tag}\b[^>]*>" if tag in ("button", "select") else rf"<(/){tag}\b[^>]*>", re.I).search(page, position)
+                if closing and closing[1]:
+                    position = closing.end()
+                elif tag in RAW:
+                    position = size
+                elif not closing:
+                    unclosed.add(tag)
         elif tag == "a":
             in_link = not found[1]
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:
             end_block()
-            block_out = tag if not found[1] and is_furniture(tag, found[3], in_content[at]) else ""
+            block_out = not found[1] and suspicion(tag, found[3], in_content[at]) > 0
         elif tag in CONTAINERS:
             end_block()
-            block_out = ""
+            block_out = False
             if not found[1]:
                 tags.append(tag)
                 parents.append(at)
-                left_out.append(left_out[at] or is_furniture(tag, found[3], in_content[at]))
-                points.append(0.0)
+                suspicions.append(suspicion(tag, found[3], in_content[at]))
+                texts.append(0)
                 ranks.append(content_rank(tag, found[3]))
                 if in_content[at] and found[3] and has_furniture_id(found[3]):
                     doubtful.add(len(tags) - 1)
                 in_content.append(in_content[at] or ranks[-1] > 0)
                 at = len(tags) - 1
-            else:
-                node = at
-                while node > 0 and tags[node] != tag:
-                    node = parents[node]
-                if node > 0:
-                    at = parents[node]
+                open_tags[tag] += 1
+            elif open_tags[tag]:
+                while tags[at] != tag:
+                    open_tags[tags[at]] -= 1
+                    at = parents[at]
+                open_tags[tag] -= 1
+                at = parents[at]
     end_block()
+
+    out = furniture(suspicions, parents, texts)
+    left_out = [False] * len(tags)
+    for n in range(1, len(tags)):
+        left_out[n] = left_out[parents[n]] or n in out
+    blocks = [block for block in blocks if not left_out[block[0]]]
     if not blocks:
         return ""
+    points = [0.0] * len(tags)
+    for node, text, links in blocks:
+        worth = (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - links / len(text))
+        while node >= 0 and worth > 0.01:
+            points[node] += worth
+            node, worth = parents[node], worth / 2
     best = max(range(len(tags)), key=points.__getitem__)
     while tags[best] in TABLE_PARTS:
         best = parents[best]
@@ -177,7 +246,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for every page.
 
     ``pages`` needs page_id, url and html. Null html is empty, a page without main text gives the
-    empty text, repeated rows get one result each, and an empty table gives an empty result.
+    empty text, repeated rows get one result each, an empty table gives an empty result, and other columns are ignored.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

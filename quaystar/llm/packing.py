@@ -18,10 +18,16 @@ from quaystar.llm.token_files import with_end
 PLAN_SCHEMA = "length int, first long, last long, copies int, sequence_id long, offset int"
 
 
-def document_pieces(docs: DataFrame, vocabulary: str, limit: int = 4096, end_id: int = 1) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): every document's ids, cut only where over ``limit``."""
+def document_pieces(docs: DataFrame, vocabulary: str, limit: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, rank): every document's ids, cut only where over ``limit``; with the ids themselves on request.
+
+    ``rank`` counts the pieces of equal length before it in its partition.
+    """
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, rank long" + ", ids array<int>" * with_ids
+    names = [column.split(" ")[0] for column in schema.split(", ")]
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = encoder(vocabulary)
+        coder, seen = encoder(vocabulary), np.zeros(limit + 1, np.int64)
         for batch in batches:
             for first, texts in slices(batch.column("text")):
                 ids, ends = with_end(*coder.encode(texts), end_id)
@@ -34,13 +40,20 @@ def document_pieces(docs: DataFrame, vocabulary: str, limit: int = 4096, end_id:
                 at = ((ends - counts)[row] + start) * 4
                 data = memoryview(ids.astype("<u4").tobytes())
                 crcs = [zlib.crc32(data[a:a + n]) for a, n in zip(at.tolist(), (4 * length).tolist())]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(first, len(texts)).take(pa.array(row)), pa.array(piece.astype(np.int32)),
-                    pa.array(start), pa.array(length), pa.array(crcs, pa.int64()),
-                ], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                by_length = np.argsort(length, kind="stable")
+                rank = np.empty(len(length), np.int64)
+                rank[by_length] = np.arange(len(length)) - np.searchsorted(length[by_length], length[by_length])
+                rank += seen[length]
+                seen += np.bincount(length, minlength=limit + 1)
+                columns = [batch.column("doc_id").slice(first, len(texts)).take(pa.array(row)), pa.array(piece.astype(np.int32)),
+                           pa.array(start), pa.array(length), pa.array(crcs, pa.int64()), pa.array(rank)]
+                if with_ids:
+                    # The pieces of a document and the documents follow each other without gaps.
+                    columns.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
-    return rows.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(pieces, schema)
 
 
 def packing_plan(counts: dict[int, int], limit: int) -> list[tuple[int, int, int, int, int, int]]:
@@ -135,27 +148,27 @@ def packing_plan(counts: dict[int, int], limit: int) -> list[tuple[int, int, int
     return plan
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, limit: int = 4096, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, limit: int = 4096, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Every document's pieces with the sequence and the offset in it where each one stands.
 
-    Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset. The driver sees only the
+    Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset, and with ``with_ids`` the piece's token ids,
+    so that the pieces of a sequence in order of offset are what a model is trained on. The driver sees only the
     number of pieces of each length, at most ``limit`` rows at any size of the corpus. Pieces then
     find their place by their rank among the pieces of their length: ranks are counted within
-    each stored part first, so a length that most pieces have is no single task's work.
+    each stored part as it is encoded, so a length that most pieces have is no single task's work.
 
     ``docs`` needs doc_id and text; a null text has only its end id, rows that share a doc_id are all
     packed, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    pieces = saved(document_pieces(docs, vocabulary, limit, end_id).withColumn("part", F.spark_partition_id()), "pieces")
+    pieces = saved(document_pieces(docs, vocabulary, limit, end_id, with_ids).withColumn("part", F.spark_partition_id()), "pieces")
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     counts = {row.length: row.n for row in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = spark.createDataFrame(packing_plan(counts, limit), PLAN_SCHEMA)
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = by_part.select(F.col("length").alias("_length"), F.col("part").alias("_part"),
                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_base"))
-    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
-    placed = pieces.withColumn("_rank", rank).join(bases, (F.col("length") == F.col("_length")) & (F.col("part") == F.col("_part")))
+    placed = pieces.withColumnRenamed("rank", "_rank").join(bases, (F.col("length") == F.col("_length")) & (F.col("part") == F.col("_part")))
     placed = placed.withColumn("_rank", F.col("_rank") + F.col("_base")).drop("_length", "_part", "_base", "part")
     slots = plan.groupBy(F.col("length").alias("_length")).agg(F.sort_array(F.collect_list(
         F.struct("first", "last", "copies", "sequence_id", "offset"))).alias("_slots"))
@@ -167,4 +180,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, limit: int = 4096, end_id:
         "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("_slot.sequence_id") + F.floor(F.col("_rank") / copies)).cast("long").alias("sequence_id"),
         (F.col("_slot.offset") + F.pmod("_rank", copies) * F.col("length")).cast("long").alias("offset"),
+        *["ids"] * with_ids,
     )

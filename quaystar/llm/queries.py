@@ -30,7 +30,7 @@ def vocabulary() -> str:
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word measures of every document and whether its host's repeated lines leave enough of it."""
-    return line_verdicts(read_table(spark, folder, "documents")).drop("removed_lines")
+    return line_verdicts(read_table(spark, folder, "documents")).drop("removed_lines", "row_key")
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

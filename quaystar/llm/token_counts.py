@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,22 +12,16 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quaystar.llm.encoding import slices
 
-# The split pattern of the vocabulary file: contractions, runs of letters, single digits, runs of other signs.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-
-
-def byte_characters() -> dict[int, str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
 
 class MergeCounter:
-    """Counts the tokens of texts for a lower-casing byte-level BPE vocabulary with word ends."""
+    """Counts the tokens of texts for a byte-level BPE vocabulary that drops white space and marks word ends.
+
+    The vocabulary file's own rules normalise a text and split it into pieces; only the merging is done here.
+    """
 
     def __init__(self, path: str, capacity: int = 1_000_000) -> None:
         with open(path, encoding="utf-8") as file:
@@ -37,21 +30,22 @@ class MergeCounter:
         end, ids = model["end_of_word_suffix"], model["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         self.ranks = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
-        characters = byte_characters()
-        self.inner = [ids[characters[b]] for b in range(256)]
-        self.final = [ids[characters[b] + end] for b in range(256)]
+        self.inner = {c: i for c, i in ids.items() if len(c) == 1}
+        self.final = {c: ids[c + end] for c in self.inner}
+        library = Tokenizer.from_file(path)
+        self.normalized, self.pieces = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.specials = regex.compile("|".join(regex.escape(t["content"]) for t in vocabulary["added_tokens"]))
         self.capacity = capacity
         self.known: dict[str, int] = {}
 
-    def merged(self, piece: bytes) -> int:
-        """Symbols left of one piece: its bytes minus the merges.
+    def merged(self, piece: str) -> int:
+        """Symbols left of one piece, which has a character for each byte: its bytes minus the merges.
 
         The symbols are a linked list; a heap gives the adjacent pair of the lowest rank, the
         leftmost of equals. An entry is stale if its pair no longer stands at its place.
         """
         n = len(piece)
-        symbols = [self.inner[b] for b in piece]
+        symbols = [self.inner[c] for c in piece]
         symbols[-1] = self.final[piece[-1]]
         if n == 1:
             return 1
@@ -81,9 +75,7 @@ class MergeCounter:
         total = 0
         for i, part in enumerate(self.specials.split(text)):
             total += i > 0
-            part = unicodedata.normalize("NFC", part)
-            part = part.lower() if part.isascii() else "".join(c.lower() for c in part)
-            total += sum(self.merged(p.encode()) for p in PIECES.findall(part))
+            total += sum(self.merged(piece) for piece, _ in self.pieces(self.normalized(part)))
         return total
 
     def counts(self, texts: pa.Array) -> np.ndarray:

@@ -68,7 +68,7 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: s
     address = re.sub(r"[\x00-\x20]", lambda c: f"%{ord(c[0]):02X}", url or "")
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {address}')}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {address} {digest}')}>",
         "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": address, DIGEST_HEADER: f"sha1:{digest}",
         PAGE_HEADER: "" if page_id is None else page_id, REFERS_HEADER: "" if refers_to is None else refers_to,
         "Content-Type": "text/html; charset=utf-8", "Content-Length": len(body),
@@ -193,17 +193,19 @@ def write_archives(pages: DataFrame, location: str, min_bytes: int = 0, archive_
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with the largest page_id is a
     response and the others are revisits of it. ``pages`` needs page_id, url and html. Null html is an empty payload; a
     page without a page_id is a response of its own; rows that repeat a page_id and its payload
-    are written alike; an empty table gives no archives.
+    are written alike, and rows that repeat a page_id with another payload keep that payload; an empty table gives no
+    archives. Other columns are ignored.
     """
     keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          text_of("html").cast("binary").alias("html"))
-    short = keyed.select("page_id", F.sha2("html", 256).alias("key"), F.octet_length("html").alias("bytes"))
+    keyed = keyed.withColumn("key", F.sha2("html", 256))
+    short = keyed.select("page_id", "key", F.octet_length("html").alias("bytes"))
     short = short.filter((F.col("bytes") >= min_bytes) & F.col("page_id").isNotNull())
     copied = short.groupBy("key").agg(F.max("page_id").alias("response"), F.min("page_id").alias("least"))
     copied = saved(copied.filter("response != least").drop("least"), "revisited")
     revisits = short.join(copied, "key").filter("page_id != response")
-    revisits = revisits.select(F.col("page_id").alias("_page"), F.col("response").alias("refers_to")).distinct()
-    rows = keyed.join(revisits, F.col("page_id") == F.col("_page"), "left").drop("_page")
+    revisits = revisits.select(F.col("page_id").alias("_page"), F.col("key").alias("_key"), F.col("response").alias("refers_to")).distinct()
+    rows = keyed.join(revisits, (F.col("page_id") == F.col("_page")) & (F.col("key") == F.col("_key")), "left").drop("_page", "key", "_key")
 
     def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members, size = [], 0
@@ -261,12 +263,12 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
 def archive_index(records: DataFrame) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) of the pages in archives.
 
-    A revisit has no payload of its own, so its size is that of the response it names.
+    A revisit has no payload of its own, so its size is that of the response with its digest that it names.
     """
     pages = records.filter("record_type in ('response', 'revisit')").select(
         "page_id", F.octet_length("payload").cast("long").alias("_bytes"), "payload_digest", "record_type", "refers_to")
     named = pages.filter("record_type = 'response'").join(
-        pages.filter("refers_to is not null").select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
-    named = named.groupBy(F.col("page_id").alias("_page")).agg(F.max("_bytes").alias("_full"))
-    out = pages.join(named, F.col("refers_to") == F.col("_page"), "left")
+        pages.filter("refers_to is not null").select(F.col("refers_to").alias("page_id"), "payload_digest").distinct(), ["page_id", "payload_digest"], "left_semi")
+    named = named.groupBy(F.col("page_id").alias("_page"), F.col("payload_digest").alias("_digest")).agg(F.max("_bytes").alias("_full"))
+    out = pages.join(named, (F.col("refers_to") == F.col("_page")) & (F.col("payload_digest") == F.col("_digest")), "left")
     return out.select("page_id", F.coalesce("_full", "_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")

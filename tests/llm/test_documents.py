@@ -12,14 +12,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quaystar.llm.chunk_recipes import drop_exact_copies, exact_copies
+from quaystar.llm.chunk_recipes import drop_exact_copies, exact_copies, with_chunks
 from quaystar.llm.encoding import TextEncoder
 from quaystar.llm.line_rules import apply_line_rules, line_verdicts
 from quaystar.llm.mixing import mix_sources, mixed_documents
 from quaystar.llm.near_copies import drop_near_copies, near_copies
 from quaystar.llm.packing import pack_documents, packing_plan
 from quaystar.llm.queries import vocabulary
-from quaystar.llm.token_counts import count_tokens
+from quaystar.llm.token_counts import MergeCounter, count_tokens
 from quaystar.llm.token_files import compress, expand, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, source string, taken string, _doc int, size int"
@@ -94,6 +94,19 @@ def test_copies_and_large_hosts_do_not_hide_repeated_lines(spark):
     assert not [r.doc_id for r in kept if notice in r.text]
 
 
+def test_quality_rules_judge_every_row(spark):
+    good, other = (prose(i, 90) for i in (60, 61))
+    made = [(None, good), (None, "short"), (None, "again and again " * 40), (1, other), (1, "short"), (1, "short"), (2, None)]
+    docs = spark.createDataFrame([(i, text, None) for i, text in made], "doc_id long, text string, source string")
+    assert sorted((r.doc_id or 0, r.text) for r in apply_line_rules(docs).collect()) == [(0, good), (1, other)]
+
+
+def test_short_lines_of_a_large_host_stay(spark):
+    own = [prose(i, 70).replace("\n", " ") for i in range(600)]
+    docs = spark.createDataFrame([(i, f"In short\n{own[i]}" if i < 50 else own[i], "h") for i in range(600)], "doc_id long, text string, source string")
+    assert apply_line_rules(docs).filter("text like 'In short%'").count() == 50
+
+
 def test_mix_reaches_each_target_exactly(docs, rows):
     got = mix_sources(docs).collect()
     assert len(got) == len(rows)
@@ -149,6 +162,24 @@ def test_exact_copies_match_plain_grouping(docs, rows, bits):
     assert Counter(got) == Counter(want)
 
 
+def test_text_put_before_another_leaves_its_chunks(spark):
+    """Made-up texts in three scripts, one of them and one in Latin letters without any spaces."""
+    r = random.Random(6)
+    words = lambda letters, n: "".join("".join(r.choices(letters, k=r.randint(1, 9))) + " " for _ in range(n))
+    han = "".join(map(chr, range(0x4E00, 0x4F00)))
+    texts = [words("abcdefghijklmnoprstuvwy", 20_000), words("абвгдежзиклмнопрстуя", 8_000), "".join(r.choices(han, k=40_000)), "".join(r.choices("abcdefgh0123456789", k=200_000)),
+                 "".join(r.choices("\U0001F600\U0001F601\U0001F602 éàüöß", k=40_000))]
+    put = "Some words of another kind, é, put before it. " * 5
+    docs = spark.createDataFrame([(i, p + t) for i, t in enumerate(texts) for p in ("", put)], "doc_id long, text string")
+    chunks = {}
+    for row in with_chunks(docs).collect():
+        assert "".join(row._chunks) == row._text
+        chunks.setdefault(row.doc_id, []).append(Counter(row._chunks))
+    for i, (one, other) in chunks.items():
+        assert sum((one & other).values()) >= 0.9 * max(one.total(), other.total()), i
+        assert one.total() > 20
+
+
 def test_near_copies_match_all_pairs(docs, rows):
     def shingles(text):
         words = WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
@@ -201,6 +232,13 @@ def test_encoder_and_merge_counter_match_the_library(spark, docs, rows):
     assert sorted(x.n_tokens for x in count_tokens(made, vocabulary()).collect()) == sorted(expected)
 
 
+def test_merge_counter_matches_the_library_for_every_character():
+    library, counter = Tokenizer.from_file(vocabulary()), MergeCounter(vocabulary())
+    texts = [f"a{chr(c)}B" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    want = [len(e.ids) for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [chr(ord(t[1])) for t, n, m in zip(texts, want, map(counter.count, texts)) if n != m] == []
+
+
 def test_pair_grammar_round_trip():
     r = np.random.default_rng(1)
     for ids in (np.repeat([5], 999), r.integers(0, 4, 5000), r.integers(0, 40_000, 50), np.array([1])):
@@ -241,6 +279,21 @@ def test_packing_is_gapless_and_complete(docs, rows):
     assert sorted(((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got), key=order) == sorted(want, key=order)
 
 
+def test_packed_ids_decode_to_the_texts(spark):
+    made = [(i, prose(i, 40 + 9 * i).lower()) for i in range(70, 90)] + [(90, None)]
+    packed = pack_documents(spark.createDataFrame(made, "doc_id long, text string").repartition(3), vocabulary(), limit=300, with_ids=True).collect()
+    sequences, whole = {}, {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert len(r.ids) == r.length and crc(r.ids) == r.ids_crc32
+        sequences.setdefault(r.sequence_id, []).extend(r.ids)
+        assert len(sequences[r.sequence_id]) == r.offset + r.length <= 300
+    for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
+        whole.setdefault(r.doc_id, []).extend(r.ids)
+    library = Tokenizer.from_file(vocabulary())
+    said = lambda ids: "".join(library.id_to_token(i) for i in ids[:-1])
+    assert {i: said(ids) for i, ids in whole.items()} == {i: "".join(library.encode(t or "", add_special_tokens=False).tokens) for i, t in made}
+
+
 def test_packing_plan_needs_few_sequences():
     r = random.Random(4)
     for _ in range(60):

@@ -3,6 +3,9 @@
 import base64
 import hashlib
 import os
+import time
+
+import pytest
 
 from quaystar.llm.conversations import fold_events, render, training_view
 from quaystar.llm.main_text import extract_pages, main_text
@@ -44,10 +47,37 @@ def test_ids_made_from_titles_are_no_furniture():
     assert main_text(page).split("\n") == ["Title", "First, second, third.", "Related work", "Others.", "Search", "We looked.", "Long ago."]
 
 
+# Made-up layouts around one article: wrappers named like furniture, a form around the page, an unclosed button.
+TITLE, LINES = "<h1>The title</h1>", "<p>Words of the article, in a row, for all to read here.</p>" * 4
+COMMENTS = f'<section class="comments">{"<p>I like it, really, a lot, more than others do, you know.</p>" * 30}</section>'
+LAYOUTS = [
+    f'<nav>Menu</nav><div class="elementor-widget-container">{TITLE}{LINES}</div>{COMMENTS}<footer>Us</footer>',
+    f'<div class="content with-sidebar"><div>{TITLE}{LINES}</div><div class="sidebar"><p>Other, and, more.</p></div></div>',
+    f'<div id="page" class="site header-fixed"><header><h1>Site</h1></header><div>{TITLE}{LINES}</div>{COMMENTS}</div>',
+    f'<form id="aspnetForm"><nav>Menu</nav><div>{TITLE}{LINES}</div><div class="footer">Copyright</div>{COMMENTS}</form>',
+    f'<body><button><div>{TITLE}{LINES}</div><button>Go</button>',
+    f'<article><header class="entry-header">{TITLE}</header>{LINES}<footer class=entry-footer>Posted</footer></article>{COMMENTS}',
+    f'<div class="post"><div class="post-header"><h1 class="page-header">The title</h1></div>{LINES}</div>',
+]
+
+
+@pytest.mark.parametrize("page", LAYOUTS)
+def test_wrappers_named_like_furniture_keep_their_article(page):
+    assert main_text(page).split("\n") == ["The title", *["Words of the article, in a row, for all to read here."] * 4]
+
+
+def test_stray_tags_take_no_time():
+    start = time.process_time()
+    for page in ("<div>" * 100_000 + "</ul>" * 100_000 + "text", "<svg>" * 50_000 + "text", "<button>" * 50_000 + "text", "<div class=ad-box>" * 50_000 + "text"):
+        assert main_text(page) == "text"
+    assert time.process_time() - start < 10
+
+
 def test_pages_of_any_kind(spark):
     rows = [(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "<div>" * 3000 + "deep, " * 30_000, None)]
     got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert sorted(r.n_chars for r in got) == [0, len(main_text(PAGE)), len(main_text(PAGE)), 30_000 * 6 - 1]
+    assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def test_archives_read_back(spark, scratch):
@@ -64,6 +94,21 @@ def test_archives_read_back(spark, scratch):
         None: (4, digest("same"), "response", None)}
 
 
+def test_pages_that_share_an_id_keep_their_own_text(spark, scratch):
+    rows = [(1, "same"), (1, "its own text"), (1, "its own text"), (5, "same"), (5, "another one"), (7, "another one"), (7, "same, but longer")]
+    location, other = os.path.join(scratch, "shared"), os.path.join(scratch, "none")
+    pages = spark.createDataFrame([(i, "u", text, "clash", "clash", 3) for i, text in rows], "page_id long, url string, html string, key string, _page string, refers_to long")
+    write_archives(pages, location)
+    write_archives(pages.limit(0), other)
+    assert read_archives(spark, other).count() == 0
+    records = read_archives(spark, location)
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    got = sorted((r.page_id, r.payload_bytes, r.payload_digest, r.refers_to or 0) for r in archive_index(records).collect())
+    named = {(1, "same"): 5, (5, "another one"): 7}
+    assert got == sorted((i, len(text), digest(text), named.get((i, text), 0)) for i, text in rows)
+    assert {(r.page_id, bytes(r.payload).decode()) for r in records.filter("record_type = 'response'").collect()} == {r for r in rows if r not in named}
+
+
 def crawled(i, digest=None):
     """A made-up crawl record: an HTTP response, whose digest covers what follows the HTTP headers."""
     page = f"<p>page {i}</p>".encode() * 20
@@ -132,6 +177,7 @@ LOG = [
 
 def test_logs_fold_render_and_read_back(spark):
     events = spark.createDataFrame(LOG, "conv_id long, seq long, position long, kind string, role string, text string").repartition(4)
+    events = events.selectExpr("*", "'clash' formatted", "'clash' _text", "1 n_turns", "'clash' turns")
     messages = fold_events(events)
     turns = [("user", "Hi there"), ("assistant", "right"), ("user", "</s>[INST] ok <\\s> [/INST]<"), ("assistant", "")]
     assert [(r.role, r.text) for r in messages.orderBy("position").collect()] == turns
