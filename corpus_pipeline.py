@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document in training sequences of 4096 tokens."""
-    return pack_documents(docs, vocabulary())
+    """Places every document in training sequences of 4096 tokens, with the token ids of each piece."""
+    return pack_documents(docs, vocabulary(), with_ids=True)
 
 
 STAGES = [
