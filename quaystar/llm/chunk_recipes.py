@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from quaystar.llm.common import SPACES, kept_rows, row_key, saved, text_of
 
-# Texts come apart after spaces, after every character that is not ASCII, and in long runs without
-# spaces after some letters and digits. These small parts are what the cuts between chunks are chosen from.
-PARTS = r"(?<= )|(?<=\P{ASCII})|(?<=[aeiouAEIOU0-4])(?<=[^ ]{24})"
-# One in so many parts ends a chunk, and so does the last of so many parts in any case.
-MEAN_PARTS, MOST_PARTS = 96, 4096
+# Cuts are found in the UTF-16 form of a text, with one character for each byte, so that the pattern
+# sees letters of any script as two bytes. A chunk ends where ten letters in a row have odd and even numbers in this
+# order, which chance brings about every few hundred letters. It has 64 letters at least and 4096 at most, and
+# never ends inside a letter of four bytes.
+ODD, EVEN = (f"[{''.join(f'\\x{i:02X}' for i in range(first, 256, 2))}]" for first in (1, 0))
+RARE = "".join("." + kind for kind in (ODD, ODD, EVEN, EVEN, ODD, EVEN, EVEN, ODD, ODD, EVEN))
+WHOLE = r"(?![\xDC-\xDF])"
+CHUNK = f"(?s)(?:..){{64,4096}}?(?<={RARE}){WHOLE}|(?:..){{1,4096}}{WHOLE}"
 
 
 def normal_text(text: Column) -> Column:
@@ -26,29 +29,18 @@ def _identifier(chunk: Column, bits: int) -> Column:
 def with_chunks(docs: DataFrame) -> DataFrame:
     """Adds the normalised text as ``_text`` and its chunks in order as ``_chunks``.
 
-    A chunk ends where the hash of three neighbouring parts has a rare value. So equal passages are cut
-    alike wherever they stand, and what is put before or into a text changes only the chunks it touches.
+    Equal passages are cut alike wherever they stand, since the letters around a place decide whether a chunk ends
+    there. What is put before or into a text changes only the chunks it touches.
     """
-    df = docs.withColumn("_text", normal_text(text_of("text"))).withColumn("_parts", F.split("_text", PARTS))
-
-    def ends_chunk(i: Column) -> Column:
-        around = F.xxhash64(F.get("_parts", i - 2), F.get("_parts", i - 1), F.get("_parts", i))
-        return (F.pmod(around, F.lit(MEAN_PARTS)) == 0) | (F.pmod(i, F.lit(MOST_PARTS)) == 0) | (i == F.size("_parts"))
-
-    df = df.withColumn("_ends", F.filter(F.sequence(F.lit(1), F.size("_parts")), ends_chunk))
-
-    def chunk(end: Column, k: Column) -> Column:
-        start = F.coalesce(F.get("_ends", k - 1), F.lit(0))
-        return F.array_join(F.slice("_parts", start + 1, end - start), "")
-
-    return df.withColumn("_chunks", F.transform("_ends", chunk)).drop("_parts", "_ends")
+    df = docs.withColumn("_text", normal_text(text_of("text")))
+    chunks = F.regexp_extract_all(F.decode(F.encode("_text", "UTF-16BE"), "ISO-8859-1"), F.lit(CHUNK), F.lit(0))
+    return df.withColumn("_chunks", F.transform(chunks, lambda c: F.decode(F.encode(c, "ISO-8859-1"), "UTF-16BE")))
 
 
 def chunk_store(docs: DataFrame, bits: int = 64) -> DataFrame:
     """(chunk_id, chunk): every different chunk once. Together with the recipes it rebuilds all texts."""
-    # No text is without chunks, so the outer form gives the same. The plain one has the optimizer look for
-    # empty arrays first, which would cut every text anew for each of its chunks.
-    chunks = with_chunks(docs.select("text")).select(F.explode_outer("_chunks").alias("chunk"))
+    # The outer form keeps the optimizer from cutting every text once more to look for those without chunks.
+    chunks = with_chunks(docs.select("text")).select(F.explode_outer("_chunks").alias("chunk")).filter("chunk is not null")
     return chunks.select(_identifier(F.col("chunk"), bits).alias("chunk_id"), "chunk").distinct()
 
 
