@@ -37,18 +37,20 @@ def with_chunks(docs: DataFrame) -> DataFrame:
     return df.withColumn("_chunks", F.transform(chunks, lambda c: F.decode(F.encode(c, "ISO-8859-1"), "UTF-16BE")))
 
 
-def chunk_store(docs: DataFrame, bits: int = 64) -> DataFrame:
+def cut_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, chunks, text_sha256) of every document, written once for the two steps that read it."""
+    return saved(with_chunks(docs.select("doc_id", "text")).select("doc_id", F.col("_chunks").alias("chunks"), F.sha2("_text", 256).alias("text_sha256")), "chunks")
+
+
+def chunk_store(cut: DataFrame, bits: int = 64) -> DataFrame:
     """(chunk_id, chunk): every different chunk once. Together with the recipes it rebuilds all texts."""
-    # The outer form keeps the optimizer from cutting every text once more to look for those without chunks.
-    chunks = with_chunks(docs.select("text")).select(F.explode_outer("_chunks").alias("chunk")).filter("chunk is not null")
+    chunks = cut.select(F.explode("chunks").alias("chunk"))
     return chunks.select(_identifier(F.col("chunk"), bits).alias("chunk_id"), "chunk").distinct()
 
 
-def recipes(docs: DataFrame, bits: int = 64) -> DataFrame:
+def recipes(cut: DataFrame, bits: int = 64) -> DataFrame:
     """(doc_id, recipe, text_sha256): the identifiers of a document's chunks in order."""
-    df = with_chunks(docs.select("doc_id", "text"))
-    return df.select("doc_id", F.transform("_chunks", lambda c: _identifier(c, bits)).alias("recipe"),
-                     F.sha2("_text", 256).alias("text_sha256"))
+    return cut.select("doc_id", F.transform("chunks", lambda c: _identifier(c, bits)).alias("recipe"), "text_sha256")
 
 
 def exact_copies(docs: DataFrame, bits: int = 64) -> DataFrame:
@@ -64,9 +66,10 @@ def exact_copies(docs: DataFrame, bits: int = 64) -> DataFrame:
     all rows of its text have none. An empty table gives an empty result. ``bits`` is the length of
     the identifiers.
     """
-    disputed = (chunk_store(docs, bits).groupBy("chunk_id").agg(F.count("*").alias("n")).filter("n > 1")
+    cut = cut_texts(docs)
+    disputed = (chunk_store(cut, bits).groupBy("chunk_id").agg(F.count("*").alias("n")).filter("n > 1")
                 .agg(F.collect_list("chunk_id").alias("ids")))
-    listed = recipes(docs, bits).withColumn(
+    listed = recipes(cut, bits).withColumn(
         "_whole", F.when(F.arrays_overlap("recipe", disputed.scalar()), F.col("text_sha256")).otherwise(F.lit("")))
     listed = saved(listed.withColumn("_row", F.monotonically_increasing_id()), "recipes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
