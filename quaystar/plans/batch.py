@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.functions.cleaning import conform
-from quaystar.functions.schema import DATE_COLUMNS, DIMENSION_TABLES, FACT_TABLE, FACT_VALUE_NAMES, WAREHOUSE_TABLES
+from quaystar.functions.schema import DATE_COLUMNS, DIMENSION_TABLES, FACT_TABLE, FACT_VALUE_NAMES, RAW_NAMES, WAREHOUSE_TABLES
 from quaystar.operators.dimensions import named_members, new_members
 from quaystar.operators.facts import (
     REASONS,
@@ -31,12 +31,17 @@ from quaystar.operators.facts import (
 )
 from quaystar.operators.keys import number_rows, place_rows
 from quaystar.operators.lookups import DATE_KEYS, RECORD_LOOKUPS
-from quaystar.sources.warehouse import Warehouse
+from quaystar.sources.warehouse import LOAD_COLUMN, Warehouse
+from quaystar.sources.workbooks import file_of, workbook_rows
 
 REJECTS_TABLE = "fact_rejects"
 # The keys of loaded facts with the source positions they came from.
 FACT_SOURCES = "fact_sources"
 BATCH_SOURCE = ["_seq", "source_file", "sheet_row"]
+# The workbook files that were loaded, with what came of their rows.
+WORKBOOK_FILES = "workbook_files"
+WORKBOOK_REPORT = ("file_id bigint, source_file string, rows_read bigint, facts_loaded bigint, facts_rejected bigint, "
+                   "containers bigint, first_arrival date, last_arrival date")
 
 
 @dataclass
@@ -159,6 +164,40 @@ def load_batch(wh: Warehouse, sheet_rows: DataFrame, reload: bool = False,
     return load_records(wh, rec, load_id, keep=BATCH_SOURCE, order=["_seq"])
 
 
+def load_workbooks(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Load the workbook files (file_id, source_file, content) that were not loaded yet; returns the report on all loaded ones.
+
+    Their rows add members and facts to the stored ones, in the order of file_id and sheet row. Rows without any value are
+    passed over, refused ones quarantined. Which files a load took is written with it, so a stopped load takes them again.
+    """
+    load_id = wh.next_load_id("workbooks")
+    wh.create_missing_tables()
+    loaded = wh.side_table(WORKBOOK_FILES)
+    if loaded is not None:
+        # What a stopped attempt of this load noted does not count.
+        files = files.join(loaded.filter(F.col(LOAD_COLUMN) != load_id).select("file_id"), "file_id", "left_anti")
+    if not files.select("file_id").isEmpty():
+        has_value = F.coalesce(*[F.nullif(F.trim(F.col(c)), F.lit("")) for c in RAW_NAMES]).isNotNull()
+        load_records(wh, conform(workbook_rows(files).filter(has_value)), load_id, keep=BATCH_SOURCE, order=["_seq"],
+                     after_facts=lambda _: wh.write_side_table(WORKBOOK_FILES, _workbook_report(wh, files, load_id), load_id))
+    report = wh.side_table(WORKBOOK_FILES)
+    return wh.spark.createDataFrame([], WORKBOOK_REPORT) if report is None else report.drop(LOAD_COLUMN)
+
+
+def _workbook_report(wh: Warehouse, files: DataFrame, load_id: str) -> DataFrame:
+    """What one load took from each of its files."""
+    of_load = lambda name: wh.spark.read.parquet(wh.side_path(name, load_id)).withColumn("_file", file_of(F.col("_seq")))
+    facts = wh.rows_of_load(FACT_TABLE, load_id).select("fact_key", "containers_handled", F.col("arrival_date_key").alias("date_key"))
+    facts = of_load(FACT_SOURCES).join(facts, "fact_key").join(wh.table("dim_date").select("date_key", "full_date"), "date_key", "left")
+    taken = facts.groupBy("_file").agg(F.count("*").alias("loaded"), F.sum("containers_handled").alias("containers"),
+                                       F.min("full_date").alias("first_arrival"), F.max("full_date").alias("last_arrival"))
+    refused = of_load(REJECTS_TABLE).groupBy(F.col("_file").alias("_refused")).agg(F.count("*").alias("rejected"))
+    out = files.select("file_id", "source_file").join(taken, F.col("file_id") == F.col("_file"), "left").join(refused, F.col("file_id") == F.col("_refused"), "left")
+    n_loaded, n_rejected = F.coalesce("loaded", F.lit(0)), F.coalesce("rejected", F.lit(0))
+    return out.select("file_id", "source_file", (n_loaded + n_rejected).alias("rows_read"), n_loaded.alias("facts_loaded"), n_rejected.alias("facts_rejected"),
+                      F.col("containers").cast("bigint").alias("containers"), "first_arrival", "last_arrival")
+
+
 def load_status(spark: SparkSession, result: LoadResult) -> DataFrame:
     """One row per warehouse table: table_name, row_count written, status."""
     rows = [(t, int(result.written.get(t, 0)), result.status) for t in WAREHOUSE_TABLES]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,21 +50,31 @@ def _duplicates(df: DataFrame, column: str) -> DataFrame:
     return per_value.filter(F.col("count") > 1).agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
 
 
-def _dangling(df: DataFrame, column: str, ref: DataFrame, ref_key: str) -> DataFrame:
-    keys = ref.select(F.col(ref_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    missing = df.select(column).filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations"))
+def _references(t: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, missing, nulls) for every reference: rows that name no member, and rows without a key.
+
+    Each table is read once. How often each key occurs is counted in every map task first, so what is
+    compared with the members is one row per key and not per fact.
+    """
+    used, members = [], []
+    for table in dict.fromkeys(r[0] for r in REFERENCES):
+        keys = [F.struct(F.lit(c).alias("column_name"), F.lit(to).alias("to"), F.col(c).cast("bigint").alias("key")) for tb, c, to, _ in REFERENCES if tb == table]
+        used.append(t[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*keys))))
+    for to, key in dict.fromkeys(r[2:] for r in REFERENCES):
+        members.append(t[to].select(F.lit(to).alias("_to"), F.col(key).cast("bigint").alias("_key")))
+    counts = reduce(DataFrame.unionByName, used).groupBy("table_name", "column_name", "to", "key").agg(F.count("*").alias("n"))
+    known = reduce(DataFrame.unionByName, members).filter("_key is not null").distinct()
+    found = counts.join(known, (F.col("to") == F.col("_to")) & (F.col("key") == F.col("_key")), "left")
+    return found.groupBy("table_name", "column_name").agg(
+        F.sum(F.when(F.col("key").isNotNull() & F.col("_key").isNull(), F.col("n"))).alias("missing"),
+        F.sum(F.when(F.col("key").isNull(), F.col("n"))).alias("nulls"))
 
 
 def warehouse_integrity(t: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: table_name, column_name, check, violations (0 means it holds)."""
-    parts = [_row(tb, c, "unique", _duplicates(t[tb], c)) for tb, c in UNIQUE]
-    parts += [
-        _row(tb, c, "not_null", t[tb].agg(F.count_if(F.col(c).isNull()).alias("violations")))
-        for tb, c in NOT_NULL
-    ]
-    parts += [_row(tb, c, "references", _dangling(t[tb], c, t[rt], rk)) for tb, c, rt, rk in REFERENCES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    checks = [(tb, c, "not_null") for tb, c in NOT_NULL] + [(tb, c, "references") for tb, c, *_ in REFERENCES]
+    wanted = t["dim_date"].sparkSession.createDataFrame(checks, "table_name string, column_name string, check string")
+    violations = F.when(F.col("check") == "not_null", F.col("nulls")).otherwise(F.col("missing"))
+    kept = wanted.join(_references(t), ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "check", F.coalesce(violations, F.lit(0)).cast("bigint").alias("violations"))
+    return reduce(DataFrame.unionByName, [_row(tb, c, "unique", _duplicates(t[tb], c)) for tb, c in UNIQUE], kept)

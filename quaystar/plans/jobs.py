@@ -406,6 +406,12 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return workbook_rows(read_table(spark, folder, "ops_workbooks"))
 
 
+def load_new_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the stored workbook files into the stored warehouse and report what came of each file."""
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    return batch.load_workbooks(wh, read_table(spark, folder, "ops_workbooks"))
+
+
 def berth_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return operations.berth_occupancy(_records(spark, folder))
 

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaystar.functions.schema import RAW_NAMES, raw_text_schema
@@ -51,7 +51,8 @@ def _column_index(letters: str) -> int:
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    """The text of a cell or shared string, in one piece or in formatted runs, without its reading aids."""
+    return "".join(t.text or "" for t in [*el.findall("m:t", _NS), *el.findall("m:r/m:t", _NS)])
 
 
 def _is_date_format(code: str) -> bool:
@@ -107,7 +108,9 @@ def parse_workbook(name: str, content: bytes) -> Iterator[tuple[int, list[str |
                 return shared[int(v.text)]
             if kind == "b":
                 return "True" if v.text.strip() in ("1", "true") else "False"
-            if kind in ("str", "e", "d"):
+            if kind == "e":
+                return None
+            if kind in ("str", "d"):
                 return v.text
             style = int(c.get("s", "0"))
             return _number_text(v.text, style < len(date_styles) and date_styles[style], date1904)
@@ -135,11 +138,16 @@ def parse_workbook(name: str, content: bytes) -> Iterator[tuple[int, list[str |
                 index = [header[n] for n in RAW_NAMES]
 
 
+def file_of(seq: Column) -> Column:
+    """The file_id of the workbook that a row of ``workbook_rows`` came from."""
+    return F.shiftright(seq, _ROW_BITS)
+
+
 def workbook_rows(files: DataFrame) -> DataFrame:
     """Raw records of workbook files: _seq, source_file, sheet_row, 66 text cells.
 
     ``files`` has file_id (the order of the files), source_file and content. ``_seq`` is the
-    file's id shifted left by 32 bits, plus the row number.
+    file's id shifted left by 32 bits, plus the row number. A formula counts as its result, an error as blank.
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

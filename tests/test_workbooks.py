@@ -1,10 +1,14 @@
 import os
 import zipfile
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from quaystar.functions.cleaning import conform
-from quaystar.functions.schema import RAW_NAMES
+from quaystar.functions.schema import FACT_TABLE, RAW_NAMES
+from quaystar.plans import batch
+from quaystar.sources.warehouse import Warehouse
 from quaystar.sources.workbooks import read_workbooks, workbook_rows
 from tests.conftest import BASE_RECORD
 
@@ -104,3 +108,56 @@ def test_workbooks_of_one_partition_are_parsed_by_several_tasks(spark, tmp_path)
     files = spark.createDataFrame([(i, f"{i}.xlsx", path.read_bytes()) for i in range(12)], "file_id long, source_file string, content binary")
     rows = workbook_rows(files.coalesce(1)).select("source_file", F.spark_partition_id().alias("task")).collect()
     assert len(rows) == 24 and len({r.task for r in rows}) > 3
+
+
+def stored_files(spark, tmp_path, books):
+    """Made-up workbook files as a table: per file its rows, each a dict of changed cells."""
+    out = []
+    for i, rows in books.items():
+        path = tmp_path / f"{i}.xlsx"
+        write_xlsx(path, RAW_NAMES, [[None] * len(RAW_NAMES) if r is None else _row(**r) for r in rows])
+        out.append((i, path.name, path.read_bytes()))
+    return spark.createDataFrame(out, "file_id long, source_file string, content binary")
+
+
+def test_each_workbook_is_loaded_once_also_after_a_stop(spark, scratch, tmp_path, monkeypatch):
+    call = lambda key, **more: {"Call_Key": ("i", key), "Call_ID": ("s", f"C{key}"), **more}
+    first = {1: [call(1), None, call(2, Containers_Handled=("n", 20), Arvl_Dt=("s", "2024-02-01 00:00:00"))], 2: [None], 3: [call("TBD"), {"Call_Key": ("i", " ")}]}
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    files = stored_files(spark, tmp_path, first)
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "log_keys", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            batch.load_workbooks(wh, files)
+    expected = {(1, "1.xlsx", 2, 2, 0, 200, date(2024, 2, 1), date(2024, 3, 1)), (2, "2.xlsx", 0, 0, 0, None, None, None), (3, "3.xlsx", 2, 0, 2, None, None, None)}
+    assert set(map(tuple, batch.load_workbooks(wh, files).collect())) == expected
+    both = files.union(stored_files(spark, tmp_path, {4: [call(2), call(4)]}))
+    for _ in range(2):
+        assert set(map(tuple, batch.load_workbooks(wh, both).collect())) == expected | {(4, "4.xlsx", 2, 2, 0, 360, date(2024, 3, 1), date(2024, 3, 1))}
+    facts = wh.table(FACT_TABLE)
+    assert sorted((r.fact_key, r.call_key) for r in facts.collect()) == [(1, 1), (2, 2), (3, 2), (4, 4)]
+    assert wh.side_table(batch.REJECTS_TABLE).select("source_file", "sheet_row").distinct().count() == 2
+
+
+def test_errors_are_blank_and_reading_aids_no_text(spark, tmp_path):
+    path = tmp_path / "book.xlsx"
+    write_xlsx(path, RAW_NAMES, [_row(VesselName=("s", "</t></si><si><r><t>TO</t></r><r><t>KYO</t></r><rPh sb='0' eb='1'><t>aid"))])
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n).decode() for n in z.namelist()}
+    # The cell of the name now means the string after its own, and the ship owner's name is an error.
+    header = [*RAW_NAMES]
+    at = lambda name: f'r="{_col(header.index(name))}2" t="s"><v>'
+    sheet = parts["xl/worksheets/sheet1.xml"]
+    parts["xl/sharedStrings.xml"] = parts["xl/sharedStrings.xml"].replace("<t>aid</t></si>", "<t>aid</t></rPh></si>")
+    strings = parts["xl/sharedStrings.xml"].split("<si>")
+    name = next(i for i, s in enumerate(strings) if "KYO" in s) - 1
+    start = sheet.index(at("VesselName")) + len(at("VesselName"))
+    sheet = sheet[:start] + str(name) + sheet[sheet.index("</v>", start):]
+    start = sheet.index(at("VesselClass"))
+    sheet = sheet[:start] + sheet[start:].replace('t="s"><v>', 't="e"><v>#N/A</v></c><c r="ZZ2" t="s"><v>', 1)
+    parts["xl/worksheets/sheet1.xml"] = sheet
+    with zipfile.ZipFile(path, "w") as z:
+        for n, text in parts.items():
+            z.writestr(n, text)
+    row = read_workbooks(spark, str(tmp_path)).first()
+    assert (row.VesselName, row.VesselClass) == ("TOKYO", None)
