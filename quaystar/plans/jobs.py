@@ -22,7 +22,7 @@ from quaystar.functions.schema import (
 )
 from quaystar.operators import facts, lookups
 from quaystar.operators.dimensions import added_members, new_members
-from quaystar.plans import batch, integrity, operations, reports, voyages
+from quaystar.plans import batch, integrity, operations, report_updates, reports, voyages
 from quaystar.session import new_work_location
 from quaystar.sources.events import encode_events, read_events
 from quaystar.sources.events import publish_events as send_events
@@ -401,6 +401,18 @@ def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(written, "report string, location string, row_count bigint")
 
 
+def incremental_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute all reports over the stored warehouse, stream the event topic into it, and update them from the new facts.
+
+    Returns how far each report changed by the stream.
+    """
+    wh = Warehouse(spark, new_work_location(spark, "warehouse"), base=read_stored_tables(spark, folder))
+    location = new_work_location(spark, "reports")
+    report_updates.update_reports(wh.tables(), location)
+    _stream_into(wh, table_path(folder, "ops_events"))
+    return report_updates.update_reports(wh.tables(), location)
+
+
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the first sheet of every stored workbook file."""
     return workbook_rows(read_table(spark, folder, "ops_workbooks"))

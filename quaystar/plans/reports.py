@@ -28,11 +28,18 @@ from quaystar.functions.aggregates import (
     calls,
     count_where,
     delayed,
+    deviation,
+    distinct,
     exact_mean,
+    largest,
+    matching,
     percentage,
+    row_count,
+    smallest,
     unrounded_mean,
 )
-from quaystar.functions.schema import WAREHOUSE_TABLES
+from quaystar.functions.schema import DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_TABLES
+from quaystar.operators.totals import first_rows, totals
 
 Tables = Mapping[str, DataFrame]
 
@@ -48,11 +55,9 @@ def _ordered(df: DataFrame, order: list[Column], cols: list[str]) -> DataFrame:
 # -- data quality -------------------------------------------------------------
 def table_row_counts(t: Tables) -> DataFrame:
     """Rows in each of the nine tables, repeated rows included."""
-    parts = [
-        t[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name in WAREHOUSE_TABLES
-    ]
+    counts = {name: t[name].agg(F.count(F.lit(1)).alias("row_count")) for name in DIMENSION_TABLES}
+    counts[FACT_TABLE] = totals(t, "table_row_counts", _facts(t), [], row_count=row_count())
+    parts = [counts[name].select(F.lit(name).alias("table_name"), "row_count") for name in WAREHOUSE_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -62,7 +67,7 @@ def table_row_counts(t: Tables) -> DataFrame:
 def fact_null_counts(t: Tables) -> DataFrame:
     """Facts lacking a call, vessel, berth or container count: one scan, four rows."""
     cols = ["call_key", "vessel_key", "berth_key", "containers_handled"]
-    wide = _facts(t).agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols])
+    wide = totals(t, "fact_null_counts", _facts(t), [], **{c: matching(F.col(c).isNull()) for c in cols})
     return (
         wide.unpivot([], cols, "column_name", "null_count")
         .orderBy(F.col("null_count").desc_nulls_first(), "column_name")
@@ -73,13 +78,14 @@ def fact_null_counts(t: Tables) -> DataFrame:
 def port_summary(t: Tables) -> DataFrame:
     """Per port: calls, vessels, boxes, mean berth and total hours, delays."""
     j = _facts(t).join(t["dim_port"].select("port_key", "port_name"), "port_key")
-    g = j.groupBy("port_name").agg(
-        calls().alias("total_calls"),
-        F.count_distinct("vessel_key").alias("unique_vessels"),
-        boxes().alias("total_containers"),
-        exact_mean("berth_operation_time").alias("avg_berth_operation_hours"),
-        exact_mean("operation_time").alias("avg_total_operation_hours"),
-        delayed().alias("delayed_calls"),
+    g = totals(
+        t, "port_summary", j, ["port_name"],
+        total_calls=calls(),
+        unique_vessels=distinct("vessel_key"),
+        total_containers=boxes(),
+        avg_berth_operation_hours=exact_mean("berth_operation_time"),
+        avg_total_operation_hours=exact_mean("operation_time"),
+        delayed_calls=delayed(),
     )
     g = g.withColumn("delay_percentage", percentage(F.col("delayed_calls"), F.col("total_calls")))
     return _ordered(
@@ -98,11 +104,12 @@ def berth_utilization(t: Tables) -> DataFrame:
         .join(t["dim_berth"].select("berth_key", "berth_id", "berth_custom_grouping"), "berth_key")
         .join(t["dim_port"].select("port_key", "port_name"), "port_key")
     )
-    g = j.groupBy("port_name", "berth_id", "berth_custom_grouping").agg(
-        calls().alias("calls"),
-        boxes().alias("containers"),
-        exact_mean("berth_operation_time").alias("avg_berth_hours"),
-        exact_mean("berth_prdvty").alias("avg_berth_productivity"),
+    g = totals(
+        t, "berth_utilization", j, ["port_name", "berth_id", "berth_custom_grouping"],
+        calls=calls(),
+        containers=boxes(),
+        avg_berth_hours=exact_mean("berth_operation_time"),
+        avg_berth_productivity=exact_mean("berth_prdvty"),
     )
     return _ordered(
         g,
@@ -116,12 +123,13 @@ def berth_utilization(t: Tables) -> DataFrame:
 def berth_performance(t: Tables) -> DataFrame:
     """Per berth: calls and the spread of berth operation hours."""
     j = _facts(t).join(t["dim_berth"].select("berth_key", "berth_id"), "berth_key")
-    g = j.groupBy("berth_key", "berth_id").agg(
-        calls().alias("calls"),
-        exact_mean("berth_operation_time").alias("avg_operation_hours"),
-        F.min("berth_operation_time").alias("min_operation_hours"),
-        F.max("berth_operation_time").alias("max_operation_hours"),
-        F.round(F.stddev_samp("berth_operation_time").cast("double"), 2).alias("stddev_operation_hours"),
+    g = totals(
+        t, "berth_performance", j, ["berth_key", "berth_id"],
+        calls=calls(),
+        avg_operation_hours=exact_mean("berth_operation_time"),
+        min_operation_hours=smallest("berth_operation_time"),
+        max_operation_hours=largest("berth_operation_time"),
+        stddev_operation_hours=deviation("berth_operation_time"),
     )
     return _ordered(
         g,
@@ -134,11 +142,12 @@ def berth_performance(t: Tables) -> DataFrame:
 def port_idle_time(t: Tables) -> DataFrame:
     """Per port: mean idle time before and after operations, anchorage hours, calls."""
     j = _facts(t).join(t["dim_port"].select("port_key", "port_name"), "port_key")
-    g = j.groupBy("port_name").agg(
-        exact_mean("idle_time_before_ops").alias("avg_idle_before"),
-        exact_mean("idle_time_after_ops").alias("avg_idle_after"),
-        exact_mean("anchorage_time_in_hours").alias("avg_anchorage_hours"),
-        calls().alias("calls"),
+    g = totals(
+        t, "port_idle_time", j, ["port_name"],
+        avg_idle_before=exact_mean("idle_time_before_ops"),
+        avg_idle_after=exact_mean("idle_time_after_ops"),
+        avg_anchorage_hours=exact_mean("anchorage_time_in_hours"),
+        calls=calls(),
     )
     return _ordered(
         g,
@@ -153,10 +162,11 @@ def port_productivity_ranking(t: Tables) -> DataFrame:
     The rank window runs over one row per port, after aggregation.
     """
     j = _facts(t).join(t["dim_port"].select("port_key", "port_name"), "port_key")
-    g = j.groupBy("port_name").agg(
-        calls().alias("calls"),
-        exact_mean("berth_prdvty").alias("avg_berth_productivity"),
-        exact_mean("vessel_gross_prdvty").alias("avg_vessel_productivity"),
+    g = totals(
+        t, "port_productivity_ranking", j, ["port_name"],
+        calls=calls(),
+        avg_berth_productivity=exact_mean("berth_prdvty"),
+        avg_vessel_productivity=exact_mean("vessel_gross_prdvty"),
     )
     ranked = g.withColumn(
         "rank",
@@ -176,7 +186,7 @@ def _vessel_facts(t: Tables, cols: list[str]) -> DataFrame:
 
 def operation_details(t: Tables) -> DataFrame:
     """The 20 facts with the lowest fact_key, with their members' labels."""
-    first = _facts(t).orderBy("fact_key").limit(20)
+    first = first_rows(t, "operation_details", _facts(t), "fact_key", 20)
     j = (
         first.join(t["dim_vessel"].select("vessel_key", "vessel_name", "imo"), "vessel_key", "left")
         .join(t["dim_port"].select("port_key", "port_name"), "port_key", "left")
@@ -202,13 +212,14 @@ def vessel_productivity(t: Tables) -> DataFrame:
         t["dim_ship_owner"].select("ship_owner_key", "ship_owner_name"), "ship_owner_key", "left"
     )
     j = _facts(t).join(vessels, "vessel_key")
-    g = j.groupBy("vessel_key", "vessel_name", "imo", "ship_owner_name").agg(
-        calls().alias("calls_count"),
-        boxes().alias("total_containers"),
-        exact_mean("vessel_gross_prdvty").alias("avg_gross_productivity"),
-        exact_mean("vessel_net_prdvty").alias("avg_net_productivity"),
-        exact_mean("operation_time").alias("avg_operation_hours"),
-        exact_mean("berth_operation_time").alias("avg_berth_hours"),
+    g = totals(
+        t, "vessel_productivity", j, ["vessel_key", "vessel_name", "imo", "ship_owner_name"],
+        calls_count=calls(),
+        total_containers=boxes(),
+        avg_gross_productivity=exact_mean("vessel_gross_prdvty"),
+        avg_net_productivity=exact_mean("vessel_net_prdvty"),
+        avg_operation_hours=exact_mean("operation_time"),
+        avg_berth_hours=exact_mean("berth_operation_time"),
     )
     return _ordered(
         g,
@@ -225,12 +236,12 @@ def most_active_vessels(t: Tables) -> DataFrame:
     The top ten are taken first (a distributed top-k); ranking those ten
     gives the same ranks as ranking every vessel.
     """
-    g = _vessel_facts(t, ["vessel_name", "vessel_class", "imo"]).groupBy(
-        "vessel_key", "vessel_name", "vessel_class", "imo"
-    ).agg(
-        calls().alias("port_calls"),
-        boxes().alias("containers_handled"),
-        exact_mean("operation_time").alias("avg_operation_hours"),
+    g = totals(
+        t, "most_active_vessels", _vessel_facts(t, ["vessel_name", "vessel_class", "imo"]),
+        ["vessel_key", "vessel_name", "vessel_class", "imo"],
+        port_calls=calls(),
+        containers_handled=boxes(),
+        avg_operation_hours=exact_mean("operation_time"),
     )
     top = g.orderBy(F.col("port_calls").desc(), F.col("imo").asc_nulls_last(), F.col("vessel_key")).limit(10)
     ranked = top.withColumn(
@@ -246,10 +257,11 @@ def most_active_vessels(t: Tables) -> DataFrame:
 
 def vessel_delays(t: Tables) -> DataFrame:
     """The 15 vessels with at least five calls and the highest delay percentage."""
-    g = _vessel_facts(t, ["vessel_name", "imo"]).groupBy("vessel_key", "vessel_name", "imo").agg(
-        calls().alias("total_calls"),
-        delayed().alias("delayed_calls"),
-        exact_mean("delay_weight", 4).alias("avg_delay_weight"),
+    g = totals(
+        t, "vessel_delays", _vessel_facts(t, ["vessel_name", "imo"]), ["vessel_key", "vessel_name", "imo"],
+        total_calls=calls(),
+        delayed_calls=delayed(),
+        avg_delay_weight=exact_mean("delay_weight", 4),
     )
     g = g.filter(F.col("total_calls") >= 5).withColumn(
         "delay_percentage", percentage(F.col("delayed_calls"), F.col("total_calls"))
@@ -270,12 +282,13 @@ def ship_owner_statistics(t: Tables) -> DataFrame:
         "ship_owner_key",
     )
     j = _facts(t).join(vessels, "vessel_key")
-    g = j.groupBy("ship_owner_key", "ship_owner_id", "ship_owner_name", "ship_owner_group").agg(
-        F.count_distinct("vessel_key").alias("fleet_size"),
-        calls().alias("total_calls"),
-        boxes().alias("total_containers"),
-        exact_mean("operation_time").alias("avg_operation_hours"),
-        exact_mean("delay_weight", 4).alias("avg_delay_weight"),
+    g = totals(
+        t, "ship_owner_statistics", j, ["ship_owner_key", "ship_owner_id", "ship_owner_name", "ship_owner_group"],
+        fleet_size=distinct("vessel_key"),
+        total_calls=calls(),
+        total_containers=boxes(),
+        avg_operation_hours=exact_mean("operation_time"),
+        avg_delay_weight=exact_mean("delay_weight", 4),
     )
     return _ordered(
         g,
@@ -292,19 +305,16 @@ def vessel_vs_port_average(t: Tables) -> DataFrame:
     joins back to the pair aggregate.
     """
     facts = _facts(t)
-    port_avg = facts.groupBy("port_key").agg(
-        exact_mean("operation_time").alias("port_avg_operation_time")
-    )
-    pairs = (
+    port_avg = totals(t, "port_means", facts, ["port_key"], port_avg_operation_time=exact_mean("operation_time"))
+    named = (
         facts.join(t["dim_vessel"].select("vessel_key", "vessel_name", "imo"), "vessel_key")
         .join(t["dim_port"].select("port_key", "port_name"), "port_key")
-        .groupBy("vessel_key", "port_key", "vessel_name", "imo", "port_name")
-        .agg(
-            calls().alias("calls"),
-            unrounded_mean("operation_time").alias("_pair_mean"),
-        )
-        .filter(F.col("calls") >= 3)
     )
+    pairs = totals(
+        t, "vessel_vs_port_average", named, ["vessel_key", "port_key", "vessel_name", "imo", "port_name"],
+        calls=calls(),
+        _pair_mean=unrounded_mean("operation_time"),
+    ).filter(F.col("calls") >= 3)
     j = pairs.join(port_avg, "port_key").select(
         "vessel_key", "port_key", "vessel_name", "imo", "port_name", "calls",
         F.round(F.col("_pair_mean"), 2).cast("decimal(38,2)").alias("vessel_avg_operation_time"),
@@ -335,11 +345,12 @@ def efficiency_index(t: Tables) -> DataFrame:
         .join(t["dim_vessel"].select("vessel_key", "vessel_name", "imo"), "vessel_key")
         .join(t["dim_port"].select("port_key", "port_name"), "port_key")
     )
-    g = j.groupBy("vessel_key", "port_key", "vessel_name", "imo", "port_name").agg(
-        calls().alias("calls"),
-        unrounded_mean("operation_time").alias("_m_op"),
-        unrounded_mean("delay_weight").alias("_m_dw"),
-        unrounded_mean("idle_time_before_ops").alias("_m_idle"),
+    g = totals(
+        t, "efficiency_index", j, ["vessel_key", "port_key", "vessel_name", "imo", "port_name"],
+        calls=calls(),
+        _m_op=unrounded_mean("operation_time"),
+        _m_dw=unrounded_mean("delay_weight"),
+        _m_idle=unrounded_mean("idle_time_before_ops"),
     ).filter(F.col("calls") >= 3)
     g = g.withColumn(
         "efficiency_index",
@@ -367,13 +378,14 @@ def service_performance(t: Tables) -> DataFrame:
         F.col("service_key") == F.col("_svc_key"),
         "left",
     )
-    g = j.groupBy("_svc_key", "service_id", "service_name").agg(
-        calls().alias("total_calls"),
-        F.count_distinct("vessel_key").alias("unique_vessels"),
-        boxes().alias("total_containers"),
-        exact_mean("operation_time").alias("avg_operation_hours"),
-        exact_mean("berth_prdvty").alias("avg_berth_productivity"),
-        delayed().alias("delayed_calls"),
+    g = totals(
+        t, "service_performance", j, ["_svc_key", "service_id", "service_name"],
+        total_calls=calls(),
+        unique_vessels=distinct("vessel_key"),
+        total_containers=boxes(),
+        avg_operation_hours=exact_mean("operation_time"),
+        avg_berth_productivity=exact_mean("berth_prdvty"),
+        delayed_calls=delayed(),
     )
     return _ordered(
         g,
@@ -392,11 +404,12 @@ def equipment_productivity(t: Tables) -> DataFrame:
         F.col("equipment_key") == F.col("_eqp_key"),
         "left",
     )
-    g = j.groupBy("_eqp_key", "eqp_id", "eqp_type", "eqp_type_custom").agg(
-        F.count_distinct("_eqp_key").alias("equipment_units"),
-        calls().alias("operations"),
-        exact_mean("operating_time_avg").alias("avg_operating_hours"),
-        boxes().alias("total_containers_handled"),
+    g = totals(
+        t, "equipment_productivity", j, ["_eqp_key", "eqp_id", "eqp_type", "eqp_type_custom"],
+        equipment_units=distinct("_eqp_key"),
+        operations=calls(),
+        avg_operating_hours=exact_mean("operating_time_avg"),
+        total_containers_handled=boxes(),
     )
     return _ordered(
         g,
@@ -413,14 +426,15 @@ def containers_by_equipment_type(t: Tables) -> DataFrame:
         .select("equipment_key", "equipment_type"),
         "equipment_key",
     )
-    g = j.groupBy("equipment_type").agg(
-        F.sum("te_tc20").cast("bigint").alias("tc20_containers"),
-        F.sum("te_tc40").cast("bigint").alias("tc40_containers"),
-        F.sum("te_deba").cast("bigint").alias("deba_containers"),
-        F.sum("te_emba").cast("bigint").alias("emba_containers"),
-        F.sum("te_deba_oog").cast("bigint").alias("deba_oog"),
-        F.sum("te_emba_oog").cast("bigint").alias("emba_oog"),
-        calls().alias("operations"),
+    g = totals(
+        t, "containers_by_equipment_type", j, ["equipment_type"],
+        tc20_containers=boxes("te_tc20"),
+        tc40_containers=boxes("te_tc40"),
+        deba_containers=boxes("te_deba"),
+        emba_containers=boxes("te_emba"),
+        deba_oog=boxes("te_deba_oog"),
+        emba_oog=boxes("te_emba_oog"),
+        operations=calls(),
     )
     return _ordered(
         g,
@@ -440,11 +454,12 @@ def _arrival_dates(t: Tables) -> DataFrame:
 def monthly_trend(t: Tables) -> DataFrame:
     """Per arrival year and month: calls, boxes, hours and delays."""
     j = _facts(t).join(_arrival_dates(t), "arrival_date_key")
-    g = j.groupBy("year", "month").agg(
-        calls().alias("calls"),
-        boxes().alias("containers"),
-        exact_mean("operation_time").alias("avg_operation_hours"),
-        delayed().alias("delayed_calls"),
+    g = totals(
+        t, "monthly_trend", j, ["year", "month"],
+        calls=calls(),
+        containers=boxes(),
+        avg_operation_hours=exact_mean("operation_time"),
+        delayed_calls=delayed(),
     )
     return _ordered(
         g,
@@ -456,10 +471,11 @@ def monthly_trend(t: Tables) -> DataFrame:
 def busiest_days(t: Tables) -> DataFrame:
     """The 20 arrival dates with the most calls."""
     j = _facts(t).join(_arrival_dates(t), "arrival_date_key")
-    g = j.groupBy("full_date").agg(
-        calls().alias("calls"),
-        boxes().alias("containers"),
-        exact_mean("operation_time").alias("avg_operation_hours"),
+    g = totals(
+        t, "busiest_days", j, ["full_date"],
+        calls=calls(),
+        containers=boxes(),
+        avg_operation_hours=exact_mean("operation_time"),
     )
     order = [F.col("calls").desc_nulls_first(), F.col("full_date").asc_nulls_last()]
     return _ordered(g.orderBy(*order).limit(20), order,
@@ -483,12 +499,13 @@ def _metric_rows(wide: DataFrame, metrics: list[tuple[str, str]], value_type: st
 
 def delay_statistics(t: Tables) -> DataFrame:
     """Five headline delay figures from one scan of the facts."""
-    wide = _facts(t).agg(
-        calls().alias("total"),
-        count_where(F.col("status") == F.lit("delayed")).alias("delayed"),
-        count_where(F.col("status") == F.lit("non delayed")).alias("non_delayed"),
-        exact_mean("delay_weight", 4).alias("avg_dw"),
-        boxes().alias("boxes"),
+    wide = totals(
+        t, "delay_statistics", _facts(t), [],
+        total=calls(),
+        delayed=count_where(F.col("status") == F.lit("delayed")),
+        non_delayed=count_where(F.col("status") == F.lit("non delayed")),
+        avg_dw=exact_mean("delay_weight", 4),
+        boxes=boxes(),
     )
     return _metric_rows(
         wide,
@@ -524,11 +541,8 @@ def delay_distribution(t: Tables) -> DataFrame:
         else:
             band = band.when(w < F.lit(upper), F.lit(label))
             pos = pos.when(w < F.lit(upper), F.lit(order))
-    g = (
-        _facts(t).filter(w.isNotNull())
-        .groupBy(band.alias("delay_category"), pos.alias("_pos"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("operation_count"))
-    )
+    banded = _facts(t).filter(w.isNotNull()).select(band.alias("delay_category"), pos.alias("_pos"))
+    g = totals(t, "delay_distribution", banded, ["delay_category", "_pos"], operation_count=row_count())
     # One row per band (at most four): the share's denominator is a window over them.
     g = g.withColumn(
         "percentage",
@@ -543,10 +557,11 @@ def overall_productivity(t: Tables) -> DataFrame:
     def positive(c: str) -> Column:
         return F.when(F.col(c) > 0, F.col(c))
 
-    wide = _facts(t).agg(
-        exact_mean(positive("vessel_gross_prdvty")).alias("gross"),
-        exact_mean(positive("vessel_net_prdvty")).alias("net"),
-        exact_mean(positive("berth_prdvty")).alias("berth"),
+    wide = totals(
+        t, "overall_productivity", _facts(t), [],
+        gross=exact_mean(positive("vessel_gross_prdvty")),
+        net=exact_mean(positive("vessel_net_prdvty")),
+        berth=exact_mean(positive("berth_prdvty")),
     )
     return _metric_rows(
         wide,
@@ -558,14 +573,15 @@ def overall_productivity(t: Tables) -> DataFrame:
 
 def container_type_mix(t: Tables) -> DataFrame:
     """Box totals by type over facts with boxes, and the 20 and 40 foot shares."""
-    g = _facts(t).filter(F.col("containers_handled") > 0).agg(
-        F.sum("te_tc20").cast("bigint").alias("tc20_total"),
-        F.sum("te_tc40").cast("bigint").alias("tc40_total"),
-        F.sum("te_deba").cast("bigint").alias("deba_total"),
-        F.sum("te_emba").cast("bigint").alias("emba_total"),
-        F.sum("te_deba_oog").cast("bigint").alias("deba_oog_total"),
-        F.sum("te_emba_oog").cast("bigint").alias("emba_oog_total"),
-        boxes().alias("total_containers"),
+    g = totals(
+        t, "container_type_mix", _facts(t).filter(F.col("containers_handled") > 0), [],
+        tc20_total=boxes("te_tc20"),
+        tc40_total=boxes("te_tc40"),
+        deba_total=boxes("te_deba"),
+        emba_total=boxes("te_emba"),
+        deba_oog_total=boxes("te_deba_oog"),
+        emba_oog_total=boxes("te_emba_oog"),
+        total_containers=boxes(),
     )
     return g.select(
         "tc20_total", "tc40_total", "deba_total", "emba_total", "deba_oog_total", "emba_oog_total",
@@ -577,12 +593,13 @@ def container_type_mix(t: Tables) -> DataFrame:
 
 def export_summary(t: Tables) -> DataFrame:
     """One summary row over all facts."""
-    return _facts(t).agg(
-        calls().alias("total_calls"),
-        boxes().alias("total_containers"),
-        F.count_distinct("vessel_key").alias("unique_vessels"),
-        F.count_distinct("port_key").alias("ports"),
-        exact_mean("operation_time").alias("avg_operation_hours"),
+    return totals(
+        t, "export_summary", _facts(t), [],
+        total_calls=calls(),
+        total_containers=boxes(),
+        unique_vessels=distinct("vessel_key"),
+        ports=distinct("port_key"),
+        avg_operation_hours=exact_mean("operation_time"),
     ).select(
         F.lit("Summary").alias("report_type"), "total_calls", "total_containers",
         "unique_vessels", "ports", "avg_operation_hours",

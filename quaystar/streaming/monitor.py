@@ -40,7 +40,7 @@ def update_port_hours(wh: Warehouse, load_id: str) -> None:
     ports = wh.table("dim_port").filter("port_name is not null").select("port_key", "port_name")
     parts = facts.join(sources, "fact_key").join(ports, "port_key")
     parts = parts.groupBy(_hour_of(F.col("timestamp")).alias("window_start"), "port_name", "call_key").agg(
-        F.count("*").alias("operations"), F.sum("containers_handled").alias("containers"), delayed().alias("delayed_operations"),
+        F.count("*").alias("operations"), F.sum("containers_handled").alias("containers"), delayed().column().alias("delayed_operations"),
         F.sum("operation_time").cast("decimal(38,2)").alias("hours"), F.count("operation_time").alias("timed"))
     wh.write_side_table(HOUR_PARTS, parts, load_id)
     own = wh.spark.read.schema(parts.schema).parquet(wh.side_path(HOUR_PARTS, load_id))
