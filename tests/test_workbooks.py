@@ -139,6 +139,16 @@ def test_each_workbook_is_loaded_once_also_after_a_stop(spark, scratch, tmp_path
     assert wh.side_table(batch.REJECTS_TABLE).select("source_file", "sheet_row").distinct().count() == 2
 
 
+def test_file_ids_may_be_any_numbers(spark, scratch, tmp_path):
+    ids = [-(1 << 62), 3, 100_000_000_001, (1 << 63) - 1]
+    files = stored_files(spark, tmp_path, {i: [{"Call_Key": ("i", str(n)), "Call_ID": ("s", f"C{n}")}] * 2 for n, i in enumerate(ids, 1)})
+    rows = workbook_rows(files).orderBy("_seq").collect()
+    assert [(r.file_id, r.sheet_row) for r in rows] == [(i, n) for i in ids for n in (2, 3)] and len({r._seq for r in rows}) == 8
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    assert sorted((r.file_id, r.rows_read, r.facts_loaded) for r in batch.load_workbooks(wh, files).collect()) == [(i, 2, 2) for i in ids]
+    assert [r.call_key for r in wh.table(FACT_TABLE).orderBy("fact_key").collect()] == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
 def test_errors_are_blank_and_reading_aids_no_text(spark, tmp_path):
     path = tmp_path / "book.xlsx"
     write_xlsx(path, RAW_NAMES, [_row(VesselName=("s", "</t></si><si><r><t>TO</t></r><r><t>KYO</t></r><rPh sb='0' eb='1'><t>aid"))])
