@@ -17,7 +17,7 @@ from quaystar.llm.encoding import TextEncoder
 from quaystar.llm.line_rules import apply_line_rules, line_verdicts
 from quaystar.llm.mixing import mix_sources, mixed_documents
 from quaystar.llm.near_copies import drop_near_copies, near_copies
-from quaystar.llm.packing import pack_documents, packing_plan
+from quaystar.llm.packing import document_pieces, pack_documents, packing_plan, whole_ids
 from quaystar.llm.queries import vocabulary
 from quaystar.llm.token_counts import MergeCounter, count_tokens
 from quaystar.llm.token_files import compress, expand, read_token_files, write_token_files
@@ -294,6 +294,25 @@ def test_packed_ids_decode_to_the_texts(spark):
     assert {i: said(ids) for i, ids in whole.items()} == {i: "".join(library.encode(t or "", add_special_tokens=False).tokens) for i, t in made}
 
 
+def test_ids_of_pieces_take_two_bytes_each_and_come_back_whole(spark):
+    ids = [0, 1, 40_000, 65_535, 65_536, 3_000_000]
+    signed = lambda x: x - 65_536 * (x > 32_767)
+    halves = spark.createDataFrame([([signed(x) for x in ids[:4]], None), ([signed(x & 65_535) for x in ids], [x >> 16 for x in ids])],
+                                   "low array<smallint>, high array<smallint>")
+    assert [r.ids for r in halves.select(whole_ids().alias("ids")).collect()] == [ids[:4], ids]
+    pieces = document_pieces(spark.createDataFrame([(1, "two words")], "doc_id long, text string"), vocabulary(), with_ids=True)
+    assert dict(pieces.dtypes)["low"] == "array<smallint>" and pieces.first().high is None
+
+
+def test_encoder_keeps_the_pieces_in_use_when_its_store_is_full():
+    encoder = TextEncoder(vocabulary(), capacity=6)
+    first = encoder.encode(pa.array(["often rare often seldom"]))[0].tolist()
+    learned = []
+    encoder._learn = lambda pieces, learn=encoder._learn: (learned.extend(pieces), learn(pieces))
+    again = encoder.encode(pa.array(["often other words come rare"]))[0].tolist()
+    assert sorted(learned) == ["come", "other", "words"] and again[:1] == first[:1]
+
+
 def test_packing_plan_needs_few_sequences():
     r = random.Random(4)
     for _ in range(60):
