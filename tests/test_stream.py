@@ -242,3 +242,9 @@ def test_a_topic_may_be_one_file_or_a_folder(spark, scratch):
         stream = read_events(spark, {"path": os.path.join(scratch, name)}).writeStream.format("parquet")
         stream.option("checkpointLocation", f"{out}-checkpoint").trigger(availableNow=True).start(out).awaitTermination()
         assert spark.read.parquet(out).count() == 6
+
+
+def test_a_message_is_judged_once_and_not_once_per_field(spark):
+    events = spark.createDataFrame([(0, 1, "{}")], "partition int, offset long, value string").repartition(1)
+    plan = decode_events(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("payload#") and plan.lower().count("lengthofjsonarray") + plan.count("json_array_length") == 1
